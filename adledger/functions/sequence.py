@@ -20,12 +20,12 @@ def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFram
 
     local = materialize(local)
     counts = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_range", "_offset")
+    before = counts.select(F.col("_range").alias("_r2"), F.col("_n").alias("_n2"))
+    offsets = (
+        counts.join(F.broadcast(before), F.col("_r2") < F.col("_range"), "left")
+        .groupBy("_range")
+        .agg(F.coalesce(F.sum("_n2"), F.lit(0)).alias("_offset"))
+    )
     return (
         local.join(F.broadcast(offsets), "_range")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))

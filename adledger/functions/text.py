@@ -1,12 +1,15 @@
 """Column expressions for cleaning spreadsheet text.
 
-Everything here is a built-in Spark expression except NFKC, which Spark lacks; it runs in one
-Arrow-batched pandas UDF over arrays of cells, so a row crosses into Python once.
+Everything here is a built-in Spark expression except where NFKC is needed, which Spark lacks:
+header norms (on distinct header texts only) and business-key cells, which cross into Python
+once per row in Arrow batches.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
+from decimal import Decimal, InvalidOperation
 
 import pandas as pd
 from pyspark.sql import Column
@@ -25,9 +28,6 @@ _ALL_WS_RE = f"(?U){_WS}"
 # white space after a separator. Only the first occurrence in a cell is considered.
 DATE_RE = f"(?U)([0-9]{{4}})[.\\-/]{_WS}*([0-9]{{1,2}})[.\\-/]{_WS}*([0-9]{{1,2}})"
 
-# A whole-cell number: optional minus, digits and commas, optional fraction.
-NUMBER_RE = "^-?[0-9][0-9,]*(\\.[0-9]+)?$"
-
 BOM = "﻿"
 KEY_SEPARATOR = "\u001f"
 
@@ -80,10 +80,49 @@ def nfkc(s: pd.Series) -> pd.Series:
     return s.map(_nfkc_value)
 
 
+_PY_DATE = re.compile(r"(\d{4})[.\-/]\s*(\d{1,2})[.\-/]\s*(\d{1,2})")
+_PY_NUMBER = re.compile(r"-?\d[\d,]*(\.\d+)?")
+_PY_WS_RUN = re.compile(r"\s+")
+
+
+def normalize_key_value(v: str | None) -> str:
+    """Normalize one key cell (plain Python; the per-row helper of ``normalize_key_cells``).
+
+    NFKC, U+FEFF removed, trimmed, white-space runs collapsed to one space. A date anywhere
+    in the cell makes it YYYY-MM-DD of the first match, without calendar check; a whole-cell
+    number drops commas, leading zeros and trailing fraction zeros. Case is kept.
+    """
+    text = _nfkc_value(v if v is not None else "")
+    text = _PY_WS_RUN.sub(" ", text.replace(BOM, "").strip())
+    m = _PY_DATE.search(text)
+    if m:
+        y, mo, d = (int(g) for g in m.groups())
+        return f"{y:04d}-{mo:02d}-{d:02d}"
+    if _PY_NUMBER.fullmatch(text):
+        try:
+            return format(Decimal(text.replace(",", "")).normalize(), "f")
+        except InvalidOperation:
+            return text
+    return text
+
+
 @pandas_udf(ArrayType(StringType()))
-def nfkc_array(s: pd.Series) -> pd.Series:
-    """Unicode NFKC normalization of every element of an array<string> column."""
-    return s.map(lambda a: None if a is None else [_nfkc_value(v) for v in a])
+def normalize_key_cells(s: pd.Series) -> pd.Series:
+    """Normalized key cells of every row (array in, array out), one Arrow batch at a time.
+
+    Key cells repeat heavily (dates, campaign names), so each distinct value is normalized once
+    per batch.
+    """
+    cache: dict = {}
+
+    def one(v):
+        r = cache.get(v)
+        if r is None:
+            r = normalize_key_value(v)
+            cache[v] = r
+        return r
+
+    return s.map(lambda a: None if a is None else [one(v) for v in a])
 
 
 def norm_report_after_nfkc(c) -> Column:
@@ -106,29 +145,6 @@ def norm_control(c) -> Column:
     return ws_trim(F.regexp_replace(col_(c), BOM, ""))
 
 
-def normalize_key_cell_after_nfkc(c) -> Column:
-    """Normalize one key cell that has already been through NFKC.
-
-    Drops U+FEFF, trims, collapses white-space runs to one space. A date anywhere in the cell
-    turns it into YYYY-MM-DD of the first match (no calendar check); a whole-cell number loses
-    commas, leading zeros and trailing fraction zeros. Case is kept.
-    """
-    t = F.regexp_replace(ws_trim(F.regexp_replace(F.coalesce(col_(c), F.lit("")), BOM, "")), _WS_RUN_RE, " ")
-    y = F.regexp_extract(t, DATE_RE, 1)
-    as_date = F.concat_ws(
-        "-",
-        y,
-        F.lpad(F.regexp_extract(t, DATE_RE, 2), 2, "0"),
-        F.lpad(F.regexp_extract(t, DATE_RE, 3), 2, "0"),
-    )
-    plain = F.regexp_replace(t, ",", "")
-    sign = F.when(plain.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    whole = F.regexp_replace(F.regexp_extract(plain, "^-?([0-9]+)", 1), "^0+(?=[0-9])", "")
-    frac = F.regexp_replace(F.regexp_extract(plain, "\\.([0-9]+)$", 1), "0+$", "")
-    as_number = F.concat(sign, whole, F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")))
-    return F.when(y != "", as_date).when(t.rlike(NUMBER_RE), as_number).otherwise(t)
-
-
 def parse_report_date(c) -> Column:
     """First date-pattern match of a raw cell as a DATE, NULL unless a real calendar date."""
     v = F.coalesce(col_(c), F.lit(""))
@@ -136,7 +152,7 @@ def parse_report_date(c) -> Column:
     m = F.regexp_extract(v, DATE_RE, 2)
     d = F.regexp_extract(v, DATE_RE, 3)
     text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when((y != "") & (y != "0000"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when((y != "") & (y != "0000"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def year_label(d) -> Column:
