@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import norm_control, norm_log, norm_report
+from ..session import materialize
 from .reports import CONVERSION, DAILY, WEEKLY
 
 # Write window caps per standard tab: (standard layout, offset layout).
@@ -97,7 +98,7 @@ def resolve_layouts(layouts: DataFrame, vocab: DataFrame) -> DataFrame:
       label_src    source positions of the calendar-label date columns, in priority order
       start_col, width, dropped
     """
-    lay = layouts.withColumn("layout_id", F.xxhash64("src_headers", "tgt_headers", "tab", "offset_layout", "width_cap"))
+    lay = materialize(layouts.withColumn("layout_id", F.xxhash64("src_headers", "tgt_headers", "tab", "offset_layout", "width_cap")))
     src = lay.select("layout_id", F.posexplode("src_headers").alias("s_idx", "s_header")).select(
         "layout_id", (F.col("s_idx") + 1).cast("int").alias("s_pos"), "s_header"
     )
@@ -105,10 +106,12 @@ def resolve_layouts(layouts: DataFrame, vocab: DataFrame) -> DataFrame:
         "layout_id", (F.col("t_idx") + 1).cast("int").alias("t_pos"), "t_header"
     )
     all_headers = src.select(F.col("s_header").alias("header")).unionByName(tgt.select(F.col("t_header").alias("header")))
-    cat = header_catalog(all_headers, vocab)
-    src = src.join(cat.select(F.col("header").alias("s_header"), F.col("norm").alias("s_norm")), "s_header")
-    tgt = tgt.join(cat.select(F.col("header").alias("t_header"), F.col("norm").alias("t_norm"), F.col("role")), "t_header")
-    aliases = alias_lists(tgt.select(F.col("t_header").alias("header")), vocab).withColumnRenamed("header", "t_header")
+    # The header catalogue and the exploded headers are small and read by every branch below:
+    # cut their lineage so the norm UDF runs once per distinct header text.
+    cat = materialize(header_catalog(all_headers, vocab))
+    src = materialize(src.join(cat.select(F.col("header").alias("s_header"), F.col("norm").alias("s_norm")), "s_header"))
+    tgt = materialize(tgt.join(cat.select(F.col("header").alias("t_header"), F.col("norm").alias("t_norm"), F.col("role")), "t_header"))
+    aliases = materialize(alias_lists(tgt.select(F.col("t_header").alias("header")), vocab).withColumnRenamed("header", "t_header"))
 
     # Candidate sources for every target header, ranked (tier, alias rank, exact-before-norm, position).
     exact = tgt.join(src, ["layout_id"]).filter(F.col("s_header") == F.col("t_header")).select(

@@ -102,7 +102,9 @@ class LoadJob:
 
     @cached_property
     def jobs(self) -> DataFrame:
-        """Routed readable files with destination, headers, policy and routed account."""
+        """Routed readable files with destination, headers, policy and routed account.
+
+        One row per file, checkpointed: every later stage reads it several times."""
         m = self.landing.manifest.filter("ok").select("path", F.col("headers").alias("src_headers"), "no_data", "row_count")
         r = self.routes.filter(F.col("reason") == "")
         acct = self.t.accounts.select(F.col("sheet_row").cast("bigint").alias("account_row"), control_text("account_id").alias("account_id"))
@@ -116,7 +118,7 @@ class LoadJob:
             .join(self.landing.file_seq, "path")
         )
         stored = F.coalesce(F.col("stored_headers"), F.array().cast("array<string>"))
-        return j.select(
+        return materialize(j.select(
             "path",
             "file_seq",
             "account_id",
@@ -136,12 +138,12 @@ class LoadJob:
             F.coalesce("backfill", F.lit(False)).alias("backfill"),
             F.coalesce("stamp", F.lit("default")).alias("stamp"),
             F.coalesce("width_cap", F.lit(11)).alias("width_cap"),
-        )
+        ))
 
     @cached_property
     def layouts(self) -> DataFrame:
         distinct = self.jobs.select(*LAYOUT_COLUMNS).distinct()
-        return resolve_layouts(distinct, self.vocab)
+        return materialize(resolve_layouts(distinct, self.vocab))
 
     @cached_property
     def files(self) -> DataFrame:

@@ -111,10 +111,10 @@ def typed_report_rows(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataF
     r = r.withColumn("report_date", inc.report_date_of(F.col("cells"), F.col("date_pos")))
     tabs = _tabs(sheet_tabs).select("target_id", "headers")
     r = r.join(tabs, "target_id").join(_measure_positions(sheet_tabs), "headers", "left")
-    dims = [
-        F.get(F.filter("_kpairs", lambda p, role=role: (p["role"] == role) & (p["value"] != "")), 0)["value"].alias(role)
-        for role in DIMENSION_ROLES
-    ]
+    def dim(role):
+        return F.get(F.filter("_kpairs", lambda p: (p["role"] == role) & (p["value"] != "")), 0)["value"].alias(role)
+
+    dims = [dim(role) for role in DIMENSION_ROLES]
     kinds = {"impressions": "bigint", "clicks": "bigint", "cost": "dec", "conversions": "bigint", "revenue": "dec"}
     measures = [_number(F.get(F.col("cells"), F.col(m) - 1), kinds[m]).alias(m) for m in MEASURE_HEADERS]
     return r.select("target_id", "row_no", "report_date", *dims, *measures).select(

@@ -65,12 +65,20 @@ def ingest_stream(
 
 
 def landing_table_stream(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
-    """The landing table's Parquet files as a stream of new files."""
+    """The landing table's Parquet data as a stream of new files.
+
+    The table is either a folder of Parquet files or a single Parquet file; a single file is
+    watched through its parent folder with a file-name filter.
+    """
+    import os
+
     path = f"{base.rstrip('/')}/{LANDING_FILES}.parquet"
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 
