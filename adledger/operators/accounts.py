@@ -224,3 +224,71 @@ def recent_runs(accounts: DataFrame, hints: DataFrame) -> DataFrame:
         rows, [F.col("_blank").asc(), F.col("last_run_at").desc(), F.col("sheet_row").asc()], "rank"
     )
     return ranked.select("rank", "sheet_row", "client_name", "last_run_at", "last_result", "explanation")
+
+
+# Reference SQL (DuckDB, tables as views) for the account jobs, used by the tests.
+
+TRIAGE_ACCOUNTS_SQL = """
+WITH a AS (
+  SELECT sheet_row,
+         trim(coalesce(client_name, '')) AS c, trim(coalesce(account_id, '')) AS i, trim(coalesce(book_id, '')) AS b,
+         upper(trim(coalesce(enabled, ''))) = 'TRUE' AS en, trim(coalesce(operating_state, '')) = '운영중' AS op,
+         upper(trim(coalesce(wants_daily, ''))) = 'TRUE' AS wd, upper(trim(coalesce(wants_keyword, ''))) = 'TRUE' AS wk,
+         upper(trim(coalesce(wants_conversion, ''))) = 'TRUE' AS wc
+  FROM ad_accounts)
+SELECT sheet_row, i AS account_id,
+       CASE WHEN c = '' OR i = '' OR b = '' THEN 'invalid' WHEN en AND op THEN 'active' ELSE 'skipped' END AS state,
+       CASE WHEN NOT (c = '' OR i = '' OR b = '') THEN '' WHEN b = '' THEN 'MISSING_TARGET_SPREADSHEET_ID'
+            WHEN i = '' THEN 'MISSING_NAVER_ACCOUNT_ID' ELSE 'UNKNOWN_INVALID' END AS reason,
+       (c = '' OR i = '' OR b = '') AND en AND op AS report_failure,
+       wd AS wants_daily, wk AS wants_keyword, wc AS wants_conversion
+FROM a
+"""
+
+STATUS_KPIS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total,
+       CAST(count(*) FILTER (WHERE upper(coalesce(enabled, '')) IN ('TRUE', 'YES', '1')) AS BIGINT) AS enabled,
+       CAST(count(*) FILTER (WHERE last_result = '성공') AS BIGINT) AS succeeded,
+       CAST(count(*) FILTER (WHERE last_result IN ('실패', '일부실패')) AS BIGINT) AS needs_action
+FROM ad_accounts
+"""
+
+MASK_TARGET_IDS_SQL = """
+SELECT sheet_row,
+       CASE WHEN length(trim(coalesce(book_id, ''))) > 8
+            THEN left(trim(book_id), 4) || '...' || right(trim(book_id), 4) ELSE '****' END AS masked
+FROM ad_accounts
+"""
+
+SELECTABLE_ACCOUNTS_SQL = """
+SELECT sheet_row, trim(account_id) AS account_id, trim(client_name) AS client_name
+FROM ad_accounts
+WHERE upper(trim(coalesce(enabled, ''))) IN ('TRUE', 'YES', '1')
+  AND trim(coalesce(operating_state, '')) = '운영중' AND trim(coalesce(account_id, '')) <> ''
+"""
+
+ACCOUNT_UNIVERSE_SQL = """
+SELECT DISTINCT trim(coalesce(client_name, '')) AS client_name, trim(coalesce(account_name, '')) AS account_name,
+       t.account_id, trim(coalesce(book_id, '')) AS book_id, t.state
+FROM ad_accounts a JOIN (""" + TRIAGE_ACCOUNTS_SQL + """) t USING (sheet_row)
+"""
+
+ORDER_ACCOUNTS_SQL = """
+WITH t AS (""" + TRIAGE_ACCOUNTS_SQL + """),
+v AS (SELECT a.sheet_row, try_cast(trim(coalesce(a.run_order, '')) AS DOUBLE) AS x
+      FROM ad_accounts a JOIN t USING (sheet_row) WHERE t.state = 'active'),
+s AS (SELECT sheet_row, CASE WHEN x IS NULL OR isnan(x) OR isinf(x) THEN 999.0 ELSE x END AS sort_value FROM v)
+SELECT sheet_row, sort_value, row_number() OVER (ORDER BY sort_value, sheet_row) AS priority FROM s
+"""
+
+UNKNOWN_ACCOUNT_IDS_SQL = """
+SELECT account_id, 'ACCOUNT_ID_NOT_FOUND_IN_CONFIG' AS reason FROM (
+  SELECT DISTINCT trim(account_id) AS account_id FROM run_outcomes WHERE trim(coalesce(account_id, '')) <> ''
+  EXCEPT SELECT trim(coalesce(account_id, '')) FROM ad_accounts)
+"""
+
+SELECT_ACCOUNTS_SQL = """
+WITH req AS (SELECT DISTINCT trim(account_id) AS r FROM run_outcomes WHERE trim(coalesce(account_id, '')) <> '')
+SELECT sheet_row, trim(coalesce(account_id, '')) AS account_id FROM ad_accounts
+WHERE (SELECT count(*) FROM req) = 0 OR trim(coalesce(account_id, '')) IN (SELECT r FROM req)
+"""

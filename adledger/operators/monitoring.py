@@ -277,3 +277,32 @@ def conform_log_rows(run_outcomes: DataFrame, headers: list[str] | None = None)
     joined = o.select(F.col("outcome_id").cast("bigint").alias("outcome_id"), values.alias("_v")).crossJoin(F.broadcast(fields))
     cells = F.transform("_fields", lambda f: F.coalesce(F.try_element_at(F.col("_v"), f["field"]), F.lit("")))
     return joined.select("outcome_id", cells.alias("cells"))
+
+
+# Reference SQL (DuckDB, tables as views) for the monitoring jobs, used by the tests.
+
+ACCOUNT_RUN_STATUS_SQL = """
+WITH o AS (SELECT * FROM run_outcomes QUALIFY row_number() OVER (PARTITION BY outcome_id ORDER BY run_id) = 1),
+x AS (SELECT run_id, trim(account_id) AS account_id, seq, coalesce(success, false) AS ok,
+             coalesce(report_name, '') || ': ' || coalesce(error_code, '') || ' - ' || coalesce(error_message, '') AS err,
+             coalesce(file_path, '') AS fp, coalesce(file_deleted, false) AS del
+      FROM o WHERE trim(coalesce(account_id, '')) <> '')
+SELECT run_id, account_id,
+       CASE WHEN count(*) FILTER (WHERE ok) = count(*) THEN '성공'
+            WHEN count(*) FILTER (WHERE ok) > 0 THEN '일부실패' ELSE '실패' END AS result,
+       coalesce(arg_max(CASE WHEN del THEN '자동삭제됨: ' ELSE '' END || regexp_extract(fp, '([^/]*)$', 1), seq)
+                FILTER (WHERE ok AND fp <> ''), '') AS last_path,
+       coalesce(string_agg(err, ' | ' ORDER BY seq) FILTER (WHERE NOT ok), '') AS error_text
+FROM x GROUP BY run_id, account_id
+"""
+
+EXPLAIN_ERRORS_SQL = """
+WITH t AS (SELECT DISTINCT coalesce(error_message, '') AS error_text FROM run_outcomes),
+m AS (SELECT t.error_text, arg_min(h.message, h.rule_no) AS msg
+      FROM t JOIN error_hints h ON h.pattern <> '' AND contains(trim(t.error_text), h.pattern)
+      GROUP BY t.error_text)
+SELECT t.error_text,
+       CASE WHEN trim(t.error_text) = '' THEN '' WHEN m.msg IS NOT NULL THEN m.msg
+            ELSE '관리자 확인이 필요합니다: ' || left(trim(t.error_text), 200) END AS explanation
+FROM t LEFT JOIN m USING (error_text)
+"""

@@ -201,3 +201,12 @@ def delivery_counts(accounts: DataFrame, reports: DataFrame, days: DataFrame) ->
         F.concat(F.lit("jobs:"), F.col("report_kind")).alias("measure"), "value"
     )
     return states.unionByName(totals).unionByName(kinds)
+
+
+# Reference SQL (DuckDB, tables as views) for the definition jobs, used by the tests.
+
+CONFIGURED_REPORT_NAMES_SQL = """
+WITH n AS (SELECT trim(report_name) AS report_name, min(sheet_row) AS first_row FROM report_defs
+           WHERE trim(coalesce(report_name, '')) <> '' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY first_row, report_name) AS INTEGER) AS position, report_name FROM n
+"""

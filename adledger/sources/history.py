@@ -121,3 +121,22 @@ def typed_report_rows(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataF
         "target_id", "row_no", "report_date", *DIMENSION_ROLES, "impressions", "clicks", "cost", "conversions", "revenue"
     )
 
+
+
+# Reference SQL (DuckDB, tables as views) for the stored-tab jobs, used by the tests.
+
+READ_HISTORY_SQL = """
+SELECT t.target_id, t.book_id, t.tab, coalesce(t.headers, []::VARCHAR[]) AS headers,
+       len(coalesce(t.headers, []::VARCHAR[])) = 0 AS header_missing,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS row_count, c.last_row_no
+FROM sheet_tabs t
+LEFT JOIN (SELECT target_id, count(*) AS n, max(row_no) AS last_row_no FROM sheet_rows GROUP BY target_id) c USING (target_id)
+"""
+
+RECTANGULARIZE_GRIDS_SQL = """
+WITH g AS (
+  SELECT r.target_id, r.row_no,
+         list_transform(range(1, len(t.headers) + 1), lambda i: coalesce(r.cells[i], '')) AS cells
+  FROM sheet_rows r JOIN sheet_tabs t USING (target_id) WHERE len(t.headers) > 0)
+SELECT target_id, row_no, cells FROM g WHERE list_bool_or(list_transform(cells, lambda c: c <> ''))
+"""

@@ -211,3 +211,22 @@ def write_manifest(landing: Landing, out_path: str) -> None:
     m.select(*MANIFEST_COLUMNS).write.mode("overwrite").parquet(f"{out_path}/manifest")
     bad = m.filter(~F.col("ok")).select("path", "error_type").join(landing.files, "path")
     bad.write.mode("overwrite").parquet(f"{out_path}/quarantine")
+
+
+# Reference SQL (DuckDB, tables as views) for the file inventory, used by the tests.
+
+SCAN_REPORT_FILES_SQL = """
+WITH f AS (SELECT path, length, regexp_extract(path, '([^/]*)$', 1) AS file_name FROM landing_files),
+g AS (SELECT *, CASE WHEN contains(file_name, '.') THEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) ELSE '' END AS ext,
+             CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '^(.*)\\.[^.]*$', 1) ELSE file_name END AS stem
+      FROM f),
+h AS (SELECT *, regexp_matches(stem, '^([^_]+)_(.+)_([0-9]{8}_[0-9]{6})$')
+                AND try_strptime(regexp_extract(stem, '([0-9]{8}_[0-9]{6})$', 1), '%Y%m%d_%H%M%S') IS NOT NULL AS ok
+      FROM g)
+SELECT path, file_name, ext,
+       CASE WHEN ok THEN regexp_extract(stem, '^([^_]+)_(.+)_([0-9]{8}_[0-9]{6})$', 1) END AS account_id,
+       CASE WHEN ok THEN regexp_extract(stem, '^([^_]+)_(.+)_([0-9]{8}_[0-9]{6})$', 2) END AS report_name,
+       CASE WHEN ok THEN try_strptime(regexp_extract(stem, '([0-9]{8}_[0-9]{6})$', 1), '%Y%m%d_%H%M%S') END AS downloaded_at,
+       length
+FROM h
+"""
