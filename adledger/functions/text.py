@@ -12,9 +12,11 @@ import unicodedata
 from decimal import Decimal, InvalidOperation
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 # Unicode white space as Python's str.isspace sees it: Java's Unicode \s plus the four
@@ -106,23 +108,23 @@ def normalize_key_value(v: str | None) -> str:
     return text
 
 
-@pandas_udf(ArrayType(StringType()))
-def normalize_key_cells(s: pd.Series) -> pd.Series:
+@arrow_udf(ArrayType(StringType()))
+def normalize_key_cells(cells: pa.Array) -> pa.Array:
     """Normalized key cells of every row (array in, array out), one Arrow batch at a time.
 
-    Key cells repeat heavily (dates, campaign names), so each distinct value is normalized once
-    per batch.
+    The cells of the batch are flattened and dictionary-encoded, so each distinct value is
+    normalized once (key cells repeat heavily: dates, campaign names, devices); the result is
+    rebuilt with the original list offsets, without going through pandas.
     """
-    cache: dict = {}
-
-    def one(v):
-        r = cache.get(v)
-        if r is None:
-            r = normalize_key_value(v)
-            cache[v] = r
-        return r
-
-    return s.map(lambda a: None if a is None else [one(v) for v in a])
+    if isinstance(cells, pa.ChunkedArray):
+        cells = cells.combine_chunks()
+    values = cells.flatten()
+    encoded = pc.dictionary_encode(values)
+    distinct = encoded.dictionary.to_pylist()
+    normalized = pa.array([normalize_key_value(v) for v in distinct], type=pa.string())
+    out_values = normalized.take(encoded.indices)
+    offsets = pc.subtract(cells.offsets, cells.offsets[0])
+    return pa.ListArray.from_arrays(offsets, out_values, mask=cells.is_null())
 
 
 def norm_report_after_nfkc(c) -> Column:

@@ -63,3 +63,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it arrives in fewer partitions than that.
+
+    A small table stored as one or two Parquet row groups would otherwise run its per-row work
+    (key normalization) in one or two tasks. Large tables already arrive split by the scan and
+    are returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import ship_package
+from ..session import ship_package, spread
 
 ACCOUNTS = "ad_accounts"
 REPORT_DEFS = "report_defs"
@@ -53,7 +53,10 @@ class Tables:
 
     @property
     def sheet_rows(self) -> DataFrame:
-        return self[SHEET_ROWS]
+        """Stored rows, spread over all cores when the stored files are few."""
+        if "_spread_rows" not in self._cache:
+            self._cache["_spread_rows"] = spread(self[SHEET_ROWS])
+        return self._cache["_spread_rows"]
 
     @property
     def sheet_policy(self) -> DataFrame:
