@@ -84,16 +84,19 @@ def classify(rows: DataFrame, known: DataFrame, marks: DataFrame) -> DataFrame:
 def replay(rows: DataFrame, known: DataFrame, marks: DataFrame) -> DataFrame:
     """Verdicts of many files per destination loaded one after another in file order.
 
-    Each file's mark is the greatest of the stored mark and the dates of earlier files; a key
-    stored or appended earlier is a duplicate. With one key list per destination and a key that
-    determines the date, this follows from running maxima and the first file of each key:
-    no loop over files is needed. ``rows`` adds ``file_seq`` to the columns of ``classify``.
+    Each file's mark is the greatest of the stored mark and the dates of earlier files that
+    write; a key stored, or appended by an earlier writing file, is a duplicate. With one key
+    list per destination and a key that determines the date, this follows from running maxima
+    and the first writing file of each key: no loop over files is needed.
+
+    ``rows`` adds ``file_seq`` and ``writes`` (false for a file whose write window is empty,
+    which appends nothing) to the columns of ``classify``.
     """
     inc_keys = rows.select("target_id", "key").filter(F.col("target_id").isNotNull()).distinct()
     hits = known.join(inc_keys, ["target_id", "key"], "left_semi").distinct().withColumn("_dup", F.lit(True))
-    files = rows.groupBy("dest", "path", "file_seq").agg(F.max("report_date").alias("_fmax"))
+    files = rows.groupBy("dest", "path", "file_seq", "writes").agg(F.max("report_date").alias("_fmax"))
     earlier = Window.partitionBy("dest").orderBy("file_seq").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("_prior", F.max("_fmax").over(earlier)).select("path", "dest", "_prior")
+    files = files.withColumn("_prior", F.max(F.when(F.col("writes"), F.col("_fmax"))).over(earlier)).select("path", "dest", "_prior")
     v = (
         rows.join(hits, ["target_id", "key"], "left")
         .join(marks.select("target_id", "mark"), "target_id", "left")
@@ -102,24 +105,27 @@ def replay(rows: DataFrame, known: DataFrame, marks: DataFrame) -> DataFrame:
     file_mark = F.when(F.col("mark").isNull(), F.col("_prior")).when(F.col("_prior").isNull(), F.col("mark")).otherwise(F.greatest("mark", "_prior"))
     v = v.withColumn("_fmark", file_mark)
     by_key = Window.partitionBy("dest", "key")
-    v = v.withColumn("_first_file", F.min("file_seq").over(by_key))
+    v = v.withColumn("_first_file", F.min(F.when(F.col("writes"), F.col("file_seq"))).over(by_key))
     mark_first = F.min(F.when(F.col("file_seq") == F.col("_first_file"), F.col("_fmark"))).over(by_key)
-    v = v.withColumn("_mark_first", mark_first)
+    own_first = F.col("writes") & (F.col("file_seq") == F.col("_first_file"))
+    # A row is judged with the mark of the key's first writing file (marks only rise), or, in
+    # a file that writes nothing, with its own file's mark.
+    v = v.withColumn("_judge_mark", F.when(F.col("writes"), mark_first).otherwise(F.col("_fmark")))
     dup = F.coalesce(F.col("_dup"), F.lit(False))
-    stale = ~F.col("backfill") & F.col("report_date").isNotNull() & F.col("_mark_first").isNotNull() & (F.col("report_date") <= F.col("_mark_first"))
+    stale = ~F.col("backfill") & F.col("report_date").isNotNull() & F.col("_judge_mark").isNotNull() & (F.col("report_date") <= F.col("_judge_mark"))
     v = v.withColumn("_dupf", dup).withColumn("_stale", ~dup & stale)
-    first_ok = F.min(
-        F.when(~F.col("_dupf") & ~F.col("_stale") & (F.col("file_seq") == F.col("_first_file")), F.col("row_no"))
-    ).over(Window.partitionBy("dest", "key"))
+    earlier_writer = F.col("_first_file").isNotNull() & (F.col("_first_file") < F.col("file_seq"))
+    candidate = ~F.col("_dupf") & ~F.col("_stale") & (own_first | ~F.col("writes"))
+    first_ok = F.min(F.when(candidate, F.col("row_no"))).over(Window.partitionBy("dest", "path", "key"))
     verdict = (
         F.when(F.col("_dupf"), F.lit(DUPLICATE))
         .when(F.col("_stale"), F.lit(STALE))
-        .when(F.col("file_seq") > F.col("_first_file"), F.lit(DUPLICATE))
+        .when(earlier_writer, F.lit(DUPLICATE))
         .when(F.col("row_no") == first_ok, F.lit(APPEND))
         .otherwise(F.lit(QUEUED))
     )
     v = v.withColumn("verdict", verdict)
-    return v.drop("_dup", "_dupf", "_stale", "_fmark", "_first_file", "_mark_first", "_prior")
+    return v.drop("_dup", "_dupf", "_stale", "_fmark", "_first_file", "_judge_mark", "_prior")
 
 
 def verdict_counts(verdicts: DataFrame, by: list[str]) -> DataFrame:

@@ -223,7 +223,10 @@ class LoadJob:
 
     @cached_property
     def replayed(self) -> DataFrame:
-        rows = self.incoming.select("path", "row_no", "file_seq", "dest", "target_id", "account_id", "key", "report_date", "backfill")
+        rows = self.incoming.select(
+            "path", "row_no", "file_seq", "dest", "target_id", "account_id", "key", "report_date", "backfill",
+            (F.col("width") > 0).alias("writes"),
+        )
         return inc.replay(rows, self.known_keys, self.marks)
 
     # ---- per-file results ------------------------------------------------------------------

@@ -104,3 +104,30 @@ def test_random_rows_match_brute_force(spark, data_dir, seed):
     incoming = [row() for _ in range(40)]
     base = _deploy(data_dir, stored, [incoming])
     assert _verdicts(spark, base) == _model(stored, incoming, backfill=False)
+
+
+def _replay_model(stored, files):
+    out, history = [], list(stored)
+    for rows in files:
+        verdicts = _model(history, rows, backfill=False)
+        out += verdicts
+        history += [r for r, v in zip(rows, verdicts) if v == "append"]
+    return out
+
+
+def test_backlog_replay_matches_loading_files_in_order(spark, data_dir):
+    rnd = random.Random(7)
+    days = ["2026.05.20.", "2026.05.21.", "2026.05.22.", "2026.05.23.", "2026.05.24."]
+    names = ["A", "B", "C", "D"]
+
+    def row(day):
+        name = rnd.choice(names)
+        return [day, name, str(rnd.randint(0, 9))]
+
+    stored = [row("2026.05.21.") for _ in range(5)]
+    files = [[row(rnd.choice(days)) for _ in range(12)] for _ in range(4)]
+    base = _deploy(data_dir, stored, files)
+    rows = catalog.replay_backlog(spark, base).collect()
+    got = [r.verdict for r in sorted(rows, key=lambda r: (r.path, r.row_no))]
+    # Keys here are (date, campaign), so a key fixes its date: the running-maximum form is exact.
+    assert got == _replay_model(stored, files)
