@@ -81,51 +81,141 @@ def classify(rows: DataFrame, known: DataFrame, marks: DataFrame) -> DataFrame:
     return v.withColumn("verdict", verdict).drop("_dup", "_dupf", "_stale")
 
 
-def replay(rows: DataFrame, known: DataFrame, marks: DataFrame) -> DataFrame:
-    """Verdicts of many files per destination loaded one after another in file order.
+def key_list_id(role_pos: Column, key_roles: Column) -> Column:
+    """Identity of a key list (role positions and roles), so keys of different lists never meet."""
+    return F.xxhash64(F.to_json(F.struct(role_pos.alias("p"), key_roles.alias("r"))))
+
+
+def tagged_key(klist: Column, key: Column) -> Column:
+    return F.concat(klist.cast("string"), F.lit(KEY_SEPARATOR), key)
 
-    Each file's mark is the greatest of the stored mark and the dates of earlier files that
-    write; a key stored, or appended by an earlier writing file, is a duplicate. With one key
-    list per destination and a key that determines the date, this follows from running maxima
-    and the first writing file of each key: no loop over files is needed.
 
-    ``rows`` adds ``file_seq`` and ``writes`` (false for a file whose write window is empty,
-    which appends nothing) to the columns of ``classify``.
+def stored_forms(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """Key under every key list of its destination, and report date, of each row as stored.
+
+    A written row holds only the cells of its file's write window; the others read blank. A
+    later file of the destination judges it under its own key list, so each row of a writing
+    file is keyed under every list its destination's files use. The row's own key is reused
+    when the list is its own and every key cell lies in the window; only the other pairs cross
+    into the normalization UDF.
+
+    ``rows``: path, row_no, dest, file_seq, cells, start_col, width, date_pos, role_pos, klist,
+    key (rows of writing files). ``lists``: dest, klist, role_pos, key_roles.
+    Returns path, row_no, dest, file_seq, tkey, stored_date.
     """
+    def in_window(p):
+        return (p >= F.col("start_col")) & (p < F.col("start_col") + F.col("width"))
+
+    stored = F.transform("cells", lambda c, i: F.when(in_window(i + 1), c).otherwise(F.lit("")))
+    r = rows.withColumn("_scells", stored).withColumn("stored_date", report_date_of(F.col("_scells"), F.col("date_pos")))
+    lists = lists.select("dest", F.col("klist").alias("_lk"), F.col("role_pos").alias("_lpos"), F.col("key_roles").alias("_lroles"))
+    x = r.join(lists, "dest")
+    intact = (F.col("klist") == F.col("_lk")) & F.forall("role_pos", lambda p: in_window(p["pos"]))
+    out = ["path", "row_no", "dest", "file_seq", "tkey", "stored_date"]
+    fast = x.filter(intact).withColumn("tkey", tagged_key(F.col("_lk"), F.col("key"))).select(*out)
+    slow = with_key_pairs(x.filter(~intact), "_scells", "_lpos")
+    slow = slow.withColumn("tkey", tagged_key(F.col("_lk"), key_of(F.col("_kpairs"), F.col("_lroles")))).select(*out)
+    return fast.unionByName(slow)
+
+
+def _history_hits(rows: DataFrame, known: DataFrame, marks: DataFrame) -> DataFrame:
     inc_keys = rows.select("target_id", "key").filter(F.col("target_id").isNotNull()).distinct()
     hits = known.join(inc_keys, ["target_id", "key"], "left_semi").distinct().withColumn("_dup", F.lit(True))
-    files = rows.groupBy("dest", "path", "file_seq", "writes").agg(F.max("report_date").alias("_fmax"))
+    v = rows.join(hits, ["target_id", "key"], "left").join(marks.select("target_id", "mark"), "target_id", "left")
+    return v.withColumn("_hdup", F.coalesce(F.col("_dup"), F.lit(False))).drop("_dup")
+
+
+def _running_max_guess(v: DataFrame) -> DataFrame:
+    """First guess of the replay: exact when a destination's files share one key list and the
+    key fixes the date. Marks follow from running maxima of earlier writing files' dates, and
+    a key is appended by the first writing file holding it."""
+    files = v.groupBy("dest", "path", "file_seq", "writes").agg(F.max(F.when(~F.col("_hdup"), F.col("report_date"))).alias("_fmax"))
     earlier = Window.partitionBy("dest").orderBy("file_seq").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("_prior", F.max(F.when(F.col("writes"), F.col("_fmax"))).over(earlier)).select("path", "dest", "_prior")
-    v = (
-        rows.join(hits, ["target_id", "key"], "left")
-        .join(marks.select("target_id", "mark"), "target_id", "left")
-        .join(files, ["path", "dest"])
-    )
-    file_mark = F.when(F.col("mark").isNull(), F.col("_prior")).when(F.col("_prior").isNull(), F.col("mark")).otherwise(F.greatest("mark", "_prior"))
-    v = v.withColumn("_fmark", file_mark)
+    v = v.join(files, ["path", "dest"])
+    v = v.withColumn("_fmark", F.greatest("mark", "_prior"))
     by_key = Window.partitionBy("dest", "key")
-    v = v.withColumn("_first_file", F.min(F.when(F.col("writes"), F.col("file_seq"))).over(by_key))
+    v = v.withColumn("_first_file", F.min(F.when(F.col("writes") & ~F.col("_hdup"), F.col("file_seq"))).over(by_key))
     mark_first = F.min(F.when(F.col("file_seq") == F.col("_first_file"), F.col("_fmark"))).over(by_key)
     own_first = F.col("writes") & (F.col("file_seq") == F.col("_first_file"))
-    # A row is judged with the mark of the key's first writing file (marks only rise), or, in
-    # a file that writes nothing, with its own file's mark.
     v = v.withColumn("_judge_mark", F.when(F.col("writes"), mark_first).otherwise(F.col("_fmark")))
-    dup = F.coalesce(F.col("_dup"), F.lit(False))
     stale = ~F.col("backfill") & F.col("report_date").isNotNull() & F.col("_judge_mark").isNotNull() & (F.col("report_date") <= F.col("_judge_mark"))
-    v = v.withColumn("_dupf", dup).withColumn("_stale", ~dup & stale)
+    v = v.withColumn("_stale", ~F.col("_hdup") & stale)
     earlier_writer = F.col("_first_file").isNotNull() & (F.col("_first_file") < F.col("file_seq"))
-    candidate = ~F.col("_dupf") & ~F.col("_stale") & (own_first | ~F.col("writes"))
+    candidate = ~F.col("_hdup") & ~F.col("_stale") & (own_first | ~F.col("writes"))
     first_ok = F.min(F.when(candidate, F.col("row_no"))).over(Window.partitionBy("dest", "path", "key"))
+    appended = ~F.col("_hdup") & ~F.col("_stale") & ~earlier_writer & (F.col("row_no") == first_ok) & F.col("writes")
+    return v.withColumn("_app", F.coalesce(appended, F.lit(False))).drop("_stale", "_fmark", "_first_file", "_judge_mark", "_prior")
+
+
+def _replay_pass(state: DataFrame, forms: DataFrame) -> DataFrame:
+    """Verdicts of every file given the rows (``_app``) that earlier files appended.
+
+    A file's mark is the greatest of the stored mark and the stored dates of rows appended by
+    earlier files; a key is known if stored or held, under the file's key list, by a row an
+    earlier file appended. Adds ``verdict`` and ``_app_new`` (rows this pass appends).
+    """
+    app = state.filter("_app").select("path", "row_no")
+    added = forms.join(app, ["path", "row_no"], "left_semi")
+    file_dates = added.groupBy("dest", "file_seq").agg(F.max("stored_date").alias("_amax"))
+    files = state.groupBy("dest", "file_seq").agg(F.max("mark").alias("mark")).join(file_dates, ["dest", "file_seq"], "left")
+    earlier = Window.partitionBy("dest").orderBy("file_seq").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.withColumn("_fmark", F.greatest("mark", F.max("_amax").over(earlier))).select("dest", "file_seq", "_fmark")
+    first_add = added.groupBy("dest", "tkey").agg(F.min("file_seq").alias("_kfirst"))
+    v = state.join(files, ["dest", "file_seq"]).join(first_add, ["dest", "tkey"], "left")
+    dup = F.col("_hdup") | F.coalesce(F.col("_kfirst") < F.col("file_seq"), F.lit(False))
+    stale = ~dup & ~F.col("backfill") & F.col("report_date").isNotNull() & F.col("_fmark").isNotNull() & (F.col("report_date") <= F.col("_fmark"))
+    v = v.withColumn("_d", dup).withColumn("_s", stale)
+    first_ok = F.min(F.when(~F.col("_d") & ~F.col("_s"), F.col("row_no"))).over(Window.partitionBy("dest", "path", "key"))
     verdict = (
-        F.when(F.col("_dupf"), F.lit(DUPLICATE))
-        .when(F.col("_stale"), F.lit(STALE))
-        .when(earlier_writer, F.lit(DUPLICATE))
+        F.when(F.col("_d"), F.lit(DUPLICATE))
+        .when(F.col("_s"), F.lit(STALE))
         .when(F.col("row_no") == first_ok, F.lit(APPEND))
         .otherwise(F.lit(QUEUED))
     )
     v = v.withColumn("verdict", verdict)
-    return v.drop("_dup", "_dupf", "_stale", "_fmark", "_first_file", "_judge_mark", "_prior")
+    return v.withColumn("_app_new", F.col("writes") & (F.col("verdict") == APPEND)).drop("_d", "_s", "_fmark", "_kfirst")
+
+
+def replay(rows: DataFrame, known: DataFrame, marks: DataFrame, forms: DataFrame) -> DataFrame:
+    """Verdicts of many files per destination loaded one after another in file order.
+
+    Loading file after file makes each file's verdicts depend on the rows earlier files
+    appended: they raise the mark and become known keys. Instead of one Spark job per file,
+    the whole backlog is judged at once from a guess of which rows are appended (the running
+    maximum form, exact when a destination's files share one key list and the key fixes the
+    date), and re-judged from its own result until nothing changes. The guess is always right
+    up to the first file of a destination whose appended rows change, and right on that file
+    after the pass, so every pass settles at least one more file per destination; destinations
+    that do not change are final and leave the loop. Usually one pass confirms the guess.
+
+    ``rows``: path, row_no, file_seq, dest, target_id, key, tkey (key tagged with its key
+    list), report_date, backfill, writes (false for a file whose write window is empty: it
+    appends nothing), plus any columns to carry. ``known``: stored (target_id, key).
+    ``marks``: stored (target_id, mark). ``forms``: ``stored_forms`` of the rows of writing files.
+    """
+    from ..session import materialize
+
+    carry = rows.columns
+    state = materialize(_running_max_guess(_history_hits(rows, known, marks)))
+    forms = materialize(forms)
+    final = []
+    while True:
+        judged = materialize(_replay_pass(state, forms))
+        moved = judged.filter(F.col("_app_new") != F.col("_app")).select("dest").distinct()
+        moved = materialize(moved)
+        if moved.isEmpty():
+            final.append(judged)
+            break
+        final.append(judged.join(moved, "dest", "left_anti"))
+        state = materialize(
+            judged.join(moved, "dest", "left_semi").withColumn("_app", F.col("_app_new")).drop("verdict", "_app_new")
+        )
+        forms = materialize(forms.join(moved, "dest", "left_semi"))
+    out = final[0]
+    for part in final[1:]:
+        out = out.unionByName(part)
+    return out.select(*carry, "verdict")
 
 
 def verdict_counts(verdicts: DataFrame, by: list[str]) -> DataFrame:

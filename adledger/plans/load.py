@@ -223,11 +223,19 @@ class LoadJob:
 
     @cached_property
     def replayed(self) -> DataFrame:
-        rows = self.incoming.select(
+        """Verdicts of all files loaded one after another in download order (exact)."""
+        klist = inc.key_list_id(F.col("role_pos"), F.col("key_roles"))
+        src = self.incoming.withColumn("klist", klist)
+        rows = src.select(
             "path", "row_no", "file_seq", "dest", "target_id", "account_id", "key", "report_date", "backfill",
-            (F.col("width") > 0).alias("writes"),
+            (F.col("width") > 0).alias("writes"), inc.tagged_key(F.col("klist"), F.col("key")).alias("tkey"),
+        )
+        lists = self.accepted.select("dest", klist.alias("klist"), "role_pos", "key_roles").distinct()
+        writing = src.filter(F.col("width") > 0).select(
+            "path", "row_no", "dest", "file_seq", "cells", "start_col", "width", "date_pos", "role_pos", "klist", "key"
         )
-        return inc.replay(rows, self.known_keys, self.marks)
+        forms = inc.stored_forms(writing, lists)
+        return inc.replay(rows, self.known_keys, self.marks, forms).drop("tkey")
 
     # ---- per-file results ------------------------------------------------------------------
     def file_stats(self, verdicts: DataFrame) -> DataFrame:

@@ -131,3 +131,82 @@ def test_backlog_replay_matches_loading_files_in_order(spark, data_dir):
     got = [r.verdict for r in sorted(rows, key=lambda r: (r.path, r.row_no))]
     # Keys here are (date, campaign), so a key fixes its date: the running-maximum form is exact.
     assert got == _replay_model(stored, files)
+
+
+TARGET = ["날짜", "캠페인", "광고그룹", "수입"]
+KEY_HEADERS = {"날짜", "캠페인", "광고그룹"}
+
+
+def _sequential_model(stored, files, backfill=False):
+    """Brute force: load each file in turn, keeping appended rows as they are written.
+
+    A file is keyed by the key headers it maps; a written row keeps only its write window
+    (the mapped target columns up to the first unmapped one), the rest reads blank.
+    """
+    from adledger.functions.text import normalize_key_value
+    import datetime as dt
+
+    def date(cell):
+        try:
+            y, m, d = cell.rstrip(".").split(".")
+            return dt.date(int(y), int(m), int(d))
+        except ValueError:
+            return None
+
+    history, out = [list(c) for c in stored], []
+    for header, rows in files:
+        mapped = [header.index(h) if h in header else None for h in TARGET]
+        width = next((i for i, m in enumerate(mapped) if m is None), len(TARGET))
+        key_idx = [i for i, h in enumerate(TARGET) if h in header and h in KEY_HEADERS]
+
+        def key(cells):
+            return tuple(normalize_key_value(cells[i] if i < len(cells) else "") for i in key_idx)
+
+        known = {key(c) for c in history}
+        dates = [d for d in (date(c[0]) for c in history if c) if d]
+        mark = max(dates) if dates else None
+        queued = set()
+        for r in rows:
+            cells = [r[m] if m is not None else "" for m in mapped]
+            k, d = key(cells), date(cells[0])
+            if k in known:
+                out.append("duplicate")
+            elif not backfill and mark and d and d <= mark:
+                out.append("stale")
+            elif k in queued:
+                out.append("queued_duplicate")
+            else:
+                out.append("append")
+                queued.add(k)
+                if width:
+                    history.append([c if i < width else "" for i, c in enumerate(cells)])
+    return out
+
+
+@pytest.mark.parametrize("seed,backfill", [(3, False), (11, False), (5, True)])
+def test_backlog_replay_with_mixed_key_lists_matches_loading_files_in_order(spark, data_dir, seed, backfill):
+    rnd = random.Random(seed)
+    days = ["2026.05.20.", "2026.05.21.", "2026.05.22.", "2026.05.23.", "2026.05.24."]
+    headers = [TARGET, ["날짜", "캠페인", "수입"], ["날짜", "광고그룹", "수입"]]
+
+    def row(header):
+        vals = {"날짜": rnd.choice(days), "캠페인": rnd.choice("AB"), "광고그룹": rnd.choice(["x", "y", ""]), "수입": str(rnd.randint(0, 9))}
+        return [vals[h] for h in header]
+
+    stored = [row(TARGET) for _ in range(4)]
+    for cells in stored:
+        cells[0] = "2026.05.21."
+    files = []
+    for i in range(6):
+        h = headers[rnd.randrange(3)] if i else headers[1]
+        files.append((h, [row(h) for _ in range(10)]))
+    tabs = [(1, BOOK, DAILY, TARGET)]
+    names = [
+        (f"1000001_{DAILY}_20260524_0900{i:02d}.csv", csv_file(DAILY, "1000001", h, rows), None)
+        for i, (h, rows) in enumerate(files)
+    ]
+    policy = [(0, "tab_allow_list", "*", "Y")] + ([(1, "backfill", BOOK, "Y")] if backfill else [])
+    base = build(data_dir, [account(1, "1000001", BOOK)], tabs, [(1, i + 2, c) for i, c in enumerate(stored)], names, policy=policy)
+    got = catalog.replay_backlog(spark, base).collect()
+    verdicts = [r.verdict for r in sorted(got, key=lambda r: (r.path, r.row_no))]
+    assert verdicts == _sequential_model(stored, files, backfill)
