@@ -45,13 +45,17 @@ def report_date_of(cells: Column, date_pos: Column) -> Column:
     return F.get(F.filter(dates, lambda d: d.isNotNull()), 0)
 
 
-def high_water_marks(sheet_rows: DataFrame, tab_roles: DataFrame) -> DataFrame:
+def high_water_marks(sheet_rows: DataFrame, tab_roles: DataFrame, tab_count: int) -> DataFrame:
     """Latest parseable report date stored per target; NULL without dated rows or header.
 
-    ``tab_roles`` has (target_id, date_pos). The date is computed map-side and reduced with a
-    partial max, so history is never shuffled row by row.
+    ``tab_roles`` has (target_id, date_pos), one row per tab; ``tab_count`` bounds its rows. The
+    date is computed map-side and reduced with a partial max, so history is never shuffled row
+    by row while the tab table can be broadcast.
     """
-    dated = sheet_rows.select("target_id", "cells").join(F.broadcast(tab_roles.select("target_id", "date_pos")), "target_id")
+    from ..session import broadcast_within
+
+    roles = broadcast_within(tab_roles.select("target_id", "date_pos"), tab_count)
+    dated = sheet_rows.select("target_id", "cells").join(roles, "target_id")
     per = dated.select("target_id", report_date_of(F.col("cells"), F.col("date_pos")).alias("report_date"))
     marks = per.groupBy("target_id").agg(F.max("report_date").alias("mark"))
     return tab_roles.select("target_id").join(marks, "target_id", "left").select("target_id", "mark")

@@ -16,20 +16,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import ws_trim
+from ..functions.text import has_visible_cell
+from ..session import broadcast_within
 from .incremental import report_date_of
 
 PLACEMENT_SCHEMA = "dest string, path string, start_row long"
 
 
-def history_occupancy(history: DataFrame, windows: DataFrame, marks: DataFrame) -> DataFrame:
+def history_occupancy(history: DataFrame, windows: DataFrame, marks: DataFrame, tab_count: int) -> DataFrame:
     """Per destination: mark, last occupied row with the mark date, next occupied row after it,
     and last occupied row. ``history``: target_id, row_no, cells. ``windows``: dest, target_id,
-    start_col, width, date_pos (one row per destination)."""
-    h = history.select("target_id", "row_no", "cells").join(windows, "target_id")
+    start_col, width, date_pos (one row per stored destination, so at most ``tab_count``)."""
+    h = history.select("target_id", "row_no", "cells").join(broadcast_within(windows, tab_count), "target_id")
     h = h.join(marks.select("target_id", "mark"), "target_id", "left")
     in_window = F.slice("cells", F.col("start_col"), F.greatest(F.col("width"), F.lit(0)))
-    occupied = F.when(F.col("width") > 0, F.exists(in_window, lambda c: ws_trim(c) != "")).otherwise(F.lit(False))
+    occupied = F.when(F.col("width") > 0, has_visible_cell(in_window)).otherwise(F.lit(False))
     h = h.withColumn("_occ", F.coalesce(occupied, F.lit(False))).filter("_occ")
     h = h.withColumn("_d", report_date_of(F.col("cells"), F.col("date_pos")))
     first = h.groupBy("dest").agg(

@@ -22,6 +22,7 @@ from ..operators import monitoring as mon
 from ..operators import reports as rep
 from ..operators import routing as rt
 from ..operators import schema as sch
+from ..session import broadcast_within
 from ..sources import history as hist
 from ..sources import landing as land
 from ..sources.tables import Tables
@@ -335,7 +336,7 @@ def extract_report_dates(spark, base):
         "target_id", F.lit("incoming").alias("origin"), F.concat("path", F.lit("#"), F.col("row_no").cast("string")).alias("row_ref"), "report_date"
     )
     h = job.t.sheet_rows.select(F.col("target_id").cast("bigint").alias("target_id"), "row_no", "cells").join(
-        F.broadcast(job.tab_roles.select("target_id", "date_pos")), "target_id"
+        broadcast_within(job.tab_roles.select("target_id", "date_pos"), job.tab_count), "target_id"
     )
     stored = h.select(
         "target_id", F.lit("history").alias("origin"), F.col("row_no").cast("string").alias("row_ref"), inc.report_date_of(F.col("cells"), F.col("date_pos")).alias("report_date")

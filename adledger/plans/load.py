@@ -27,7 +27,7 @@ from ..operators.placement import history_occupancy, place_batches
 from ..operators.reports import DAILY, load_report_config
 from ..operators.routing import book_policy, file_requests, resolve_destinations
 from ..operators.schema import ZERO_WIDTH, header_catalog, normalize_headers, resolve_layouts, target_roles
-from ..session import materialize
+from ..session import broadcast_within, materialize
 from ..sources.landing import Landing
 from ..sources.tables import Tables
 
@@ -90,6 +90,11 @@ class LoadJob:
         h = self._history if self._history is not None else self.t.sheet_rows
         return h.select(F.col("target_id").cast("bigint").alias("target_id"), F.col("row_no").cast("bigint").alias("row_no"), "cells")
 
+    @cached_property
+    def tab_count(self) -> int:
+        """Number of destination tabs: the row bound of every per-tab table."""
+        return self.tabs.count()
+
     @cached_property
     def vocab(self) -> DataFrame:
         return self.t.header_vocab
@@ -199,7 +204,7 @@ class LoadJob:
     def history_keyed(self) -> DataFrame:
         """Stored rows of routed tabs keyed under each key list the incoming files use."""
         h = self.history
-        h = h.join(self.key_lists, "target_id")
+        h = h.join(broadcast_within(self.key_lists, self.files.count()), "target_id")
         h = inc.with_key_pairs(h, "cells", "role_pos")
         return h.withColumn("key", inc.key_of(F.col("_kpairs"), F.col("key_roles"))).drop("_kpairs")
 
@@ -214,7 +219,7 @@ class LoadJob:
 
     @cached_property
     def marks(self) -> DataFrame:
-        return inc.high_water_marks(self.history, self.tab_roles)
+        return inc.high_water_marks(self.history, self.tab_roles, self.tab_count)
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -299,7 +304,7 @@ class LoadJob:
         windows = first_files.filter(F.col("target_id").isNotNull()).join(
             self.tab_roles.select("target_id", F.col("date_pos").alias("stored_date_pos")), "target_id"
         ).select("dest", "target_id", "start_col", "width", F.col("stored_date_pos").alias("date_pos"))
-        occ = history_occupancy(self.history, windows, self.marks)
+        occ = history_occupancy(self.history, windows, self.marks, self.tab_count)
         marks = first_files.join(self.marks, "target_id", "left").select("dest", "mark")
         starts = place_batches(batches, occ, marks)
         return appended.join(starts, ["dest", "path"]).withColumn("new_row_no", (F.col("start_row") + F.col("seq") - 1).cast("bigint"))

@@ -65,6 +65,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Largest row bound of a table broadcast to every task of a join with stored rows; above it
+# the join shuffles both sides on its keys.
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def broadcast_within(small: DataFrame, bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` marked for broadcast when ``bound``, a proven upper bound of its rows, is within
+    ``limit``; otherwise unchanged, so the planner shuffles both sides.
+
+    Per-tab tables (roles, key lists, write windows) meet the stored rows this way. Without the
+    mark, adaptive execution may broadcast the stored rows instead once their shuffle turns out
+    small, and then stream the few tab rows through a single task that does all the per-row work.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(small) if bound <= limit else small
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the cluster's cores when it arrives in fewer partitions than that.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import norm_report, ws_trim
+from ..functions.text import has_visible_cell, norm_report, ws_trim
 from ..operators import incremental as inc
 from ..operators.schema import target_roles
+from ..session import broadcast_within
 
 # Measure columns of the typed view and the header spellings (compared by report norm) that
 # carry them, including the aliases destination tabs use.
@@ -52,10 +53,11 @@ def read_history(sheet_tabs: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 def rectangularize_grids(sheet_tabs: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Stored rows padded or cut to their header's width; all-blank rows dropped."""
     t = _tabs(sheet_tabs).filter(F.size("headers") > 0).select("target_id", F.size("headers").alias("w"))
-    r = sheet_rows.select(F.col("target_id").cast("bigint").alias("target_id"), "row_no", "cells").join(t, "target_id")
+    r = sheet_rows.select(F.col("target_id").cast("bigint").alias("target_id"), "row_no", "cells")
+    r = r.join(broadcast_within(t, sheet_tabs.count()), "target_id")
     cells = F.transform(F.sequence(F.lit(1), F.col("w")), lambda i: F.coalesce(F.get(F.col("cells"), i - 1), F.lit("")))
     r = r.withColumn("cells", cells)
-    return r.filter(F.exists("cells", lambda c: c != "")).select("target_id", "row_no", "cells")
+    return r.filter(F.array_join("cells", "") != "").select("target_id", "row_no", "cells")
 
 
 def _own_keys(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def _own_keys(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataFrame) ->
 
 def history_key_duplicates(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataFrame) -> DataFrame:
     """Business keys stored more than once in a tab, with their first and last row."""
-    r = _own_keys(sheet_tabs, sheet_rows.filter(F.exists("cells", lambda c: ws_trim(c) != "")), vocab)
+    r = _own_keys(sheet_tabs, sheet_rows.filter(has_visible_cell("cells")), vocab)
     g = r.groupBy("target_id", "key").agg(
         F.count(F.lit(1)).cast("bigint").alias("copies"),
         F.min("row_no").cast("bigint").alias("first_row_no"),
