@@ -90,6 +90,11 @@ class LoadJob:
         h = self._history if self._history is not None else self.t.sheet_rows
         return h.select(F.col("target_id").cast("bigint").alias("target_id"), F.col("row_no").cast("bigint").alias("row_no"), "cells")
 
+    @cached_property
+    def file_count(self) -> int:
+        """Number of routed files: the row bound of every per-file table."""
+        return self.files.count()
+
     @cached_property
     def tab_count(self) -> int:
         """Number of destination tabs: the row bound of every per-tab table."""
@@ -169,7 +174,9 @@ class LoadJob:
             "role_pos", "key_roles", "date_pos", "tgt_headers", "start_col", "width", "tab", "remove_vat", "stamp",
             "has_history",
         )
-        rows = self.landing.rows.join(f, "path")
+        # One row per accepted file: broadcast within the bound, so the decoded rows keep their
+        # partitions and the per-row keying below runs on all of them.
+        rows = self.landing.rows.join(broadcast_within(f, self.file_count), "path")
         label_date = F.get(
             F.filter(F.transform("label_src", lambda p: parse_report_date(F.get(F.col("cells"), p - 1))), lambda d: d.isNotNull()), 0
         )
@@ -204,7 +211,7 @@ class LoadJob:
     def history_keyed(self) -> DataFrame:
         """Stored rows of routed tabs keyed under each key list the incoming files use."""
         h = self.history
-        h = h.join(broadcast_within(self.key_lists, self.files.count()), "target_id")
+        h = h.join(broadcast_within(self.key_lists, self.file_count), "target_id")
         h = inc.with_key_pairs(h, "cells", "role_pos")
         return h.withColumn("key", inc.key_of(F.col("_kpairs"), F.col("key_roles"))).drop("_kpairs")
 
