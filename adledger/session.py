@@ -65,9 +65,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Largest row bound of a table broadcast to every task of a join with stored rows; above it
+# Largest row bound of a per-tab or per-file table broadcast to every task of a join with the
+# rows (up to about 1 KB a row with its header arrays, so about 100 MB at most); above it
 # the join shuffles both sides on its keys.
-BROADCAST_ROW_LIMIT = 500_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def broadcast_within(small: DataFrame, bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
