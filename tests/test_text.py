@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adledger.functions.text import (
+    has_visible_cell,
     normalize_key_value,
     norm_control,
     norm_log,
@@ -115,3 +116,15 @@ def test_header_profiles(spark):
     assert by[" SA_구분 "].c == "SA_구분"
     assert by["﻿총비용"].r == "총비용"
     assert by["﻿총비용"].l == "총비용"
+
+
+def test_visible_cell_matches_trimming_each_cell(spark):
+    """A row is non-blank when any cell is non-blank after Unicode trimming, as Python sees it."""
+    rows = [
+        ([],), (None,), ([None],), (["", " "],), (["\u3000", "\x1f", "\xa0\u2003"],), ([" a "],),
+        (["", None, "x"],), (["\ufeff"],), (["\t\n", "0"],),
+    ]
+    df = spark.createDataFrame(rows, "c array<string>")
+    got = [bool(r.v) for r in df.select(has_visible_cell("c").alias("v")).collect()]
+    expected = [any((c or "").strip() for c in (cells or [])) for (cells,) in rows]
+    assert got == expected
