@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..sources.tables import read_table
-from . import decontamination
+from . import decontamination, licenses, url_filter
+
+# Hosts (with their subdomains) and path prefixes that are blocked or allowed; the longest that fits wins.
+ADDRESS_RULES = [
+    (url_filter.BLOCK, "net/"),
+    (url_filter.ALLOW, "example.net/en/"),
+    (url_filter.BLOCK, "example.com/de/"),
+    (url_filter.ALLOW, "org/fr/"),
+]
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -33,3 +41,16 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
         "leaks.items",
         "leaks.spans",
     )
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Per page: whether its address is allowed or blocked, and by which rule."""
+    pages = _table(spark, base, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(pages, url_filter.rule_table(spark, ADDRESS_RULES))
+    return judged.select("page_id", "judged.host", "judged.path", "judged.rule", "judged.verdict", "judged.word")
+
+
+def licence_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: the licences its text states and the recognised sentences behind them."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    return licenses.scan_licences(docs).select("doc_id", "licensing.licences", "licensing.sentences")
