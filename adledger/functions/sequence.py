@@ -19,13 +19,10 @@ def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFram
     from ..session import materialize
 
     local = materialize(local)
+    # One row per range: the running sum over them is small enough for a single task.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     counts = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = counts.select(F.col("_range").alias("_r2"), F.col("_n").alias("_n2"))
-    offsets = (
-        counts.join(F.broadcast(before), F.col("_r2") < F.col("_range"), "left")
-        .groupBy("_range")
-        .agg(F.coalesce(F.sum("_n2"), F.lit(0)).alias("_offset"))
-    )
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (
         local.join(F.broadcast(offsets), "_range")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
