@@ -6,13 +6,13 @@ operators' results and derive digests of long ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.sequence import global_row_number
 from ..session import materialize, ship_package
 from ..sources.tables import read_table
-from . import decontamination, fingerprints, licenses, near_duplicates, url_filter
+from . import bpe, decontamination, fingerprints, language, licenses, near_duplicates, url_filter
 
 # Hosts (with their subdomains) and path prefixes that are blocked or allowed; the longest that fits wins.
 ADDRESS_RULES = [
@@ -129,3 +129,31 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Per document: its SimHash over four-word shingles and the group of documents within four bits."""
     found = near_duplicates.group_near_duplicates(_table(spark, base, "documents"))
     return found.select("doc_id", fingerprints.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def _part_of(id_col: str, parts: int) -> Column:
+    """The part, from 0 on, of a stable split of rows by their id; rows without id are in part 0."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % parts, F.lit(0))
+
+
+def token_round_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: number and digest of its tokens, and the digest of the text decoded from them."""
+    tokenizer = bpe.Tokenizer(spark)
+    docs = _table(spark, base, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("tokens"))
+    return docs.withColumn("decoded", tokenizer.decode(F.col("tokens"))).select(
+        "doc_id",
+        bpe.count_tokens(F.col("tokens")).alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: its language by a model that learned from the labels of three quarters of them."""
+    docs = _table(spark, base, "documents").select("doc_id", "text", "lang")
+    held_out = _part_of("doc_id", 4) == 2
+    model = language.fit(docs.where(~held_out))
+    found = language.predict(docs.select("doc_id", "text"), model)
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.ambiguous"
+    )
