@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.sequence import global_row_number
 from ..session import materialize, ship_package
 from ..sources.tables import read_table
-from . import bpe, decontamination, fingerprints, language, licenses, near_duplicates, url_filter
+from . import bpe, decontamination, fingerprints, html_text, language, licenses, near_duplicates, url_filter
 
 # Hosts (with their subdomains) and path prefixes that are blocked or allowed; the longest that fits wins.
 ADDRESS_RULES = [
@@ -157,3 +157,10 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     return found.select(
         "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.ambiguous"
     )
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Per page: its main text, without what surrounds the article."""
+    pages = _table(spark, base, "pages").select("page_id", "url", "html")
+    found = html_text.extract_text(pages, output="text")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
