@@ -6,13 +6,15 @@ operators' results and derive digests of long ones.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.sequence import global_row_number
 from ..session import materialize, ship_package
 from ..sources.tables import read_table
-from . import bpe, decontamination, fingerprints, html_text, language, licenses, near_duplicates, url_filter
+from . import bpe, decontamination, fingerprints, html_text, language, licenses, likelihood, near_duplicates, personal_data, url_filter
 
 # Hosts (with their subdomains) and path prefixes that are blocked or allowed; the longest that fits wins.
 ADDRESS_RULES = [
@@ -22,6 +24,9 @@ ADDRESS_RULES = [
     (url_filter.ALLOW, "org/fr/"),
 ]
 
+# Surrogates of personal data depend on this key; whoever publishes texts sets a secret one.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "default")
+
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     ship_package(spark)
@@ -164,3 +169,19 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     pages = _table(spark, base, "pages").select("page_id", "url", "html")
     found = html_text.extract_text(pages, output="text")
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: its text with surrogates for personal data, and the types of what was replaced."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    found = personal_data.replace_personal_data(docs, PSEUDONYM_KEY)
+    return found.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"), F.array_distinct("entities").alias("types"))
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: its probability under a language model that learned from six sevenths of them."""
+    docs = _table(spark, base, "documents").select("doc_id", "text").withColumn("held_out", _part_of("doc_id", 7) == 2)
+    model, counts = likelihood.fit(docs.where(~F.col("held_out")))
+    return likelihood.score(docs, model, counts).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte"
+    )
