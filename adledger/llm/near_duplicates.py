@@ -260,6 +260,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def group_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``prints`` (with columns ``id`` and ``fingerprint``) with ``component_id``, the smallest id reachable over links.
+
+    ``root`` names the component too, also if none of its rows has an id. Equal fingerprints are
+    searched once, however many rows have them.
+    """
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
+    roots = connected_components(find_links(distinct, max_bits))
+    member = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+    smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(member.select("fingerprint", "root").join(smallest, "root"), "fingerprint")
+
+
 def group_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -267,15 +282,34 @@ def group_near_duplicates(
 
     Documents are linked if their fingerprints differ in at most ``max_bits`` bits, and
     ``component_id`` is the smallest id reachable over links. Documents without words have fingerprint
-    0 and are linked like others. A null id counts only if a component has no other. Copies share a
-    fingerprint and are searched once; no texts are shuffled.
+    0 and are linked like others. A null id counts only if a component has no other. No texts are
+    shuffled.
     """
     prints = materialize(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), shingle_words).alias("fingerprint")))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    roots = connected_components(find_links(distinct, max_bits))
-    member = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    return group_fingerprints(prints, max_bits).select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def keep_one_per_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """The rows of ``docs`` with the smallest id of each near-duplicate group; rows without id come last.
+
+    Of rows that share that id, one stays.
+    """
+    digest = F.xxhash64(text_col)
+    prints = materialize(
+        docs.select(F.col(id_col).alias("id"), digest.alias("digest"), simhash(F.col(text_col), shingle_words).alias("fingerprint"))
     )
-    smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    component = member.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(component, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    first = F.struct(F.col("id").isNull().alias("no_id"), F.col("id").alias("id"), F.col("digest").alias("digest"))
+    kept = materialize(
+        group_fingerprints(prints, max_bits)
+        .groupBy("root", "id", "digest")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy("root")
+        .agg(F.min(F.struct(*(first[name] for name in ("no_id", "id", "digest")), "copies")).alias("first"))
+        .select(F.col("first.id").alias("__id"), F.col("first.digest").alias("__digest"), F.col("first.copies").alias("__copies"))
+    )
+    rows = docs.join(kept, F.col(id_col).eqNullSafe(F.col("__id")) & (digest == F.col("__digest")), "left_semi")
+    if kept.where("__copies > 1").isEmpty():
+        return rows
+    return rows.withColumn("__digest", digest).dropDuplicates([id_col, "__digest"]).drop("__digest")
