@@ -47,7 +47,7 @@ def add_fingerprints(docs: DataFrame, text_col: str = "text", output: str = "fin
         "__text",
         F.coalesce(F.col("__place") == 0, F.lit(True)).alias("__first"),
         F.xxhash64("__pair.word", "__pair.after").alias("__hash"),
-        F.coalesce(F.least(F.lit(_MAX_WEIGHT), 1 + F.floor(F.length("__pair.word") / 3)), F.lit(0)).cast("long").alias("__weight"),
+        F.when(F.col("__pair").isNull(), 0).otherwise(F.least(F.lit(_MAX_WEIGHT), 1 + F.floor(F.length("__pair.word") / 3))).cast("long").alias("__weight"),
     )
     # Each sum holds the votes for two bits, 32 apart.
     lanes = [

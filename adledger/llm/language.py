@@ -37,7 +37,7 @@ def codewords(n: int) -> np.ndarray:
     """A codeword of -1 and 1 for each of ``n`` languages: all splits of up to five, else well-spread random ones."""
     if n <= 5:
         bits = [[1 if row == 0 else 1 - 2 * (split >> (row - 1) & 1) for row in range(n)] for split in range(1, 1 << max(0, n - 1))]
-        return np.array(bits, float).reshape(-1, n).T
+        return np.array(bits, float).reshape(len(bits), n).T
     random = np.random.default_rng(n)
     length = 10 * int(np.ceil(np.log2(n)))
     tried = [random.choice([-1.0, 1.0], (n, length)) for _ in range(50)]

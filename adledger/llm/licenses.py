@@ -82,7 +82,7 @@ def _rows(table: list[tuple[str, str]]) -> Column:
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the licence sentences of a text, in order; other sentences are left out."""
-    sentences = F.split(F.lower(text), r"(?<=[.!?:;])\s+|\n\s*\n")
+    sentences = F.split(F.lower(text), r"(?<=[.!?])\s+|\n\s*\n")
     normal = F.transform(sentences, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
     known = _rows(SENTENCES)
     first = lambda s: F.get(F.filter(known, lambda rule: F.call_function("rlike", s, rule["pattern"])), F.lit(0))["name"]
