@@ -7,9 +7,7 @@ once per row in Arrow batches.
 
 from __future__ import annotations
 
-import re
 import unicodedata
-from decimal import Decimal, InvalidOperation
 
 import pandas as pd
 import pyarrow as pa
@@ -92,30 +90,28 @@ def nfkc(s: pd.Series) -> pd.Series:
     return s.map(_nfkc_value)
 
 
-_PY_DATE = re.compile(r"(\d{4})[.\-/]\s*(\d{1,2})[.\-/]\s*(\d{1,2})")
-_PY_NUMBER = re.compile(r"-?\d[\d,]*(\.\d+)?")
-_PY_WS_RUN = re.compile(r"\s+")
+_KEY_SPACE = r"[\s\v\pZ\x{1C}-\x{1F}\x{85}]+"
+_KEY_DATE = r"(?P<year>\d{4})[.\-/][\s\pZ]*(?P<month>\d{1,2})[.\-/][\s\pZ]*(?P<day>\d{1,2})"
+_KEY_NUMBER = r"^-?\d[\d,]*(\.\d+)?$"
 
 
-def normalize_key_value(v: str | None) -> str:
-    """Normalize one key cell (plain Python; the per-row helper of ``normalize_key_cells``).
+def normalize_key_values(values: pa.Array) -> pa.Array:
+    """Normalize key cells: equal keys in different spellings become equal texts.
 
-    NFKC, U+FEFF removed, trimmed, white-space runs collapsed to one space. A date anywhere
-    in the cell makes it YYYY-MM-DD of the first match, without calendar check; a whole-cell
-    number drops commas, leading zeros and trailing fraction zeros. Case is kept.
+    NFKC without U+FEFF, trimmed, with single spaces. A cell that holds a date becomes the first one
+    as YYYY-MM-DD, without calendar check. A number loses commas, leading zeros and trailing
+    zeros of its fraction. Case is kept, and null counts as empty.
     """
-    text = _nfkc_value(v if v is not None else "")
-    text = _PY_WS_RUN.sub(" ", text.replace(BOM, "").strip())
-    m = _PY_DATE.search(text)
-    if m:
-        y, mo, d = (int(g) for g in m.groups())
-        return f"{y:04d}-{mo:02d}-{d:02d}"
-    if _PY_NUMBER.fullmatch(text):
-        try:
-            return format(Decimal(text.replace(",", "")).normalize(), "f")
-        except InvalidOperation:
-            return text
-    return text
+    # Arrow's own NFKC leaves Hangul syllables taken apart.
+    text = pc.replace_substring(pa.array([_nfkc_value(value or "") for value in values.to_pylist()], pa.string()), BOM, "")
+    text = pc.utf8_trim(pc.replace_substring_regex(text, _KEY_SPACE, " "), " ")
+    found = pc.extract_regex(text, _KEY_DATE)
+    year, month, day = (pc.struct_field(found, name) for name in ("year", "month", "day"))
+    date = pc.binary_join_element_wise(year, pc.utf8_lpad(month, 2, "0"), pc.utf8_lpad(day, 2, "0"), "-")
+    number = pc.replace_substring(text, ",", "")
+    for pattern, kept in ((r"^(-?)0+(\d)", r"\1\2"), (r"(\.\d*?)0+$", r"\1"), (r"\.$", "")):
+        number = pc.replace_substring_regex(number, pattern, kept)
+    return pc.coalesce(date, pc.if_else(pc.match_substring_regex(text, _KEY_NUMBER), number, text))
 
 
 @arrow_udf(ArrayType(StringType()))
@@ -130,9 +126,8 @@ def normalize_key_cells(cells: pa.Array) -> pa.Array:
         cells = cells.combine_chunks()
     values = cells.flatten()
     encoded = pc.dictionary_encode(values)
-    distinct = encoded.dictionary.to_pylist()
-    normalized = pa.array([normalize_key_value(v) for v in distinct], type=pa.string())
-    out_values = normalized.take(encoded.indices)
+    normalized = normalize_key_values(encoded.dictionary)
+    out_values = pc.fill_null(normalized.take(encoded.indices), "")
     offsets = pc.subtract(cells.offsets, cells.offsets[0])
     return pa.ListArray.from_arrays(offsets, out_values, mask=cells.is_null())
 
@@ -185,6 +180,9 @@ def week_label(d) -> Column:
     return F.when(col_(d).isNotNull(), label).otherwise(F.lit(""))
 
 
+FRACTION_RE = "[.][0-9]*[1-9][0-9]*$"
+
+
 def remove_vat_cell(c) -> Column:
     """Take 10% VAT out of a whole-number money cell: floor(n / 1.1 + 0.5).
 
@@ -195,7 +193,8 @@ def remove_vat_cell(c) -> Column:
     raw = col_(c)
     text = ws_trim(F.regexp_replace(F.coalesce(raw, F.lit("")), ",", ""))
     as_dec = text.try_cast("decimal(38,6)")
-    integral = as_dec.isNotNull() & (as_dec == F.floor(as_dec))
+    # The cast rounds to six places, so a fraction is looked for in the text as well.
+    integral = as_dec.isNotNull() & (as_dec == F.floor(as_dec)) & ~text.rlike(FRACTION_RE)
     n = as_dec.cast("decimal(38,0)")
     x = n * F.lit(20) + F.lit(11)
     q = ((x - F.pmod(x, F.lit(22))) / F.lit(22)).cast("decimal(38,0)")

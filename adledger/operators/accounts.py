@@ -48,7 +48,9 @@ def raw_or_blank(df: DataFrame, name: str) -> Column:
 
 def run_order_value(c: Column) -> Column:
     """Run order as a finite number; blank, text, NaN and infinities count as 999."""
-    v = control_text(c).try_cast("double")
+    text = control_text(c)
+    # The cast alone would also take type suffixes and hexadecimal numbers.
+    v = F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text).try_cast("double")
     return F.when(v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v).otherwise(F.lit(999.0))
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import control_text, norm_log
-from .accounts import account_universe, triage_accounts
+from ..functions.text import control_text, norm_log, truth_strict
+from .accounts import OPERATING, account_universe, triage_accounts
 
 NO_MATCH_PREFIX = "관리자 확인이 필요합니다: "
 DELETED_PREFIX = "자동삭제됨: "
@@ -104,7 +104,6 @@ def run_summary(accounts: DataFrame, run_outcomes: DataFrame, runs: DataFrame |
     if runs is not None:
         o = o.join(runs.select("run_id").distinct(), "run_id", "left_semi")
     per_run = o.groupBy("run_id").agg(
-        F.count_distinct(F.when(control_text("account_id") != "", control_text("account_id"))).alias("targeted"),
         F.count(F.lit(1)).alias("reports_run"),
         F.count_if(F.coalesce("success", F.lit(False))).alias("reports_ok"),
     )
@@ -112,11 +111,15 @@ def run_summary(accounts: DataFrame, run_outcomes: DataFrame, runs: DataFrame |
         F.count_if(F.col("result") == RESULT_OK).alias("full_success"),
         F.count_if(F.col("result") != RESULT_OK).alias("needs_action"),
     )
-    configured = account_universe(accounts).agg(F.count(F.lit(1)).alias("configured"))
+    universe = account_universe(accounts)
+    running = triage_accounts(accounts.filter(truth_strict("enabled") & (control_text("operating_state") == OPERATING)))
+    targeted = running.select(*universe.columns).distinct().agg(F.count(F.lit(1)).alias("targeted"))
+    configured = universe.agg(F.count(F.lit(1)).alias("configured"))
     rejected = triage_accounts(accounts).agg(F.count_if("report_failure").alias("rejected"))
     s = (
         per_run.join(status, "run_id", "left")
         .crossJoin(F.broadcast(configured))
+        .crossJoin(F.broadcast(targeted))
         .crossJoin(F.broadcast(rejected))
     )
     def b(c):

@@ -48,7 +48,8 @@ def book_policy(books: DataFrame, accounts: DataFrame, policy: DataFrame) -> Dat
     by_book = rules.join(books.select("book_id").distinct(), rules.scope == F.col("book_id")).select("book_id", "setting", "on", "value")
     by_account = rules.join(acct, "scope").select("book_id", "setting", "on", "value")
     applied = by_book.unionByName(by_account)
-    cap_value = F.when(F.col("value").rlike("^[+-]?[0-9]{1,9}$"), F.col("value").cast("int"))
+    whole = F.when(F.col("value").rlike("^[+-]?[0-9]+$"), F.col("value")).try_cast("decimal(38,0)")
+    cap_value = F.greatest(F.least(whole, F.lit(2**31 - 1)), F.lit(-(2**31))).cast("int")
 
     def switch(name):
         return F.coalesce(F.bool_or(F.when(F.col("setting") == name, F.col("on"))), F.lit(False))

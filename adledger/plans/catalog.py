@@ -23,6 +23,7 @@ from ..operators import reports as rep
 from ..operators import routing as rt
 from ..operators import schema as sch
 from ..session import broadcast_within
+from ..sinks.store import HistoryStore, append_only_write, scratch_store_path
 from ..sources import history as hist
 from ..sources import landing as land
 from ..sources.tables import Tables
@@ -34,6 +35,13 @@ def _tables(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
+def _written(spark: SparkSession, name: str, rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Write ``rows`` as a new table of this run and return it as read back."""
+    path = f"{scratch_store_path(spark, name)}/{name}"
+    append_only_write(rows, path, partition_by)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def _job(spark: SparkSession, base: str) -> LoadJob:
     return LoadJob(_tables(spark, base))
 
@@ -154,7 +162,7 @@ def account_run_status(spark, base):
 
 def run_summary(spark, base):
     t = _tables(spark, base)
-    return mon.run_summary(t.accounts, t.run_outcomes)
+    return mon.run_summary(t.accounts, t.run_outcomes, mon.latest_run(t.run_outcomes))
 
 
 def failure_digest(spark, base):
@@ -177,14 +185,12 @@ def write_run_logs(spark, base):
         t.run_outcomes.groupBy("run_id").agg(F.max("run_at").alias("run_at")), "run_id"
     )
     rejected = mon.rejected_accounts(t.accounts).crossJoin(F.broadcast(run.select(F.col("run_id").alias("_rid"), F.col("run_at").alias("_rat"))))
-    return mon.log_items(t.run_outcomes, rejected, F.col("_rid"), F.col("_rat"))
+    return _written(spark, "logs", mon.log_items(t.run_outcomes, rejected, F.col("_rid"), F.col("_rat")), ["log"])
 
 
 def upsert_account_status(spark, base):
     t = _tables(spark, base)
-    return runplan.account_snapshot(t.accounts, t.run_outcomes, mon.latest_run(t.run_outcomes), clock(t)).select(
-        "sheet_row", "account_id", "last_run_at", "last_result", "last_path", "error_text"
-    )
+    return _written(spark, "accounts", runplan.account_snapshot(t.accounts, t.run_outcomes, mon.latest_run(t.run_outcomes), clock(t)), [])
 
 
 def audit_control_tables(spark, base):
@@ -215,7 +221,9 @@ def file_manifest(spark, base):
 
 
 def decode_landing_folder(spark, base):
-    return land.decode_landing_folder(land.Landing(_tables(spark, base).landing_files))
+    landing = land.Landing(_tables(spark, base).landing_files)
+    land.write_manifest(landing, scratch_store_path(spark, "decoded"))
+    return land.decode_landing_folder(landing)
 
 
 # ---- history -----------------------------------------------------------------------------------
@@ -324,7 +332,15 @@ def build_row_keys(spark, base):
     first_lists = job.accepted.filter(F.col("target_id").isNotNull() & F.col("has_history")).groupBy("target_id").agg(
         F.min_by(F.struct("role_pos", "key_roles"), "file_seq").alias("k")
     ).select("target_id", "k.role_pos", "k.key_roles")
-    h = job.t.sheet_rows.select(F.col("target_id").cast("bigint").alias("target_id"), "row_no", "cells").join(first_lists, "target_id")
+    # Tabs without an incoming file are keyed by all key headers of their own.
+    own_lists = job.tab_roles.join(first_lists, "target_id", "left").select(
+        "target_id",
+        F.coalesce("role_pos", "role_pos_all").alias("role_pos"),
+        F.coalesce("key_roles", F.array_distinct(F.transform("role_pos_all", lambda x: x["role"]))).alias("key_roles"),
+    )
+    h = job.t.sheet_rows.select(F.col("target_id").cast("bigint").alias("target_id"), "row_no", "cells").join(
+        broadcast_within(own_lists, job.tab_count), "target_id"
+    )
     h = inc.with_key_pairs(h, "cells", "role_pos")
     stored = h.select("target_id", F.lit("history").alias("origin"), F.col("row_no").cast("string").alias("row_ref"), inc.key_of(F.col("_kpairs"), F.col("key_roles")).alias("key"))
     return incoming.unionByName(stored)
@@ -379,16 +395,17 @@ def verdict_counts_per_target(spark, base):
 def append_stats(spark, base):
     job = _job(spark, base)
     c = inc.verdict_counts(job.verdicts, ["path"])
-    f = job.accepted.select("path", "target_id", F.transform("key_roles", lambda r: r).alias("key_columns"))
+    f = job.accepted.select("path", "target_id", F.array_distinct("key_roles").alias("key_columns"))
     m = f.join(job.marks, "target_id", "left")
-    return m.join(c, "path").select(
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+    return m.join(c, "path", "left").select(
         "path",
         "target_id",
-        "candidates",
-        F.col("duplicate").alias("duplicate_rows"),
-        F.col("stale").alias("stale_rows"),
-        F.col("queued_duplicate").alias("queued_duplicate_rows"),
-        F.col("append").alias("new_rows"),
+        count("candidates").alias("candidates"),
+        count("duplicate").alias("duplicate_rows"),
+        count("stale").alias("stale_rows"),
+        count("queued_duplicate").alias("queued_duplicate_rows"),
+        count("append").alias("new_rows"),
         F.col("mark").alias("previous_mark"),
         "key_columns",
     )
@@ -426,20 +443,38 @@ def dry_run_report_files(spark, base):
 
 
 def load_report_files(spark, base):
-    from ..sinks.store import HistoryStore, scratch_store_path
-
     job = _job(spark, base)
     store = HistoryStore(spark, scratch_store_path(spark, "load"))
+    land.write_manifest(job.landing, store.root)
     return runplan.load_files(job, store, batch_id="load", as_of=clock(job.t))
 
 
 def append_rows(spark, base):
-    from ..sinks.store import HistoryStore, scratch_store_path
-
     job = _job(spark, base)
     store = HistoryStore(spark, scratch_store_path(spark, "append"))
     runplan.load_files(job, store, batch_id="append", as_of=clock(job.t))
-    return store.batch("append").select("target_id", "row_no", "cells", "report_date", "loaded_on", "batch_id")
+    return store.batch("append").select("target_id", "row_no", _window_of_stored().alias("cells"), "report_date", "loaded_on", "batch_id")
+
+
+def _window_of_stored():
+    """The cells of a stored row that its load wrote; stored rows have the full width of their tab."""
+    return F.slice("cells", F.col("start_col"), F.greatest("width", F.lit(0)))
+
+
+def load_batch_retry(spark, base):
+    """Load all files twice under one batch id, and return the history as it is then."""
+    t, batch_id = _tables(spark, base), "retry-1"
+    store = HistoryStore(spark, scratch_store_path(spark, "retry"))
+    for _ in range(2):
+        runplan.load_files(runplan.job_on_store(t, store, batch_id), store, batch_id=batch_id, as_of=clock(t))
+    added = store.batch(batch_id).select("target_id", "row_no", _window_of_stored().alias("cells"), "batch_id")
+    stored = t.sheet_rows.select(F.col("target_id").cast("bigint").alias("target_id"), "row_no", "cells", F.lit(None).cast("string").alias("batch_id"))
+    tabs = t.sheet_tabs.select(F.col("target_id").cast("bigint").alias("target_id"), "book_id", "tab", F.lit(False).alias("is_new")).unionByName(
+        store.targets().select("target_id", "book_id", "tab", F.lit(True).alias("is_new"))
+    )
+    return stored.unionByName(added).join(tabs, "target_id", "left").select(
+        F.when(~F.coalesce("is_new", F.lit(False)), F.col("target_id")).alias("target_id"), "book_id", "tab", "row_no", "cells", "batch_id"
+    )
 
 
 def classify_outcomes(spark, base):
@@ -453,15 +488,12 @@ def reconcile_deliveries(spark, base):
 
 
 def run_all_accounts(spark, base):
-    from ..sinks.store import HistoryStore, scratch_store_path
-
     job = _job(spark, base)
     store = HistoryStore(spark, scratch_store_path(spark, "run"))
     return runplan.run_all_accounts(job, store, report_day(job.landing), clock(job.t))
 
 
 def ingest_stream(spark, base):
-    from ..sinks.store import scratch_store_path
     from ..streaming.ingest import ingest_table_as_stream
 
     return ingest_table_as_stream(spark, base, scratch_store_path(spark, "stream"))

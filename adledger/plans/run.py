@@ -13,6 +13,7 @@ from ..operators.accounts import ACCOUNT_COLUMNS, order_accounts, triage_account
 from ..operators.reports import REPORT_COLUMNS, expected_deliveries, standardized_pair
 from ..session import materialize
 from ..sinks.store import HistoryStore, append_only_write
+from ..sources.tables import Tables
 from .load import ACTUAL, DRY, FAILED, NO_DATA, LoadJob
 
 PENDING = "PENDING"
@@ -135,6 +136,18 @@ def history_rows(job: LoadJob, verdicts: DataFrame, as_of_date, store: HistorySt
     return out, targets
 
 
+def job_on_store(tables: Tables, store: HistoryStore, batch_id: str, files: DataFrame | None = None) -> LoadJob:
+    """A load of ``batch_id`` that sees the stored tables and what other committed batches added to them."""
+    seen = store.before(batch_id)
+    base = tables.sheet_rows.select(F.col("target_id").cast("bigint").alias("target_id"), F.col("row_no").cast("bigint").alias("row_no"), "cells")
+    return LoadJob(
+        tables,
+        files=files,
+        history=base.unionByName(seen.rows().select("target_id", "row_no", "cells")),
+        extra_tabs=seen.targets().select("target_id", "book_id", "tab", "headers"),
+    )
+
+
 def load_files(job: LoadJob, store: HistoryStore, batch_id: str, as_of: DataFrame, sequential: bool = False) -> DataFrame:
     """Run the load: write the accepted rows as one committed batch and return file outcomes.
 
@@ -143,7 +156,7 @@ def load_files(job: LoadJob, store: HistoryStore, batch_id: str, as_of: DataFram
     """
     verdicts = materialize(job.replayed if sequential else job.verdicts)
     as_of_date = F.lit(as_of.select(F.to_date("as_of")).first()[0]) if as_of is not None else F.current_date()
-    rows, targets = history_rows(job, verdicts, as_of_date, store)
+    rows, targets = history_rows(job, verdicts, as_of_date, store.before(batch_id))
     rows = materialize(rows)
     store.write_batch(batch_id, rows.select("target_id", "row_no", "cells", "key", "key_parts", "report_date", "loaded_on", "start_col", "width"), targets)
     outcomes = job.outcomes(verdicts, dry_run=False)

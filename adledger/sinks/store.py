@@ -36,9 +36,14 @@ def scratch_store_path(spark: SparkSession, name: str) -> str:
 
 
 class HistoryStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, hidden_batch: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._hidden_batch = hidden_batch
+
+    def before(self, batch_id: str) -> HistoryStore:
+        """The store as a load of ``batch_id`` must see it: without that batch's own earlier attempts."""
+        return HistoryStore(self.spark, self.root, batch_id)
 
     def _read(self, sub: str, schema: str) -> DataFrame:
         try:
@@ -51,15 +56,17 @@ class HistoryStore:
     def commits(self) -> DataFrame:
         """Latest committed attempt of every batch."""
         c = self._read("commits", COMMIT_SCHEMA)
+        if self._hidden_batch is not None:
+            c = c.filter(F.col("batch_id") != self._hidden_batch)
         w = Window.partitionBy("batch_id").orderBy(F.col("committed_at").desc(), F.col("attempt").desc())
         return c.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select("batch_id", "attempt")
 
     def rows(self) -> DataFrame:
         """Appended rows of committed attempts only."""
-        return self._read("rows", ROW_SCHEMA).join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi")
+        return self._read("rows", ROW_SCHEMA).join(self.commits(), ["batch_id", "attempt"], "left_semi")
 
     def targets(self) -> DataFrame:
-        return self._read("targets", TARGET_SCHEMA).join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi")
+        return self._read("targets", TARGET_SCHEMA).join(self.commits(), ["batch_id", "attempt"], "left_semi")
 
     def batch(self, batch_id: str) -> DataFrame:
         return self.rows().filter(F.col("batch_id") == batch_id)
@@ -69,9 +76,10 @@ class HistoryStore:
         attempt = uuid.uuid4().hex
         cols = [c.split(" ")[0] for c in ROW_SCHEMA.split(", ")]
         out = rows.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt)).select(*cols)
-        out.repartition("target_id").write.mode("append").partitionBy("batch_id", "attempt", "target_id").parquet(f"{self.root}/rows")
+        # A tab with many new rows is written by several tasks.
+        out.repartition("target_id", F.pmod("row_no", F.lit(16))).write.mode("append").partitionBy("batch_id", "attempt", "target_id").parquet(f"{self.root}/rows")
         tcols = [c.split(" ")[0] for c in TARGET_SCHEMA.split(", ")]
-        new_targets.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt)).select(*tcols).coalesce(1).write.mode(
+        new_targets.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt)).select(*tcols).write.mode(
             "append"
         ).partitionBy("batch_id", "attempt").parquet(f"{self.root}/targets")
         commit = self.spark.range(1).select(F.lit(batch_id).alias("batch_id"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at"))

@@ -53,6 +53,10 @@ def _shape(records: list[list[str]], width: int | None = None, strict_long: bool
     return Decoded(title=title, header=header if width is None else header[:w], rows=rows)
 
 
+# Cells of exports may be longer than the reader's default limit of 131,072 characters.
+csv.field_size_limit(2**31 - 1)
+
+
 def decode_csv(data: bytes) -> Decoded:
     """RFC 4180 records of a CSV in UTF-8 (BOM dropped), EUC-KR or CP949."""
     if len(data) == 0:

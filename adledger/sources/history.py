@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import has_visible_cell, norm_report, ws_trim
+from ..functions.text import FRACTION_RE, has_visible_cell, norm_report, ws_trim
 from ..operators import incremental as inc
 from ..operators.schema import target_roles
 from ..session import broadcast_within
@@ -103,7 +103,7 @@ def _number(cell, kind: str):
     text = ws_trim(F.regexp_replace(F.coalesce(cell, F.lit("")), ",", ""))
     dec = text.try_cast("decimal(38,6)")
     if kind == "bigint":
-        return F.when(dec.isNotNull() & (dec == F.floor(dec)), dec.cast("bigint"))
+        return F.when(dec.isNotNull() & (dec == F.floor(dec)) & ~text.rlike(FRACTION_RE), dec.cast("bigint"))
     return dec.cast("decimal(20,2)")
 
 

@@ -16,25 +16,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.load import LoadJob
-from ..plans.run import load_files
+from ..plans.run import job_on_store, load_files
 from ..sinks.store import HistoryStore
 from ..sources.tables import LANDING_FILES, Tables
 
 
-def _stored_history(tables: Tables, store: HistoryStore) -> DataFrame:
-    base = tables.sheet_rows.select(F.col("target_id").cast("bigint").alias("target_id"), F.col("row_no").cast("bigint").alias("row_no"), "cells")
-    return base.unionByName(store.rows().select("target_id", "row_no", "cells"))
-
-
 def micro_batch_loader(tables: Tables, store: HistoryStore, outcomes_path: str):
     """The foreachBatch function: load one micro-batch of files and record its outcomes."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("path", "modification_time", "length", "content")
-        job = LoadJob(tables, files=files, history=_stored_history(tables, store), extra_tabs=store.targets().select("target_id", "book_id", "tab", "headers"))
+        name = f"stream-{batch_id:012d}"
+        job = job_on_store(tables, store, name, files)
         clock = files.agg(F.max("modification_time").alias("as_of"))
-        outcomes = load_files(job, store, batch_id=f"stream-{batch_id:012d}", as_of=clock, sequential=True)
+        outcomes = load_files(job, store, batch_id=name, as_of=clock, sequential=True)
         outcomes.withColumn("micro_batch", F.lit(batch_id)).write.mode("append").parquet(f"{outcomes_path}/micro_batch={batch_id}")
 
     return load

@@ -104,3 +104,10 @@ def test_zip_members():
     with zipfile.ZipFile(empty, "w") as z:
         z.writestr("readme.txt", "nothing")
     assert decode_file("a.zip", empty.getvalue()).error_type == PARSE_ERROR
+
+
+def test_long_csv_cell_keeps_its_file():
+    from adledger.sources.decoders import decode_csv
+
+    cell = "x" * 200_000
+    assert decode_csv(f"title,1\r\na,b\r\n{cell},2\r\n".encode()).rows[0][0] == cell

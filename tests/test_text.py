@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from adledger.functions.text import (
     has_visible_cell,
-    normalize_key_value,
+    normalize_key_values,
     norm_control,
     norm_log,
     norm_report,
@@ -40,7 +41,7 @@ from adledger.functions.text import (
     ],
 )
 def test_key_cell_normalization(raw, expected):
-    assert normalize_key_value(raw) == expected
+    assert normalize_key_values(pa.array([raw, None])).to_pylist() == [expected, ""]
 
 
 def _one(spark, expr, value, dtype="string"):
@@ -128,3 +129,17 @@ def test_visible_cell_matches_trimming_each_cell(spark):
     got = [bool(r.v) for r in df.select(has_visible_cell("c").alias("v")).collect()]
     expected = [any((c or "").strip() for c in (cells or [])) for (cells,) in rows]
     assert got == expected
+
+
+@pytest.mark.parametrize("cell, net", [("1,100", "1000"), ("1100.0", "1000"), ("1100.0000001", "1100.0000001"), ("1100.5", "1100.5"), ("-", "-"), ("", "")])
+def test_vat_is_taken_from_whole_numbers_only(spark, cell, net):
+    from adledger.functions.text import remove_vat_cell
+
+    assert _one(spark, remove_vat_cell, cell) == net
+
+
+@pytest.mark.parametrize("text, order", [("2.0", 2.0), (" 1e1 ", 10.0), ("5d", 999.0), ("0x1p3", 999.0), ("NaN", 999.0), ("", 999.0), ("-.5", -0.5)])
+def test_run_order_takes_plain_numbers_only(spark, text, order):
+    from adledger.operators import accounts
+
+    assert _one(spark, accounts.run_order_value, text) == order

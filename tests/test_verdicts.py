@@ -55,14 +55,23 @@ def test_invalid_date_is_never_stale(spark, data_dir):
     assert _verdicts(spark, base) == ["append"]
 
 
+def plain_key(cell):
+    """Key rule for the cells these tests use: a date counts by its three numbers, a number by its value."""
+    import re
+    import unicodedata
+
+    text = " ".join(unicodedata.normalize("NFKC", cell).split())
+    numbers = [int(n) for n in re.findall("[0-9]+", text)]
+    return tuple(numbers) if len(numbers) == 3 else numbers[0] if text.isdigit() else text
+
+
 def _model(stored, incoming, backfill):
     """Brute force: the rules applied row by row to one file."""
-    from adledger.functions.text import normalize_key_value
     import datetime as dt
     import re
 
     def key(cells):
-        return (normalize_key_value(cells[0]), normalize_key_value(cells[1]))
+        return (plain_key(cells[0]), plain_key(cells[1]))
 
     def date(cell):
         m = re.search(r"(\d{4})[.\-/]\s*(\d{1,2})[.\-/]\s*(\d{1,2})", cell)
@@ -143,7 +152,6 @@ def _sequential_model(stored, files, backfill=False):
     A file is keyed by the key headers it maps; a written row keeps only its write window
     (the mapped target columns up to the first unmapped one), the rest reads blank.
     """
-    from adledger.functions.text import normalize_key_value
     import datetime as dt
 
     def date(cell):
@@ -160,7 +168,7 @@ def _sequential_model(stored, files, backfill=False):
         key_idx = [i for i, h in enumerate(TARGET) if h in header and h in KEY_HEADERS]
 
         def key(cells):
-            return tuple(normalize_key_value(cells[i] if i < len(cells) else "") for i in key_idx)
+            return tuple(plain_key(cells[i] if i < len(cells) else "") for i in key_idx)
 
         known = {key(c) for c in history}
         dates = [d for d in (date(c[0]) for c in history if c) if d]
