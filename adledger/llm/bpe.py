@@ -12,9 +12,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A run without a change between space and other characters counts as long from here on.
 LONG_RUN = 8192
 _PART_BYTES = 4096
+_TEXTS_AT_ONCE = 256
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -94,22 +95,35 @@ class Codec:
         return self._core.decode(np.frombuffer(tokens, "<u4").tolist())
 
 
+@lru_cache(1)
+def _codec(definition: str) -> Codec:
+    """The codec of this Python worker, which serves many tasks."""
+    return Codec(definition)
+
+
+def _convert(values: pa.Array, one: Callable, kind: pa.DataType) -> pa.Array:
+    """``one`` applied to each value, with few of them held as Python objects at a time."""
+    parts = [values.slice(start, _TEXTS_AT_ONCE) for start in range(0, len(values), _TEXTS_AT_ONCE)]
+    return pa.concat_arrays([pa.array([], kind), *(pa.array([one(value) for value in part.to_pylist()], kind) for part in parts)])
+
+
 class Tokenizer:
     """Column functions of one tokenizer. The file is read once on the driver and sent to the tasks."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         with open(path or tokenizer_path(), encoding="utf-8") as file:
-            self._definition = spark.sparkContext.broadcast(file.read())
+            parsed = json.load(file)
+        needed = {"added_tokens": parsed["added_tokens"], "model": {"vocab": parsed["model"]["vocab"]}}
+        self._definition = spark.sparkContext.broadcast(json.dumps(needed))
 
     def encode(self, text: Column) -> Column:
         """Packed tokens of a text; special tokens written in it count as such. A null text has none."""
         definition = self._definition
 
         @F.arrow_udf("binary")
-        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = Codec(definition.value)
-            for texts in batches:
-                yield pa.array([codec.encode(text or "").astype("<u4").tobytes() for text in texts.to_pylist()], pa.binary())
+        def run(texts: pa.Array) -> pa.Array:
+            codec = _codec(definition.value)
+            return _convert(texts, lambda text: codec.encode(text or "").astype("<u4").tobytes(), pa.binary())
 
         # Nondeterministic only in name, so that no plan encodes a text twice.
         return run.asNondeterministic()(text)
@@ -119,10 +133,9 @@ class Tokenizer:
         definition = self._definition
 
         @F.arrow_udf("string")
-        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = Codec(definition.value)
-            for packed in batches:
-                yield pa.array([codec.decode(one or b"") for one in packed.to_pylist()], pa.string())
+        def run(packed: pa.Array) -> pa.Array:
+            codec = _codec(definition.value)
+            return _convert(packed, lambda tokens: codec.decode(tokens or b""), pa.string())
 
         return run.asNondeterministic()(tokens)
 
