@@ -8,9 +8,13 @@ licence is not reported again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .expressions import let
+
 # Sentence identifiers, each with the pattern that the normalised sentence contains.
 SENTENCES = [
     ("MitGrant", "permission is hereby granted free of charge to any person obtaining a copy"),
@@ -72,31 +76,34 @@ LICENCES = [
     ("other", "LicenceOther "),
 ]
 
-# A text without any of these has no sentence of the table above.
-HINT = r"licen[sc]e|permission|redistribution|neither the name|provided|\b[al]?gpl|\bbsd\b|\bapache\b|\bmpl\b|\bcc0|\bcc[\W_]+by\b|attribution|public\s+domain"
+# Every pattern of the sentence table needs one of these words or, for "CC BY", the pattern below.
+# Plain substrings are found much faster than patterns, and most texts have none.
+HINTS = ["licen", "permission", "redistribution", "endorse", "provided", "gpl", "bsd", "apache", "mpl", "cc0", "attribution", "unencumbered"]
+CC_BY = r"cc[^\p{L}\p{N}]+by"
 
 
-def _rows(table: list[tuple[str, str]]) -> Column:
-    return F.array(*(F.struct(F.lit(name).alias("name"), F.lit(pattern).alias("pattern")) for name, pattern in table))
+def _may_state_licence(text: Column) -> Column:
+    """Whether a lower-case text can hold a sentence of the table."""
+    return reduce(Column.__or__, (text.contains(hint) for hint in HINTS)) | (text.contains("cc") & text.rlike(CC_BY))
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the licence sentences of a text, in order; other sentences are left out."""
-    sentences = F.split(F.lower(text), r"(?<=[.!?])\s+|\n\s*\n")
+    """Identifiers of the licence sentences of a lower-case text, in order; other sentences are left out."""
+    sentences = F.split(text, r"(?<=[.!?])\s+|\n\s*\n")
     normal = F.transform(sentences, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
-    known = _rows(SENTENCES)
-    first = lambda s: F.get(F.filter(known, lambda rule: F.call_function("rlike", s, rule["pattern"])), F.lit(0))["name"]
-    return F.filter(F.transform(normal, first), lambda name: name.isNotNull())
+    identify = lambda s: F.coalesce(*(F.when(s.rlike(pattern), name) for name, pattern in SENTENCES))
+    return F.filter(F.transform(F.filter(normal, _may_state_licence), identify), lambda name: name.isNotNull())
 
 
 def match_licences(ids: Column) -> Column:
     """Licences that a sequence of sentence identifiers states, in the order of the rules."""
+    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(rf"\b{sequence}").alias("pattern")) for name, sequence in LICENCES))
     start = F.struct(
         F.concat(F.array_join(ids, " "), F.lit(" ")).alias("rest"), F.array().cast("array<string>").alias("found")
     )
 
     def apply(state: Column, rule: Column) -> Column:
-        pattern = F.concat(F.lit(r"\b"), rule["pattern"])
+        pattern = rule["pattern"]
         return F.struct(
             F.call_function("regexp_replace", state["rest"], pattern, F.lit("")).alias("rest"),
             F.when(F.call_function("rlike", state["rest"], pattern), F.array_append(state["found"], rule["name"]))
@@ -104,7 +111,7 @@ def match_licences(ids: Column) -> Column:
             .alias("found"),
         )
 
-    return F.array_distinct(F.aggregate(_rows(LICENCES), start, apply, lambda state: state["found"]))
+    return F.array_distinct(F.aggregate(rules, start, apply, lambda state: state["found"]))
 
 
 def scan_licences(docs: DataFrame, text_col: str = "text", output: str = "licensing") -> DataFrame:
@@ -114,6 +121,6 @@ def scan_licences(docs: DataFrame, text_col: str = "text", output: str = "licens
     are read; repeated rows are judged alike; a column already named ``output`` is replaced.
     """
     none = F.array().cast("array<string>")
-    found = F.when(F.lower(text_col).rlike(HINT), sentence_ids(F.col(text_col))).otherwise(none)
-    licences = F.transform(F.array(found), lambda ids: F.struct(ids.alias("sentences"), F.when(F.size(ids) > 0, match_licences(ids)).otherwise(none).alias("licences")))
-    return docs.withColumn(output, licences[0])
+    found = let(F.lower(text_col), lambda text: F.when(_may_state_licence(text), sentence_ids(text)).otherwise(none))
+    licences = lambda ids: F.when(F.size(ids) > 0, match_licences(ids)).otherwise(none)
+    return docs.withColumn(output, let(found, lambda ids: F.struct(ids.alias("sentences"), licences(ids).alias("licences"))))
