@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import control_text, norm_log, truth_strict
 from .accounts import OPERATING, account_universe, triage_accounts
+from .reports import standardized_pair
 
 NO_MATCH_PREFIX = "관리자 확인이 필요합니다: "
 DELETED_PREFIX = "자동삭제됨: "
@@ -164,6 +165,38 @@ def failure_digest(accounts: DataFrame, run_outcomes: DataFrame, runs: DataFrame
     return from_run.unionByName(rejected)
 
 
+def failure_streaks(run_outcomes: DataFrame) -> DataFrame:
+    """Account and report pairs whose latest run failed: how many runs in a row, since when, with what error.
+
+    A run succeeds for a pair if all its outcomes do. Runs are ordered by run id, since late rows
+    carry wrong times. Dry runs and outcomes without account id are left out.
+    """
+    name, _ = standardized_pair(control_text("report_name"), control_text("tab"))
+    ok = F.coalesce("success", F.lit(False))
+    code = F.when(control_text("error_code") == "", F.lit("UNKNOWN")).otherwise(control_text("error_code"))
+    pair = ["account_id", "report_name"]
+    runs = (
+        distinct_outcomes(run_outcomes)
+        .select("run_id", control_text("account_id").alias("account_id"), name.alias("report_name"), ok.alias("ok"), code.alias("code"),
+                F.struct(F.col("seq").cast("bigint").alias("seq"), F.col("outcome_id").cast("bigint").alias("outcome_id")).alias("place"))
+        .where((F.col("account_id") != "") & F.col("run_id").isNotNull() & ~F.col("run_id").endswith("_dryrun"))
+        .groupBy(*pair, "run_id")
+        .agg(F.bool_and("ok").alias("ok"), F.max_by("code", F.when(~F.col("ok"), F.col("place"))).alias("code"))
+    )
+    last_ok = F.max(F.when(F.col("ok"), F.col("run_id"))).over(Window.partitionBy(*pair))
+    return (
+        runs.withColumn("last_ok_run", last_ok)
+        .where(F.col("last_ok_run").isNull() | (F.col("run_id") > F.col("last_ok_run")))
+        .groupBy(*pair)
+        .agg(
+            F.count(F.lit(1)).alias("failed_runs"),
+            F.min("run_id").alias("first_failed_run"),
+            F.max("last_ok_run").alias("last_ok_run"),
+            F.max_by("code", "run_id").alias("error_code"),
+        )
+    )
+
+
 def rejected_accounts(accounts: DataFrame) -> DataFrame:
     """Account rows that a run reports as failures, with their reason."""
     return triage_accounts(accounts).filter("report_failure").select("sheet_row", "account_id", "client_name", "reason")
@@ -309,3 +342,19 @@ SELECT t.error_text,
             ELSE '관리자 확인이 필요합니다: ' || left(trim(t.error_text), 200) END AS explanation
 FROM t LEFT JOIN m USING (error_text)
 """
+
+FAILURE_STREAKS_SQL = """
+WITH o AS (SELECT * FROM run_outcomes QUALIFY row_number() OVER (PARTITION BY outcome_id ORDER BY run_id) = 1),
+x AS (SELECT run_id, trim(account_id) AS account_id, seq, outcome_id, coalesce(success, false) AS ok,
+             CASE trim(coalesce(report_name, '')) WHEN '데일리_구형' THEN '데일리SA_RAW' WHEN '위클리키워드_구형' THEN '위클리키워드SA_RAW'
+                  WHEN '데일리전환_구형' THEN '데일리전환SA_RAW' ELSE trim(coalesce(report_name, '')) END AS report_name,
+             coalesce(nullif(trim(error_code), ''), 'UNKNOWN') AS code
+      FROM o WHERE trim(coalesce(account_id, '')) <> '' AND NOT ends_with(run_id, '_dryrun')),
+r AS (SELECT account_id, report_name, run_id, bool_and(ok) AS ok,
+             last(code ORDER BY seq, outcome_id) FILTER (WHERE NOT ok) AS code
+      FROM x GROUP BY ALL),
+s AS (SELECT *, max(run_id) FILTER (WHERE ok) OVER (PARTITION BY account_id, report_name) AS last_ok_run FROM r)
+SELECT account_id, report_name, count(*) AS failed_runs, min(run_id) AS first_failed_run, max(last_ok_run) AS last_ok_run,
+       arg_max(code, run_id) AS error_code
+FROM s WHERE last_ok_run IS NULL OR run_id > last_ok_run GROUP BY account_id, report_name
+"""

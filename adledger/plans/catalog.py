@@ -170,6 +170,10 @@ def failure_digest(spark, base):
     return mon.failure_digest(t.accounts, t.run_outcomes, mon.latest_run(t.run_outcomes))
 
 
+def failure_streaks(spark, base):
+    return mon.failure_streaks(_tables(spark, base).run_outcomes)
+
+
 def explain_errors(spark, base):
     t = _tables(spark, base)
     return mon.explain_errors(t.run_outcomes, t.error_hints)
@@ -252,6 +256,11 @@ def typed_report_rows(spark, base):
     return hist.typed_report_rows(t.sheet_tabs, t.sheet_rows, t.header_vocab)
 
 
+def weekly_performance(spark, base):
+    t = _tables(spark, base)
+    return hist.weekly_performance(t.sheet_tabs, t.sheet_rows, t.header_vocab)
+
+
 # ---- routing and schema matching ------------------------------------------------------------
 
 def resolve_destinations(spark, base):
@@ -488,9 +497,23 @@ def reconcile_deliveries(spark, base):
 
 
 def run_all_accounts(spark, base):
-    job = _job(spark, base)
+    t = _tables(spark, base)
     store = HistoryStore(spark, scratch_store_path(spark, "run"))
-    return runplan.run_all_accounts(job, store, report_day(job.landing), clock(job.t))
+    items = runplan.run_accounts(t, store, report_day(land.Landing(t.landing_files)), clock(t))
+    return items.where("kind = 'job'").select(*runplan.OUTCOME_COLUMNS)
+
+
+def run_selected_accounts(spark, base, ids: DataFrame | None = None, dry_run: bool = False):
+    """Run the day's reports of the accounts in ``ids`` (column account_id), by default of those whose last run failed."""
+    t = _tables(spark, base)
+    columns = ["kind", "account_row", "report_row", "account_id", "report_name", "path", "status", "rows_written", "error_code"]
+    nothing_failed = False
+    if ids is None:
+        ids = acc.retry_worklist(t.accounts, t.error_hints).where("account_id != ''").select("account_id").distinct()
+        nothing_failed = ids.isEmpty()
+    store = HistoryStore(spark, scratch_store_path(spark, "selected"))
+    items = runplan.run_accounts(t, store, report_day(land.Landing(t.landing_files)), clock(t), ids, dry_run or nothing_failed)
+    return items.where(F.lit(not nothing_failed)).select(*columns)
 
 
 def ingest_stream(spark, base):

@@ -57,13 +57,15 @@ class LoadJob:
         files: DataFrame | None = None,
         history: DataFrame | None = None,
         extra_tabs: DataFrame | None = None,
+        file_order: DataFrame | None = None,
     ):
         """``history`` (target_id, row_no, cells) replaces the stored rows, and ``extra_tabs``
         (target_id, book_id, tab, headers) adds destination tabs, when earlier loads have
-        appended to the stored tables (as in streaming ingestion)."""
+        appended to the stored tables (as in streaming ingestion). ``file_order`` (path,
+        file_seq) replaces the order of download."""
         self.t = tables
         self.spark = tables.spark
-        self.landing = Landing(files if files is not None else tables.landing_files)
+        self.landing = Landing(files if files is not None else tables.landing_files, file_order)
         self._history = history
         self._extra_tabs = extra_tabs
 

@@ -9,7 +9,7 @@ from ..functions.sequence import global_row_number
 from ..functions.text import KEY_SEPARATOR, control_text
 from ..operators import incremental as inc
 from ..operators import monitoring as mon
-from ..operators.accounts import ACCOUNT_COLUMNS, order_accounts, triage_accounts
+from ..operators.accounts import ACCOUNT_COLUMNS, order_accounts, select_accounts, triage_accounts, unknown_account_ids
 from ..operators.reports import REPORT_COLUMNS, expected_deliveries, standardized_pair
 from ..session import materialize
 from ..sinks.store import HistoryStore, append_only_write
@@ -19,6 +19,7 @@ from .load import ACTUAL, DRY, FAILED, NO_DATA, LoadJob
 PENDING = "PENDING"
 DOWNLOAD_FAILED = "DOWNLOAD_FAILED"
 ACTION_PREFIX = "조치필요: "
+OUTCOME_COLUMNS = ["seq", "account_row", "account_id", "report_name", "tab", "path", "status", "success", "rows_written", "error_code"]
 
 
 def audit_control_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -136,7 +137,9 @@ def history_rows(job: LoadJob, verdicts: DataFrame, as_of_date, store: HistorySt
     return out, targets
 
 
-def job_on_store(tables: Tables, store: HistoryStore, batch_id: str, files: DataFrame | None = None) -> LoadJob:
+def job_on_store(
+    tables: Tables, store: HistoryStore, batch_id: str, files: DataFrame | None = None, file_order: DataFrame | None = None
+) -> LoadJob:
     """A load of ``batch_id`` that sees the stored tables and what other committed batches added to them."""
     seen = store.before(batch_id)
     base = tables.sheet_rows.select(F.col("target_id").cast("bigint").alias("target_id"), F.col("row_no").cast("bigint").alias("row_no"), "cells")
@@ -145,6 +148,7 @@ def job_on_store(tables: Tables, store: HistoryStore, batch_id: str, files: Data
         files=files,
         history=base.unionByName(seen.rows().select("target_id", "row_no", "cells")),
         extra_tabs=seen.targets().select("target_id", "book_id", "tab", "headers"),
+        file_order=file_order,
     )
 
 
@@ -182,20 +186,29 @@ def files_of_day(job: LoadJob, day: DataFrame) -> DataFrame:
     return s.select("path", control_text("account_id").alias("account_id"), std.alias("report_name"), "downloaded_at")
 
 
-def classify_outcomes(job: LoadJob, day: DataFrame, dry_run: bool) -> DataFrame:
-    """Status and error code of every delivery job of the day; failure always wins."""
-    jobs = jobs_of_day(job, day)
-    files = files_of_day(job, day)
-    latest = files.groupBy("account_id", "report_name").agg(F.max_by("path", F.struct("downloaded_at", "path")).alias("path"))
-    outcome = job.outcomes(job.verdicts, dry_run=dry_run).select(
+def deliveries_of_day(job: LoadJob, day: DataFrame) -> DataFrame:
+    """The jobs of the day, each with the latest file that landed for it (``path``, NULL without one)."""
+    latest = files_of_day(job, day).groupBy("account_id", "report_name").agg(F.max_by("path", F.struct("downloaded_at", "path")).alias("path"))
+    return jobs_of_day(job, day).join(latest, ["account_id", "report_name"], "left")
+
+
+def delivery_outcomes(deliveries: DataFrame, file_outcomes: DataFrame, dry_run: bool) -> DataFrame:
+    """``deliveries`` with status, success, rows_written and error_code from their files' outcomes."""
+    outcome = file_outcomes.select(
         "path", F.col("status").alias("_st"), F.col("error_code").alias("_err"), F.col("rows_written").alias("_rows")
     )
-    j = jobs.join(latest, ["account_id", "report_name"], "left").join(outcome, "path", "left")
+    j = deliveries.join(outcome, "path", "left")
     status = F.when(F.col("path").isNull(), F.lit(PENDING)).otherwise(F.col("_st"))
     error = F.when(F.col("path").isNull(), F.lit(DOWNLOAD_FAILED)).otherwise(F.col("_err"))
     ok = status.isin(ACTUAL, DRY, NO_DATA)
     rows = F.when(ok & ~F.lit(dry_run), F.coalesce("_rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-    return j.select("seq", "account_row", "account_id", "report_name", "tab", "path", status.alias("status"), ok.alias("success"), rows.alias("rows_written"), error.alias("error_code"))
+    return j.select(*deliveries.columns, status.alias("status"), ok.alias("success"), rows.alias("rows_written"), error.alias("error_code"))
+
+
+def classify_outcomes(job: LoadJob, day: DataFrame, dry_run: bool) -> DataFrame:
+    """Status and error code of every delivery job of the day; failure always wins."""
+    found = delivery_outcomes(deliveries_of_day(job, day), job.outcomes(job.verdicts, dry_run=dry_run), dry_run)
+    return found.select(*OUTCOME_COLUMNS)
 
 
 def reconcile_deliveries(job: LoadJob, day: DataFrame) -> DataFrame:
@@ -211,17 +224,66 @@ def reconcile_deliveries(job: LoadJob, day: DataFrame) -> DataFrame:
     return j.select("account_id", "report_name", status.alias("status"), F.coalesce("files", F.lit(0)).cast("bigint").alias("files"))
 
 
-def run_all_accounts(job: LoadJob, store: HistoryStore, day: DataFrame, clock: DataFrame) -> DataFrame:
-    """The daily run over every account: load the day's files, then record what happened.
+def run_accounts(
+    tables: Tables, store: HistoryStore, day: DataFrame, clock: DataFrame, ids: DataFrame | None = None, dry_run: bool = False
+) -> DataFrame:
+    """Run the day's deliveries of all accounts, or of those whose ``account_id`` is in ``ids``.
+
+    Only files that a delivery claims are loaded, one after another in run order, so a file that
+    serves two deliveries adds nothing for the second. Writes the history batch, the download and
+    error logs (append-only, partitioned by log) and a new account-sheet snapshot under the store
+    root; a dry run writes nothing and judges every file against the stored rows.
 
-    Writes the history batch, the download and error logs (append-only, partitioned by log)
-    and a new account-sheet snapshot under the store root. Returns the job outcomes.
+    Returns one row per item: ``kind`` is ``job`` for a delivery, ``rejected`` for an account row that
+    can't run, and ``unknown`` for a requested id without account row. An empty request means all.
     """
-    run_id = clock.select(F.concat(F.date_format("as_of", "yyyyMMdd_HHmmss"), F.lit("_all")).alias("run_id"), F.col("as_of").alias("run_at"))
-    batch = run_id.first()
-    load_files(job, store, batch_id=batch["run_id"], as_of=clock)
-    outcomes = materialize(classify_outcomes(job, day, dry_run=False))
-    records = outcomes.crossJoin(F.broadcast(run_id)).select(
+    accounts, unknown = tables.accounts, None
+    deliveries = deliveries_of_day(LoadJob(tables), day)
+    if ids is not None:
+        chosen = materialize(select_accounts(accounts, ids).select(F.col("sheet_row").alias("account_row")))
+        deliveries = deliveries.join(chosen, "account_row", "left_semi")
+        accounts = accounts.join(chosen, F.col("sheet_row") == F.col("account_row"), "left_semi")
+        unknown = unknown_account_ids(tables.accounts, ids)
+    deliveries = materialize(deliveries)
+    order = materialize(deliveries.where(F.col("path").isNotNull()).groupBy("path").agg(F.min("seq").cast("bigint").alias("file_seq")))
+    files = tables.landing_files.join(order, "path", "left_semi")
+    run = clock.select(F.concat(F.date_format("as_of", "yyyyMMdd_HHmmss"), F.lit("_all" if ids is None else "_selected")).alias("run_id"), F.col("as_of").alias("run_at"))
+    batch = run.first()
+    job = job_on_store(tables, store, batch["run_id"], files, order)
+    if dry_run:
+        outcomes = delivery_outcomes(deliveries, job.outcomes(job.verdicts, dry_run=True), dry_run)
+    else:
+        loaded = load_files(job, store, batch["run_id"], clock, sequential=True)
+        outcomes = delivery_outcomes(deliveries, loaded, dry_run).join(order, "path", "left")
+        again = (F.col("seq") > F.col("file_seq")) & (F.col("status") == ACTUAL)
+        outcomes = outcomes.withColumns({
+            "status": F.when(again, F.lit(NO_DATA)).otherwise(F.col("status")),
+            "rows_written": F.when(again, F.lit(0).cast("bigint")).otherwise(F.col("rows_written")),
+        })
+    outcomes = materialize(outcomes.select("report_row", *OUTCOME_COLUMNS))
+    rejected = mon.rejected_accounts(accounts)
+    if unknown is not None:
+        rejected = rejected.unionByName(unknown, allowMissingColumns=True)
+    if not dry_run:
+        _record_run(tables, store, accounts, outcomes, rejected, run, clock)
+    refused = rejected.select(
+        F.when(F.col("sheet_row").isNull(), F.lit("unknown")).otherwise(F.lit("rejected")).alias("kind"),
+        F.col("sheet_row").alias("account_row"),
+        "account_id",
+        F.lit(FAILED).alias("status"),
+        F.lit(False).alias("success"),
+        F.lit(0).cast("bigint").alias("rows_written"),
+        F.col("reason").alias("error_code"),
+    )
+    return outcomes.withColumn("kind", F.lit("job")).unionByName(refused, allowMissingColumns=True)
+
+
+def _record_run(
+    tables: Tables, store: HistoryStore, accounts: DataFrame, outcomes: DataFrame, rejected: DataFrame, run: DataFrame, clock: DataFrame
+) -> None:
+    """Write the logs of a run and the account sheet after it; rows outside ``accounts`` stay as they are."""
+    batch = run.first()
+    records = outcomes.crossJoin(F.broadcast(run)).select(
         F.col("seq").alias("outcome_id"),
         "run_id",
         "run_at",
@@ -240,9 +302,7 @@ def run_all_accounts(job: LoadJob, store: HistoryStore, day: DataFrame, clock: D
         "error_code",
         F.col("error_code").alias("error_message"),
     )
-    rejected = mon.rejected_accounts(job.t.accounts)
-    logs = mon.log_items(records, rejected, F.lit(batch["run_id"]), F.lit(batch["run_at"]))
-    append_only_write(logs, f"{store.root}/logs", ["log"])
-    snap = account_snapshot(job.t.accounts, records, run_id.select("run_id"), clock)
-    snap.write.mode("append").parquet(f"{store.root}/accounts/run_id={batch['run_id']}")
-    return outcomes
+    append_only_write(mon.log_items(records, rejected, F.lit(batch["run_id"]), F.lit(batch["run_at"])), f"{store.root}/logs", ["log"])
+    others = tables.accounts.join(accounts.select("sheet_row"), "sheet_row", "left_anti").select(*ACCOUNT_COLUMNS)
+    snapshot = account_snapshot(accounts, records, run.select("run_id"), clock).unionByName(others)
+    snapshot.write.mode("append").parquet(f"{store.root}/accounts/run_id={batch['run_id']}")

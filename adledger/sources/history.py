@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import FRACTION_RE, has_visible_cell, norm_report, ws_trim
+from ..functions.text import FRACTION_RE, control_text, has_visible_cell, norm_report, week_label, ws_trim
 from ..operators import incremental as inc
+from ..operators.reports import DAILY, standardized_pair
 from ..operators.schema import target_roles
 from ..session import broadcast_within
 
@@ -60,8 +61,10 @@ def rectangularize_grids(sheet_tabs: DataFrame, sheet_rows: DataFrame) -> DataFr
     return r.filter(F.array_join("cells", "") != "").select("target_id", "row_no", "cells")
 
 
-def _own_keys(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Stored rows keyed with their own tab's key roles (every header with a role)."""
+def _own_keys(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataFrame, by_header: DataFrame | None = None) -> DataFrame:
+    """Stored rows keyed with their own tab's key roles (every header with a role).
+
+    ``by_header`` has further columns for each header list (``headers``)."""
     t = _tabs(sheet_tabs).filter(F.size("headers") > 0)
     roles = target_roles(t.select("headers"), vocab)
     t = t.join(roles, "headers").select(
@@ -69,8 +72,12 @@ def _own_keys(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataFrame) ->
         F.col("role_pos_all").alias("role_pos"),
         F.array_distinct(F.transform("role_pos_all", lambda x: x["role"])).alias("key_roles"),
         "date_pos",
+        "headers",
     )
-    r = sheet_rows.select(F.col("target_id").cast("bigint").alias("target_id"), "row_no", "cells").join(t, "target_id")
+    if by_header is not None:
+        t = t.join(by_header, "headers", "left")
+    rows = sheet_rows.select(F.col("target_id").cast("bigint").alias("target_id"), "row_no", "cells")
+    r = rows.join(broadcast_within(t.drop("headers"), sheet_tabs.count()), "target_id")
     r = inc.with_key_pairs(r, "cells", "role_pos")
     return r.withColumn("key", inc.key_of(F.col("_kpairs"), F.col("key_roles")))
 
@@ -109,10 +116,8 @@ def _number(cell, kind: str):
 
 def typed_report_rows(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataFrame) -> DataFrame:
     """Stored rows with report date, normalized dimensions and numeric measures."""
-    r = _own_keys(sheet_tabs, sheet_rows, vocab)
+    r = _own_keys(sheet_tabs, sheet_rows, vocab, _measure_positions(sheet_tabs))
     r = r.withColumn("report_date", inc.report_date_of(F.col("cells"), F.col("date_pos")))
-    tabs = _tabs(sheet_tabs).select("target_id", "headers")
-    r = r.join(tabs, "target_id").join(_measure_positions(sheet_tabs), "headers", "left")
     def dim(role):
         return F.get(F.filter("_kpairs", lambda p: (p["role"] == role) & (p["value"] != "")), 0)["value"].alias(role)
 
@@ -123,6 +128,39 @@ def typed_report_rows(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataF
         "target_id", "row_no", "report_date", *DIMENSION_ROLES, "impressions", "clicks", "cost", "conversions", "revenue"
     )
 
+def weekly_performance(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Daily-performance figures per workbook, week (its Monday) and campaign type.
+
+    Ratios are NULL if their divisor is 0 or missing. ``cost_change`` compares the cost with that
+    of the calendar week before.
+    """
+    _, tab = standardized_pair(F.lit(""), control_text("tab"))
+    daily = sheet_tabs.where(tab == DAILY)
+    rows = typed_report_rows(daily, sheet_rows, vocab).where(F.col("report_date").isNotNull())
+    books = daily.select(F.col("target_id").cast("bigint").alias("target_id"), "book_id")
+    monday = F.date_sub("report_date", F.weekday("report_date"))
+    total = lambda name, kind: F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+    weeks = (
+        rows.groupBy("target_id", monday.alias("week_start"), "campaign_type")
+        .agg(*(F.sum(name).alias(name) for name in MEASURE_HEADERS))
+        .join(books, "target_id")
+        .groupBy("book_id", "week_start", "campaign_type")
+        .agg(
+            total("impressions", "bigint"), total("clicks", "bigint"), total("cost", "decimal(30,2)"),
+            total("conversions", "bigint"), total("revenue", "decimal(30,2)"),
+        )
+    )
+    before = F.lag(F.struct("week_start", "cost")).over(Window.partitionBy("book_id", "campaign_type").orderBy("week_start"))
+    last_cost = F.when(before["week_start"] == F.date_sub("week_start", 7), before["cost"])
+    ratio = lambda a, b: F.try_divide(a.cast("double"), b.cast("double"))
+    return weeks.select(
+        "book_id", "week_start", "campaign_type", week_label("week_start").alias("week_label"),
+        "impressions", "clicks", "cost", "conversions", "revenue",
+        ratio(F.col("clicks"), F.col("impressions")).alias("ctr"),
+        ratio(F.col("cost"), F.col("clicks")).alias("cpc"),
+        ratio(F.col("revenue"), F.col("cost")).alias("roas"),
+        (ratio(F.col("cost"), last_cost) - 1).alias("cost_change"),
+    )
 
 
 # Reference SQL (DuckDB, tables as views) for the stored-tab jobs, used by the tests.

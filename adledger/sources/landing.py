@@ -136,11 +136,12 @@ def rows_from(decoded: DataFrame) -> DataFrame:
 class Landing:
     """Decoded view of one landing listing, decoded once and shared by every job on it."""
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, file_order: DataFrame | None = None):
+        """``file_order`` (path, file_seq) replaces the order of download."""
         self.files = files
         self._decoded = None
         self._scan = None
-        self._seq = None
+        self._seq = file_order
 
     @property
     def decoded(self) -> DataFrame:

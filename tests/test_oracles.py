@@ -23,6 +23,7 @@ CASES = [
     (catalog.select_accounts, accounts.SELECT_ACCOUNTS_SQL),
     (catalog.account_run_status, monitoring.ACCOUNT_RUN_STATUS_SQL),
     (catalog.explain_errors, monitoring.EXPLAIN_ERRORS_SQL),
+    (catalog.failure_streaks, monitoring.FAILURE_STREAKS_SQL),
     (catalog.read_history, history.READ_HISTORY_SQL),
     (catalog.rectangularize_grids, history.RECTANGULARIZE_GRIDS_SQL),
     (catalog.scan_report_files, landing.SCAN_REPORT_FILES_SQL),

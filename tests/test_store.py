@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from adledger.plans import catalog, run
 from adledger.sinks.store import HistoryStore, scratch_store_path
+from adledger.sources.landing import Landing
 from adledger.sources.tables import Tables
 
 
@@ -51,3 +52,47 @@ def test_every_stored_row_has_a_key(spark, data_dir):
     keys = catalog.build_row_keys(spark, base).where(F.col("origin") == "history")
     tables = Tables(spark, base)
     assert keys.count() == tables.sheet_rows.join(tables.sheet_tabs.select("target_id"), "target_id", "left_semi").count()
+
+
+def _two_deliveries(data_dir):
+    """Two account rows share an id, so the day's file serves both; another file is a day older."""
+    rows = [["2026.05.23.", "A", "1"], ["2026.05.23.", "B", "2"]]
+    return build(
+        data_dir,
+        [account(2, "1000001", "book-1", last_result="실패"), account(3, "1000001", "book-1"), account(4, "1000002", "book-2", last_result="성공")],
+        [(1, "book-1", DAILY, MINIMAL_HEADER)],
+        [(1, 2, ["2026.05.21.", "A", "1"])],
+        [
+            (f"1000001_{DAILY}_20260524_090000.csv", csv_file(DAILY, "1000001", MINIMAL_HEADER, rows), None),
+            (f"1000001_{DAILY}_20260523_090000.csv", csv_file(DAILY, "1000001", MINIMAL_HEADER, [["2026.05.22.", "A", "1"]]), None),
+        ],
+    )
+
+
+def test_daily_run_loads_claimed_files_once(spark, data_dir):
+    tables, store = Tables(spark, _two_deliveries(data_dir)), HistoryStore(spark, scratch_store_path(spark, "test"))
+    day = catalog.report_day(Landing(tables.landing_files))
+    items = run.run_accounts(tables, store, day, catalog.clock(tables)).collect()
+    loaded = [(r.account_row, r.status, r.rows_written) for r in items if r.path]
+    assert sorted(loaded) == [(2, "ACTUAL_WRITE_SUCCESS", 2), (3, "NO_DATA_SUCCESS", 0)]
+    assert sorted(r.cells[1] for r in store.rows().collect()) == ["A", "B"]
+
+
+def test_run_of_chosen_accounts(spark, data_dir):
+    base = _two_deliveries(data_dir)
+    failed = catalog.run_selected_accounts(spark, base).collect()
+    assert {r.account_id for r in failed} == {"1000001"}
+    ids = spark.createDataFrame([("1000002",), ("9",)], "account_id string")
+    chosen = catalog.run_selected_accounts(spark, base, ids, dry_run=True).collect()
+    assert {(r.kind, r.account_id, r.rows_written) for r in chosen} == {("job", "1000002", 0), ("unknown", "9", 0)}
+
+
+def test_weekly_figures(spark, data_dir):
+    header = ["날짜", "캠페인유형", "노출수", "클릭수", "총비용"]
+    rows = [["2026.05.18.", "P", "100", "10", "1,000"], ["2026-05-24", "P", "100", "", "500"], ["2026.05.25.", "P", "0", "5", "3000"], ["", "P", "7", "7", "7"]]
+    base = build(data_dir, [account(2, "1000001", "book-1")], [(1, "book-1", DAILY, header)], [(1, n, r) for n, r in enumerate(rows, 2)], [])
+    found = catalog.weekly_performance(spark, base).orderBy("week_start").collect()
+    assert [(str(r.week_start), r.week_label, r.impressions, r.clicks, float(r.cost)) for r in found] == [
+        ("2026-05-18", "05월 3주", 200, 10, 1500.0), ("2026-05-25", "05월 4주", 0, 5, 3000.0)
+    ]
+    assert [(r.ctr, r.cpc, r.roas, r.cost_change) for r in found] == [(0.05, 150.0, 0.0, None), (None, 600.0, 0.0, 1.0)]
