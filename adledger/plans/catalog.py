@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import accounts as acc
+from ..operators import backfill
 from ..operators import incremental as inc
 from ..operators import monitoring as mon
 from ..operators import reports as rep
@@ -375,6 +376,14 @@ def classify_rows(spark, base):
     return _job(spark, base).verdicts.select("path", "row_no", "target_id", "key", "report_date", "verdict")
 
 
+def plan_backfill(spark, base):
+    job = _job(spark, base)
+    roles = broadcast_within(job.tab_roles.select("target_id", "date_pos"), job.tab_count)
+    dates = job.history.join(roles, "target_id").select("target_id", inc.report_date_of(F.col("cells"), F.col("date_pos")).alias("report_date"))
+    policy = rt.resolve_target_policy(job.t.sheet_tabs, job.t.accounts, job.t.sheet_policy)
+    return backfill.plan_backfill(dates, job.verdicts, backfill.period_steps(job.t.sheet_tabs), policy)
+
+
 def drop_known_keys(spark, base):
     v = _job(spark, base).verdicts
     known = v.filter(F.col("verdict") == inc.DUPLICATE).select("path", "row_no", "dest")

@@ -96,3 +96,20 @@ def test_weekly_figures(spark, data_dir):
         ("2026-05-18", "05월 3주", 200, 10, 1500.0), ("2026-05-25", "05월 4주", 0, 5, 3000.0)
     ]
     assert [(r.ctr, r.cpc, r.roas, r.cost_change) for r in found] == [(0.05, 150.0, 0.0, None), (None, 600.0, 0.0, 1.0)]
+
+
+def test_missing_days_and_files_that_could_fill_them(spark, data_dir):
+    stored = [["2026.05.18.", "A", "1"], ["2026.05.21.", "A", "1"]]
+    name = f"1000001_{DAILY}_20260524_090000.csv"
+    delivered = [["2026.05.20.", "A", "1"], ["2026.05.20.", "B", "1"], ["2026.05.21.", "A", "1"]]
+    base = build(
+        data_dir,
+        [account(2, "1000001", "book-1")],
+        [(1, "book-1", DAILY, MINIMAL_HEADER)],
+        [(1, n, r) for n, r in enumerate(stored, 2)],
+        [(name, csv_file(DAILY, "1000001", MINIMAL_HEADER, delivered), None)],
+    )
+    found = catalog.plan_backfill(spark, base).orderBy("period_start").collect()
+    assert [(str(r.period_start), r.available_rows, r.files, r.backfill) for r in found] == [
+        ("2026-05-19", 0, [], False), ("2026-05-20", 2, [f"/landing/{name}"], False)
+    ]
