@@ -23,12 +23,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
+from .expressions import parts
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A run without a change between space and other characters counts as long from here on.
 LONG_RUN = 8192
 _PART_BYTES = 4096
-_TEXTS_AT_ONCE = 256
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -102,9 +103,7 @@ def _codec(definition: str) -> Codec:
 
 
 def _convert(values: pa.Array, one: Callable, kind: pa.DataType) -> pa.Array:
-    """``one`` applied to each value, with few of them held as Python objects at a time."""
-    parts = [values.slice(start, _TEXTS_AT_ONCE) for start in range(0, len(values), _TEXTS_AT_ONCE)]
-    return pa.concat_arrays([pa.array([], kind), *(pa.array([one(value) for value in part.to_pylist()], kind) for part in parts)])
+    return pa.concat_arrays([pa.array([], kind), *(pa.array([one(value) for value in part], kind) for part in parts(values))])
 
 
 class Tokenizer:

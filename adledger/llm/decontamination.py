@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .expressions import parts
+
 WINDOW_WORDS = 10
 BLOCK_WORDS = 30_000
 
@@ -147,13 +149,18 @@ def find_leaks(
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         only = _automaton(blocks[0].value, window) if len(blocks) == 1 else None
         for texts in batches:
-            scans = [_Scan(text) for text in texts.cast(pa.binary()).to_pylist()]
-            for block in blocks:
-                automaton = only or _automaton(block.value, window)
-                if len(automaton):
-                    for scan in scans:
-                        scan.search(automaton)
-            yield pa.array([scan.result() for scan in scans], _LEAKS_ARROW)
+            texts = texts.cast(pa.binary())
+            found = [pa.array([], _LEAKS_ARROW)]
+            # Building an automaton costs more than holding a batch of texts, so only a single one is used part by part.
+            for part in parts(texts) if only is not None else [texts.to_pylist()]:
+                scans = [_Scan(text) for text in part]
+                for block in blocks:
+                    automaton = _automaton(block.value, window) if only is None else only
+                    if len(automaton):
+                        for scan in scans:
+                            scan.search(automaton)
+                found.append(pa.array([scan.result() for scan in scans], _LEAKS_ARROW))
+            yield pa.concat_arrays(found)
 
     # Nondeterministic only in name: a filter on the result must not run the search twice.
     return docs.withColumn(output, search.asNondeterministic()(F.col(text_col)))

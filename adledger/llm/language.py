@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .expressions import parts
+
 BUCKETS = 1 << 14
 UNDETERMINED = "und"
 # A winner whose probability is below this is reported as ambiguous.
@@ -79,10 +81,11 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Lang
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: dict[str, np.ndarray] = {}
-            for text, lang in zip(*(column.to_pylist() for column in batch.columns)):
-                if lang not in counts:
-                    counts[lang] = np.zeros(BUCKETS, np.int64)
-                counts[lang] += np.bincount(triples(text), minlength=BUCKETS)
+            for texts, langs in zip(*map(parts, batch.columns)):
+                for text, lang in zip(texts, langs):
+                    if lang not in counts:
+                        counts[lang] = np.zeros(BUCKETS, np.int64)
+                    counts[lang] += np.bincount(triples(text), minlength=BUCKETS)
             for lang, n in counts.items():
                 bucket = np.flatnonzero(n)
                 yield pa.record_batch({"lang": pa.array([lang] * len(bucket), pa.string()), "bucket": pa.array(bucket, pa.int64()), "n": pa.array(n[bucket])})
@@ -107,7 +110,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text", outpu
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def judge(texts: pa.Array) -> pa.Array:
-        found = [shared.value.predict(text) for text in texts.to_pylist()]
+        found = [shared.value.predict(text) for part in parts(texts) for text in part]
         return pa.StructArray.from_arrays(
             [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())], ["lang", "score"]
         )

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .expressions import parts
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -34,7 +35,6 @@ _FRONTIER = 1 << 20
 _ONES = np.uint64(0x0101010101010101)
 
 
-
 def shingle_hashes(text: bytes, size: int) -> bytes:
     """Concatenated big-endian 64-bit hashes of all runs of ``size`` words, repeats included."""
     words = text.lower().split()  # bytes: only ASCII letters change
@@ -78,7 +78,8 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("bigint")
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array(simhash_texts(texts.cast(pa.binary()).to_pylist(), shingle_words).view(np.int64))
+        found = [simhash_texts(part, shingle_words) for part in parts(texts.cast(pa.binary()))]
+        return pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))
 
     return compute(text)
 
