@@ -21,6 +21,7 @@ from ..operators import backfill
 from ..operators import incremental as inc
 from ..operators import monitoring as mon
 from ..operators import reports as rep
+from ..operators import restatement
 from ..operators import routing as rt
 from ..operators import schema as sch
 from ..session import broadcast_within
@@ -384,6 +385,16 @@ def plan_backfill(spark, base):
     return backfill.plan_backfill(dates, job.verdicts, backfill.period_steps(job.t.sheet_tabs), policy)
 
 
+def restated_figures(spark, base):
+    job = _job(spark, base)
+    known = job.verdicts.filter(F.col("verdict") == inc.DUPLICATE)
+    latest = restatement.latest_deliveries(known)
+    cells = job.window_cells(job.incoming.drop("key", "report_date").join(latest, ["target_id", "path", "row_no"]))
+    positions = job.tabs.select("target_id", "headers").join(hist.measure_positions(job.tabs), "headers").drop("headers")
+    delivered = cells.select("target_id", "key", "report_date", "path", "row_no", "start_col", "width", "window_cells")
+    return restatement.restated_figures(delivered, job.history_keyed, broadcast_within(positions, job.tab_count), list(hist.MEASURE_HEADERS))
+
+
 def drop_known_keys(spark, base):
     v = _job(spark, base).verdicts
     known = v.filter(F.col("verdict") == inc.DUPLICATE).select("path", "row_no", "dest")
@@ -452,7 +463,7 @@ def stamp_load_date(spark, base):
 
 
 def replay_backlog(spark, base):
-    return _job(spark, base).replayed.select("path", "row_no", "target_id", "key", "report_date", "verdict")
+    return _job(spark, base).in_order().replayed.select("path", "row_no", "target_id", "key", "report_date", "verdict")
 
 
 def dry_run_report_files(spark, base):

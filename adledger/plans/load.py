@@ -69,6 +69,25 @@ class LoadJob:
         self._history = history
         self._extra_tabs = extra_tabs
 
+    def in_order(self) -> LoadJob:
+        """The job as its files meet the tabs when loaded one after another.
+
+        The first file with rows gives a tab without header its header, and later files are
+        matched to that. Nothing is stored there before, so that file always appends a row.
+        """
+        writes = F.col("reject").isNull() & (F.col("width") > 0) & (F.col("row_count") > 0)
+        first = self.files.filter(writes & ~F.col("has_history")).groupBy("dest").agg(
+            F.min("file_seq").alias("_seq"), F.min_by("src_headers", "file_seq").alias("_headers")
+        )
+        later = (F.col("file_seq") > F.col("_seq")) & (F.col("tgt_headers") != F.col("_headers"))
+        files = self.jobs.join(first, "dest", "left")
+        if files.filter(later).isEmpty():
+            return self
+        job = LoadJob(self.t, history=self._history, extra_tabs=self._extra_tabs)
+        job.landing, job.routes = self.landing, self.routes
+        job.jobs = materialize(files.withColumn("tgt_headers", F.when(later, F.col("_headers")).otherwise(F.col("tgt_headers"))).drop("_seq", "_headers"))
+        return job
+
     # ---- control tables -------------------------------------------------------------------
     @cached_property
     def reports(self) -> DataFrame:

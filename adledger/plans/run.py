@@ -74,7 +74,7 @@ def account_snapshot(accounts: DataFrame, run_outcomes: DataFrame, runs: DataFra
 def _new_target_ids(job: LoadJob, appended: DataFrame, store: HistoryStore | None) -> DataFrame:
     """Ids for destinations registered by this load: after the largest id in use, in order."""
     new = appended.filter(F.col("target_id").isNull()).select("dest").distinct()
-    heads = job.accepted.filter(F.col("target_id").isNull()).groupBy("dest").agg(
+    heads = job.accepted.filter(F.col("target_id").isNull() & (F.col("width") > 0) & (F.col("row_count") > 0)).groupBy("dest").agg(
         F.min_by(F.struct("book_id", "tab", "src_headers"), "file_seq").alias("h")
     )
     new = new.join(heads, "dest").select("dest", "h.book_id", "h.tab", F.col("h.src_headers").alias("headers"))
@@ -158,6 +158,8 @@ def load_files(job: LoadJob, store: HistoryStore, batch_id: str, as_of: DataFram
     Files are judged against history as it stood before the job, or, with ``sequential``, as
     if loaded one after another in download order (each file seeing the earlier ones).
     """
+    if sequential:
+        job = job.in_order()
     verdicts = materialize(job.replayed if sequential else job.verdicts)
     as_of_date = F.lit(as_of.select(F.to_date("as_of")).first()[0]) if as_of is not None else F.current_date()
     rows, targets = history_rows(job, verdicts, as_of_date, store.before(batch_id))

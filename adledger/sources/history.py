@@ -93,7 +93,7 @@ def history_key_duplicates(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab:
     return g.filter(F.col("copies") >= 2)
 
 
-def _measure_positions(sheet_tabs: DataFrame) -> DataFrame:
+def measure_positions(sheet_tabs: DataFrame) -> DataFrame:
     """For each header list, the first position of each measure's headers."""
     t = _tabs(sheet_tabs).select("headers").distinct()
     ex = t.select("headers", F.posexplode("headers").alias("idx", "header")).withColumn("norm", norm_report("header"))
@@ -116,7 +116,7 @@ def _number(cell, kind: str):
 
 def typed_report_rows(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataFrame) -> DataFrame:
     """Stored rows with report date, normalized dimensions and numeric measures."""
-    r = _own_keys(sheet_tabs, sheet_rows, vocab, _measure_positions(sheet_tabs))
+    r = _own_keys(sheet_tabs, sheet_rows, vocab, measure_positions(sheet_tabs))
     r = r.withColumn("report_date", inc.report_date_of(F.col("cells"), F.col("date_pos")))
     def dim(role):
         return F.get(F.filter("_kpairs", lambda p: (p["role"] == role) & (p["value"] != "")), 0)["value"].alias(role)
