@@ -241,7 +241,12 @@ def order_new_rows(appended: DataFrame) -> DataFrame:
 
 
 def column_letter(n: Column) -> Column:
-    """Spreadsheet column letters of a 1-based index (A..Z, AA..ZZ)."""
-    first = F.when(n > 26, F.char(F.lit(64) + F.floor((n - 1) / 26).cast("int")).cast("string")).otherwise(F.lit(""))
-    second = F.char(F.lit(65) + F.pmod(n - 1, F.lit(26)).cast("int")).cast("string")
-    return F.concat(first, second)
+    """Spreadsheet column letters of a 1-based index (A..Z, AA..ZZ, AAA..ZZZ)."""
+    def letter(place):
+        return F.char(F.lit(65) + F.pmod(F.floor(place), F.lit(26)).cast("int"))
+
+    return F.concat(
+        F.when(n > 702, letter((n - 703) / 676)).otherwise(F.lit("")),
+        F.when(n > 26, letter((n - 27) / 26)).otherwise(F.lit("")),
+        letter(n - 1),
+    )

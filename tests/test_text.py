@@ -143,3 +143,11 @@ def test_run_order_takes_plain_numbers_only(spark, text, order):
     from adledger.operators import accounts
 
     assert _one(spark, accounts.run_order_value, text) == order
+
+
+def test_column_letters(spark):
+    from adledger.operators.incremental import column_letter
+
+    cases = {1: "A", 26: "Z", 27: "AA", 52: "AZ", 53: "BA", 702: "ZZ", 703: "AAA", 728: "AAZ", 729: "ABA", 18278: "ZZZ"}
+    rows = spark.createDataFrame([(n,) for n in cases], "n int").select("n", column_letter(F.col("n")).alias("letters")).collect()
+    assert {r.n: r.letters for r in rows} == cases
