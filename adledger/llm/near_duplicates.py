@@ -84,6 +84,13 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return compute(text)
 
 
+def _steps(sizes: np.ndarray) -> Iterator[slice]:
+    """Runs of consecutive items whose sizes add up to about ``_FRONTIER`` at most."""
+    step = np.cumsum(sizes) // _FRONTIER
+    cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(sizes)]
+    return (slice(start, end) for start, end in zip(cuts, cuts[1:]) if start < end)
+
+
 class _GrayIndex:
     """Levels of nodes over the Gray-sorted fingerprints of many buckets.
 
@@ -109,33 +116,38 @@ class _GrayIndex:
         """Rows that lie within ``max_bits``, as pairs that connect all that are linked."""
         top = len(self.all_bits) - 1
         roots = np.arange(len(self.all_bits[top]))
-        stack = [(top, roots, roots)]
-        while stack:
-            level, a, b = stack.pop()
-            if len(a) > _FRONTIER:
-                half = len(a) // 2
-                stack += [(level, a[:half], b[:half]), (level, a[half:], b[half:])]
-                continue
-            all_bits, any_bits = self.all_bits[level], self.any_bits[level]
-            # Bits set in all of one side and in none of the other differ in every pair below.
-            differ = np.bitwise_count((all_bits[a] & ~any_bits[b]) | (all_bits[b] & ~any_bits[a]))
-            a, b = a[differ <= max_bits], b[differ <= max_bits]
-            if level == 0:
-                yield a[a != b], b[a != b]
-                continue
-            # Bits that are equal in all fingerprints below both nodes can't differ in any pair.
-            may_differ = np.bitwise_count((any_bits[a] | any_bits[b]) & ~(all_bits[a] & all_bits[b]))
-            whole = may_differ <= max_bits
-            for rows, hub in ((a[whole], a[whole]), (b[whole], a[whole])):
-                yield self._below(level, rows, hub)
-            a, b = a[~whole], b[~whole]
-            first = self.first_child[level - 1]
-            n_a, n_b = first[a + 1] - first[a], first[b + 1] - first[b]
-            pairs = n_a * n_b
-            pair = np.repeat(np.arange(len(a)), pairs)
-            place = np.arange(pairs.sum()) - np.repeat(np.cumsum(pairs) - pairs, pairs)
-            left, right = first[a[pair]] + place // n_b[pair], first[b[pair]] + place % n_b[pair]
-            stack.append((level - 1, left[left <= right], right[left <= right]))
+        yield from self._compare(top, roots, roots, max_bits)
+
+    def _compare(self, level: int, a: np.ndarray, b: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        all_bits, any_bits = self.all_bits[level], self.any_bits[level]
+        # Bits set in all of one side and in none of the other differ in every pair below.
+        differ = np.bitwise_count((all_bits[a] & ~any_bits[b]) | (all_bits[b] & ~any_bits[a]))
+        a, b = a[differ <= max_bits], b[differ <= max_bits]
+        if level == 0:
+            yield a[a != b], b[a != b]
+            return
+        # Bits that are equal in all fingerprints below both nodes can't differ in any pair.
+        may_differ = np.bitwise_count((any_bits[a] | any_bits[b]) & ~(all_bits[a] & all_bits[b]))
+        whole = may_differ <= max_bits
+        whole_a, whole_b = a[whole], b[whole]
+        # So few bits allow only so many different fingerprints.
+        for step in _steps(np.full(len(whole_a), min(1 << max_bits, _FANOUT**level))):
+            for rows in (whole_a[step], whole_b[step]):
+                yield self._below(level, rows, whole_a[step])
+        a, b = a[~whole], b[~whole]
+        first = self.first_child[level - 1]
+        for step in _steps((first[a + 1] - first[a]) * (first[b + 1] - first[b])):
+            yield from self._compare(level - 1, *self._children(first, a[step], b[step]), max_bits)
+
+    @staticmethod
+    def _children(first: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a child of ``a`` and one of the matching ``b``, each pair once."""
+        n_b = first[b + 1] - first[b]
+        pairs = (first[a + 1] - first[a]) * n_b
+        pair = np.repeat(np.arange(len(a)), pairs)
+        place = np.arange(pairs.sum()) - np.repeat(np.cumsum(pairs) - pairs, pairs)
+        left, right = first[a[pair]] + place // n_b[pair], first[b[pair]] + place % n_b[pair]
+        return left[left <= right], right[left <= right]
 
     def _below(self, level: int, nodes: np.ndarray, hubs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row under ``nodes`` with the first row under the matching hub."""

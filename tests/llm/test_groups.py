@@ -1,6 +1,7 @@
 """Operators that relate rows to each other: near-duplicate groups and rules for addresses."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -77,6 +78,17 @@ def test_gray_index_links_whole_nodes():
     assert len(a) == 15 and set(b.tolist()) == {0}
 
 
+def test_unrelated_fingerprints_are_compared_in_small_steps(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_FRONTIER", 1 << 14)
+    prints = np.random.default_rng(1).integers(0, 1 << 63, 3000, np.uint64)
+    tracemalloc.start()
+    try:
+        near_duplicates._spanning_links(np.sort(prints), np.zeros(len(prints), np.int64), 4)
+        assert tracemalloc.get_traced_memory()[1] < 100 * near_duplicates._FRONTIER * 2
+    finally:
+        tracemalloc.stop()
+
+
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"), ("block", "shop.org/sa")]
 
 
