@@ -1,8 +1,8 @@
 """Recognise software and content licences stated in texts.
 
 A text is cut into sentences. Each normalised sentence (lower case, words only) that says something
-known about licensing gets an identifier, and the sequence of identifiers is matched against ordered
-licence rules. A rule consumes the sentences it matches, so a notice that is part of a longer
+known about licensing gets an identifier for each such thing, in the order of their places in it. The
+sequence of identifiers is matched against ordered licence rules. A rule consumes the sentences it matches, so a notice that is part of a longer
 licence is not reported again.
 """
 
@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 
 from .expressions import let
 
+_NAMES = r"\b(?:apache|mozilla|mpl|lesser general|affero general|general public|[al]?gpl|mit|bsd|isc)\b"
+
+
+def _version(pattern: str) -> str:
+    """The version after a licence name, with no other licence named between the two."""
+    return rf"\b(?:(?!{_NAMES}|{pattern}).)*+{pattern}"
+
+
 # Sentence identifiers, each with the pattern that the normalised sentence contains.
 SENTENCES = [
     ("MitGrant", "permission is hereby granted free of charge to any person obtaining a copy"),
@@ -26,27 +34,29 @@ SENTENCES = [
     ("BsdBinary", "redistributions in binary form must reproduce the above copyright"),
     ("BsdNames", "neither the names? of .* may be used to endorse or promote"),
     ("ApacheTerms", "may not use this file except in compliance with the licen[sc]e"),
-    ("Agpl3", r"\b(gnu )?affero general public licen[sc]e\b.*\b(version|v) ?3|\bagpl ?(v ?)?3"),
-    ("Lgpl3", r"\b(gnu )?lesser general public licen[sc]e\b.*\b(version|v) ?3|\blgpl ?(v ?)?3"),
-    ("Lgpl21", r"\b(gnu )?lesser general public licen[sc]e\b.*\b(version|v) ?2 1|\blgpl ?(v ?)?2 1"),
-    ("Gpl3", r"\bgnu general public licen[sc]e\b.*\b(version|v) ?3|\bgpl ?(v ?)?3"),
-    ("Gpl2", r"\bgnu general public licen[sc]e\b.*\b(version|v) ?2|\bgpl ?(v ?)?2"),
-    ("Apache2", r"\bapache licen[sc]e\b.*\b2 0\b|\bapache 2 0\b"),
-    ("Mpl2", r"\bmozilla public licen[sc]e\b.*\b2 0\b|\bmpl 2 0\b"),
-    ("MitName", r"\bmit licen[sc]e\b|\blicen[sc]e(d under)?( the)?( identifier)? mit\b"),
+    ("Agpl3", rf"\baffero general public licen[sc]e{_version(r'\b(?:version|v) ?3')}|\bagpl ?(v ?)?3"),
+    ("Lgpl3", rf"\blesser general public licen[sc]e{_version(r'\b(?:version|v) ?3')}|\blgpl ?(v ?)?3"),
+    ("Lgpl21", rf"\blesser general public licen[sc]e{_version(r'\b(?:version|v) ?2 1')}|\blgpl ?(v ?)?2 1"),
+    ("Gpl3", rf"\bgnu general public licen[sc]e{_version(r'\b(?:version|v) ?3')}|\bgpl ?(v ?)?3"),
+    ("Gpl2", rf"\bgnu general public licen[sc]e{_version(r'\b(?:version|v) ?2')}|\bgpl ?(v ?)?2"),
+    ("Apache2", rf"\bapache licen[sc]e{_version(r'\b2 0\b')}|\bapache 2 0\b"),
+    ("Mpl2", rf"\bmozilla public licen[sc]e{_version(r'\b2 0\b')}|\bmpl 2 0\b"),
+    ("MitName", r"\bmit licen[sc]e\b|\blicen[sc]e(d under)?( the)?( identifier)? mit\b|\b(apache licen[sc]e|2 0|gpl( ?v?[23])?|clause|bsd) (or|and)( the)? mit\b"),
     ("Bsd3Name", r"\bbsd 3 clause\b|\b(3|three) clause bsd\b"),
     ("Bsd2Name", r"\bbsd 2 clause\b|\b(2|two) clause bsd\b"),
     ("IscName", r"\bisc licen[sc]e\b"),
     ("CcByNcSa", r"\bcc by nc sa\b|\battribution non ?commercial share ?alike\b"),
     ("CcByNcNd", r"\bcc by nc nd\b|\battribution non ?commercial no ?deriv"),
-    ("CcByNc", r"\bcc by nc\b|\battribution non ?commercial\b"),
+    ("CcByNc", r"(\bcc by nc|\battribution non ?commercial)\b(?! (sa|nd|share ?alike|no ?deriv))"),
     ("CcBySa", r"\bcc by sa\b|\battribution share ?alike\b"),
     ("CcByNd", r"\bcc by nd\b|\battribution no ?deriv"),
-    ("CcBy", r"\bcc by\b|\bcreative commons attribution\b"),
+    ("CcBy", r"(\bcc by|\bcreative commons attribution)\b(?! (nc|sa|nd|non ?commercial|share ?alike|no ?deriv))"),
     ("Cc0", r"\bcc0\b"),
     ("PublicDomain", r"\bfree and unencumbered software released into the public domain\b"),
-    ("LicenceOther", r"\b(released|licen[sc]ed|distributed|available) under (the |an? )?(terms of )?.*licen[sc]e\b"),
+    ("ApacheBasis", "software distributed under the licen[sc]e is distributed on an as is basis"),
 ]
+# This one counts only in a sentence without any of the others.
+OTHER = ("LicenceOther", r"\b(released|licen[sc]ed|distributed|available) under (the |an? )?(terms of )?.*licen[sc]e\b")
 
 # Licences in order of trial, each with the sentence sequence that states it.
 LICENCES = [
@@ -54,7 +64,7 @@ LICENCES = [
     ("ISC", "IscGrant (AsIs )?"),
     ("BSD-3-Clause", "BsdUse BsdSource BsdBinary BsdNames (AsIs )?"),
     ("BSD-2-Clause", "BsdUse BsdSource BsdBinary (AsIs )?"),
-    ("Apache-2.0", "Apache2 (ApacheTerms )?(Apache2 )?"),
+    ("Apache-2.0", "Apache2 (ApacheTerms )?(Apache2 )?(ApacheBasis )?"),
     ("AGPL-3.0", "Agpl3 "),
     ("LGPL-3.0", "Lgpl3 "),
     ("LGPL-2.1", "Lgpl21 "),
@@ -73,7 +83,7 @@ LICENCES = [
     ("CC-BY", "CcBy "),
     ("CC0-1.0", "Cc0 "),
     ("Unlicense", "PublicDomain "),
-    ("other", "LicenceOther "),
+    ("other", "(LicenceOther|ApacheBasis) "),
 ]
 
 # Every pattern of the sentence table needs one of these words or, for "CC BY", the pattern below.
@@ -91,8 +101,14 @@ def sentence_ids(text: Column) -> Column:
     """Identifiers of the licence sentences of a lower-case text, in order; other sentences are left out."""
     sentences = F.split(text, r"(?<=[.!?])\s+|\n\s*\n")
     normal = F.transform(sentences, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
-    identify = lambda s: F.coalesce(*(F.when(s.rlike(pattern), name) for name, pattern in SENTENCES))
-    return F.filter(F.transform(F.filter(normal, _may_state_licence), identify), lambda name: name.isNotNull())
+
+    def identify(sentence: Column) -> Column:
+        places = (F.struct(F.regexp_instr(sentence, F.lit(pattern)).alias("place"), F.lit(name).alias("name")) for name, pattern in SENTENCES)
+        other = F.when(sentence.rlike(OTHER[1]), F.array(F.lit(OTHER[0]))).otherwise(F.array().cast("array<string>"))
+        known = F.array_sort(F.filter(F.array(*places), lambda found: found["place"] > 0))
+        return let(known, lambda found: F.when(F.size(found) > 0, found["name"]).otherwise(other))
+
+    return F.flatten(F.transform(F.filter(normal, _may_state_licence), identify))
 
 
 def match_licences(ids: Column) -> Column:
