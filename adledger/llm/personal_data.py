@@ -4,7 +4,8 @@ A surrogate has the type and format of what it stands for and depends only on th
 the same person, number or address gets the same surrogate everywhere. Numbers are permuted within
 their own format, so different ones never meet. Names and mail addresses become invented words that
 fit the script and the gender of the title; they are checked over the whole corpus and get longer
-until no two entities share one.
+until no two entities share one. A person's names are also replaced where the same text has them
+without a title.
 """
 
 from __future__ import annotations
@@ -23,17 +24,21 @@ NEUTRAL = ["Dr", "Prof", "Professor"]
 SECRET_LABELS = ["token", "secret", "password", "passwd", "pwd", "api[_ -]?key", "access[_ -]?key", "private[_ -]?key"]
 
 _TITLES = "|".join(sorted(MALE + FEMALE + NEUTRAL, key=len, reverse=True))
-_NAME_PART = r"\p{Lu}[\p{L}'’-]+"
+# A name in the genitive ("Smith's") ends before the apostrophe.
+_NAME_PART = r"(?:\p{Lu}\.[ -]?)*\p{Lu}(?:[\p{L}-]|['’](?=\p{L})(?!s(?!\p{L})))+"
 # Patterns of the entity types, in order of precedence.
 PATTERNS = {
     "secret": rf"\b(?i:{'|'.join(SECRET_LABELS)})\b[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?(?=[^\s\"']*\d)[^\s\"']{{6,}}|\bAKIA[0-9A-Z]{{16}}\b|\bgh[opsu]_[A-Za-z0-9]{{36}}\b",
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "person": rf"(?<!\p{{L}})(?:{_TITLES})\.? {_NAME_PART}(?: {_NAME_PART}){{0,2}}",
+    "person": rf"(?<!\p{{L}})(?:{_TITLES})\.? {_NAME_PART}(?: {_NAME_PART})*",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,3})?\b",
     "card": r"(?<![\d+])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2,3}(?:[ -]\d{1,4})?|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)|(?<![\d+])\+\d{8,15}(?!\d)",
+    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)|(?<![\d+])\+\d{8,15}(?!\d)"
+    # Groups of two digits, and numbers that are undivided after the area code.
+    r"|(?<![\d+.,])(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d|0\d)(?:[ .-]\d{2}){4}(?!\d)"
+    r"|(?<![\d+.,])(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?[1-9]\d{1,4}|\(?0\d{2,4}\)?)[ /-]{1,3}\d{5,9}(?!\d)",
 }
 _ANY = "|".join(PATTERNS.values())
 # Every entity holds a digit or an at sign or starts with a title.
@@ -130,6 +135,11 @@ def _is_cyrillic(text: Column) -> Column:
     return text.rlike(r"\p{IsCyrillic}")
 
 
+def _names(person: Column) -> Column:
+    """The names and initials after the title."""
+    return F.split(F.regexp_replace(person, rf"^(?:{_TITLES})\.? ", ""), r" |(?<=\.)-?(?=\p{Lu}\p{L})")
+
+
 def _person_surrogate(key: str, entity: Column, syllables: int) -> Column:
     title = F.regexp_extract(entity, rf"^(?:{_TITLES})\.?", 0)
     bare = F.regexp_replace(title, r"\.$", "")
@@ -142,9 +152,10 @@ def _person_surrogate(key: str, entity: Column, syllables: int) -> Column:
     def part(name: Column, is_given: Column) -> Column:
         cyrillic = _is_cyrillic(name)
         new = F.initcap(F.concat(_word(key, F.lower(name), syllables, cyrillic), F.when(is_given, ending(cyrillic, 2)).otherwise(ending(cyrillic, 3))))
-        return F.when(name == F.upper(name), F.upper(new)).otherwise(new)
+        initials = F.regexp_replace(name, r"\p{Lu}(?=\.)", F.upper(F.substring(new, F.lit(1), F.lit(1))))
+        return F.when(name.contains("."), initials).when(name == F.upper(name), F.upper(new)).otherwise(new)
 
-    names = F.split(F.substring(entity, F.length(title) + 2, F.length(entity)), " ")
+    names = _names(entity)
     return let(names, lambda all_names: F.concat_ws(" ", title, F.transform(all_names, lambda name, i: part(name, i + 1 < F.size(all_names)))))
 
 
@@ -197,7 +208,7 @@ def find_entities(text: Column) -> Column:
 def _free_syllables(entities: DataFrame, key: str) -> int:
     """The fewest syllables with which no two names or mail addresses of ``entities`` share a surrogate."""
     kind = entity_type(F.col("entity"))
-    names = F.split(F.lower(F.regexp_replace("entity", rf"^(?:{_TITLES})\.? ", "")), " ")
+    names = F.transform(_names(F.col("entity")), F.lower)
     words = materialize(
         entities.select(kind.alias("kind"), names.alias("names"), F.lower("entity").alias("mail"))
         .where(F.col("kind").isin("email", "person"))
@@ -217,11 +228,33 @@ def _free_syllables(entities: DataFrame, key: str) -> int:
         syllables += 1
 
 
+def _weave(between: Column, new: Column) -> Column:
+    return F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+
+
+def _replace_mentions(between: Column, found: Column, surrogates: Column) -> Column:
+    """The passages ``between`` entities with the names of found persons replaced as in their surrogates."""
+    pair = lambda old, new: F.struct(old.alias("old"), new.alias("new"))
+    of_person = lambda old, new: F.when(old.rlike(rf"^(?:{_TITLES})\.? \p{{Lu}}"), F.zip_with(_names(old), _names(new), pair))
+    pairs = F.flatten(F.filter(F.zip_with(found, surrogates, of_person), lambda one: one.isNotNull()))
+
+    def replace(names: Column) -> Column:
+        # In falling order, a longer name comes before one that it starts with.
+        any_name = F.array_join(F.reverse(F.array_sort(F.array_distinct(names["old"]))), "|")
+        pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), any_name, F.lit(r")(?!\p{L})"))
+        new_name = lambda mention: F.get(F.filter(names, lambda one: one["old"] == mention), F.lit(0))["new"]
+        passage = lambda text: _weave(F.split(text, pattern), F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), new_name))
+        return F.when(F.size(names) > 0, F.transform(between, passage)).otherwise(between)
+
+    return let(F.filter(pairs, lambda one: ~one["old"].contains(".")), replace)
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", output: str = "entities") -> DataFrame:
     """``docs`` with surrogates in the text, and the types of what was replaced in the array ``output``.
 
     A text without personal data stays as it is; a null text stays null and has no entities. Phone
-    numbers keep what precedes their last ten digits, so all spellings of a number agree. Repeated
+    numbers keep what precedes their last ten digits, so all spellings of a number with the same last ten
+    agree. Mentions of a person without title are not listed in ``output``. Repeated
     rows are changed alike. A column already named ``output`` is replaced. Texts are never shuffled;
     only the distinct entities are, to check that surrogates differ.
     """
@@ -232,7 +265,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", out
     def rebuild(found: Column) -> Column:
         between = F.split(text, _ANY)
         surrogates = F.transform(found, lambda entity: _surrogate(key, entity, syllables))
-        joined = F.array_join(F.flatten(F.zip_with(between, surrogates, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+        joined = let(surrogates, lambda new: _weave(_replace_mentions(between, found, new), new))
         return F.when(F.size(found) > 0, joined).otherwise(text)
 
     result: Callable[[Column], Column] = lambda found: F.struct(rebuild(found).alias("text"), F.transform(found, entity_type).alias("types"))
