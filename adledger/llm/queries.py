@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.sequence import global_row_number
 from ..session import materialize, ship_package
 from ..sources.tables import read_table
-from . import bpe, decontamination, fingerprints, html_text, language, licenses, likelihood, near_duplicates, personal_data, url_filter
+from . import bpe, decontamination, fingerprints, html_text, language, licenses, likelihood, near_duplicates, nearest, personal_data, url_filter
 
 # Hosts (with their subdomains) and path prefixes that are blocked or allowed; the longest that fits wins.
 ADDRESS_RULES = [
@@ -185,3 +185,9 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     return likelihood.score(docs, model, counts).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte"
     )
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten rows with the highest inner products for every hundredth row of the table ``embeddings``."""
+    rows = _table(spark, base, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest.search(rows, F.col("id") % 100 == 0).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
