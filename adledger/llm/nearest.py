@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, in three phases with one cutoff for all lists.
 
 Each vector is cut into parts, and each part gives every query a list of scores of its own; a row's
-score is the sum over the lists. First the best entries of each list are gathered. The full scores of
-these rows give a cutoff that the k best rows reach. A row can only reach it if it has an even share
+score is the sum over the lists. First the best entries of each list are gathered, block by block. The
+full scores of these rows give a cutoff that the k best rows reach. A row can only reach it if it has an even share
 of the cutoff in one list at least, so just those entries are collected, and in the end the scores
 that they lack in other lists are looked up.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .vectors import Meeting, highest, keep_first, pair_of_matrices, queries_at_once, whole_numbers
 
-_ENTRIES = "query long, id long, part int, score long"
+_ENTRIES = "query long, id long, part int, score long, cutoff long"
 # Whole numbers up to this size are exact as float64.
 _EXACT = 1 << 53
 
@@ -25,7 +25,7 @@ _EXACT = 1 << 53
 def _entries(choose):
     """Entries of one list: ``choose(ids, scores, query)`` gives the places that a query takes, of rows by ascending id."""
     def run(rows: pa.Table, queries: pa.Table) -> pa.Table:
-        found = {"query": [], "id": [], "score": []}
+        found = {"query": [], "id": [], "score": [], "cutoff": []}
         if len(rows) and len(queries):
             rows = rows.sort_by("id")
             ids, part = rows["id"].to_numpy(), rows["part"][0].as_py()
@@ -40,9 +40,11 @@ def _entries(choose):
                     found["query"].append(np.full(len(places), query["query"]))
                     found["id"].append(ids[places])
                     found["score"].append(scores[places])
-        columns = {name: np.concatenate(parts) if parts else np.zeros(0, np.int64) for name, parts in found.items()}
-        parts = np.full(len(columns["id"]), part if len(columns["id"]) else 0, np.int32)
-        return pa.table({"query": columns["query"], "id": columns["id"], "part": parts, "score": columns["score"]})
+                    found["cutoff"].append(pa.repeat(pa.scalar(query.get("cutoff"), pa.int64()), len(places)))
+        cutoffs = pa.chunked_array(found.pop("cutoff"), pa.int64())
+        query, id_, score = (np.concatenate(parts) if parts else np.zeros(0, np.int64) for parts in found.values())
+        parts = np.full(len(id_), part if len(id_) else 0, np.int32)
+        return pa.table({"query": query, "id": id_, "part": parts, "score": score, "cutoff": cutoffs})
 
     return run
 
@@ -94,24 +96,22 @@ def search(rows: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, pa
     cut = F.posexplode(F.array(*[F.slice("vector", 1 + part * size, size) for part in range(parts)])).alias("part", "vector")
     lists, asked = candidates.select("id", cut), queries.select(F.col("id").alias("query"), cut)
     blocks = Meeting(lists, asked)
-    look_up = lambda wanted: blocks.run(blocks.of_wanted_rows(asked, wanted, ["query", "part"]), _entries(_wanted), _ENTRIES, ("part",))
     best_first = [F.col("score").desc(), F.col("id")]
 
-    gathered = blocks.run(blocks.of_all_rows(asked), _entries(_best(k)), _ENTRIES, ("part",))
-    gathered = keep_first(gathered, k, ["query", "part"], best_first).select("query", "id").distinct()
-    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
-    full = look_up(gathered.select("query", "id", every_part)).groupBy("query", "id").agg(F.sum("score").alias("score"))
-    cutoffs = keep_first(full, k, ["query"], best_first).where(F.col("rank") == k)
-    cutoffs = materialize(cutoffs.select("query", F.col("score").alias("cutoff"), F.col("id").alias("last")))
+    def full_scores(entries: DataFrame) -> DataFrame:
+        """Scores of the rows in ``entries`` over all lists, but for rows that can't reach their cutoff."""
+        seen = entries.groupBy("query", "id").agg(F.sum("score").alias("score"), F.collect_list("part").alias("parts"), F.first("cutoff").alias("cutoff"))
+        lacking = F.array_except(F.sequence(F.lit(0), F.lit(parts - 1)), "parts")
+        # A list that did not return an entry has less than an even share of the cutoff for it, or just as much.
+        possible = parts * F.col("score") + F.size(lacking) * F.col("cutoff") >= parts * F.col("cutoff")
+        seen = materialize(seen.where(F.col("cutoff").isNull() | possible).select("query", "id", "score", lacking.alias("lacking")))
+        wanted = seen.select("query", "id", F.explode("lacking").alias("part"))
+        rest = blocks.run(blocks.of_wanted_rows(asked, wanted, ["query", "part"]), _entries(_wanted), _ENTRIES, ("part",))
+        scores = seen.select("query", "id", "score").unionByName(rest.select("query", "id", "score"))
+        return scores.groupBy("query", "id").agg(F.sum("score").alias("score"))
 
+    gathered = blocks.run(blocks.of_all_rows(asked), _entries(_best(k)), _ENTRIES, ("part",))
+    cutoffs = keep_first(full_scores(gathered), k, ["query"], best_first).where(F.col("rank") == k)
+    cutoffs = cutoffs.select("query", F.col("score").alias("cutoff"), F.col("id").alias("last"))
     collected = blocks.run(blocks.of_all_rows(asked.join(cutoffs, "query", "left")), _entries(_above_share(parts)), _ENTRIES, ("part",))
-    seen = materialize(collected.groupBy("query", "id").agg(F.sum("score").alias("score"), F.collect_list("part").alias("parts")))
-    lacking = F.array_except(F.sequence(F.lit(0), F.lit(parts - 1)), "parts")
-    # An entry that a list did not return is below its share there, which rules out rows that can't reach the cutoff.
-    open_rows = seen.join(cutoffs, "query", "left").where(
-        F.col("cutoff").isNull() | (parts * F.col("score") + F.size(lacking) * F.col("cutoff") >= parts * F.col("cutoff"))
-    )
-    rest = look_up(open_rows.select("query", "id", F.explode(lacking).alias("part")))
-    scores = open_rows.select("query", "id", "score").unionByName(rest.select("query", "id", "score"))
-    scores = scores.groupBy("query", "id").agg(F.sum("score").alias("score"))
-    return keep_first(scores, k, ["query"], best_first).select(F.col("query").alias("query_id"), "rank", "id", "score")
+    return keep_first(full_scores(collected), k, ["query"], best_first).select(F.col("query").alias("query_id"), "rank", "id", "score")
