@@ -9,12 +9,12 @@ closed set: the model has ``BUCKETS`` counts for each and is held by every task.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ BUCKETS = 1 << 14
 UNDETERMINED = "und"
 # A winner whose probability is below this is reported as ambiguous.
 SURE = 0.75
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _NO_LETTERS = bytes(code if code >= 0x80 or chr(code).isalpha() else 0x20 for code in range(256))
 
 

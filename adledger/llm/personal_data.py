@@ -1,7 +1,8 @@
 """Replace personal data and credentials in texts by surrogates.
 
-A surrogate has the type and format of what it stands for and depends only on the key and the entity:
-the same person, number or address gets the same surrogate everywhere. Numbers are permuted within
+A surrogate has the type and format of what it stands for, and the same person, number or address gets
+the same surrogate everywhere. It depends on the key and the entity; names also depend on how long all
+invented words of the corpus must be. Numbers are permuted within
 their own format, so different ones never meet. Names and mail addresses become invented words that
 fit the script and the gender of the title; they are checked over the whole corpus and get longer
 until no two entities share one. A person's names are also replaced where the same text has them
@@ -24,25 +25,31 @@ NEUTRAL = ["Dr", "Prof", "Professor"]
 SECRET_LABELS = ["token", "secret", "password", "passwd", "pwd", "api[_ -]?key", "access[_ -]?key", "private[_ -]?key"]
 
 _TITLES = "|".join(sorted(MALE + FEMALE + NEUTRAL, key=len, reverse=True))
-# A name in the genitive ("Smith's") ends before the apostrophe.
-_NAME_PART = r"(?:\p{Lu}\.[ -]?)*\p{Lu}(?:[\p{L}-]|['’](?=\p{L})(?!s(?!\p{L})))+"
+# A name in the genitive ("Smith's") ends before the apostrophe. Repetitions that may be long never give
+# back what they took, since Java would need a stack frame for each turn.
+_NAME_PART = r"(?:\p{Lu}\.[ -]?)*+\p{Lu}(?:[\p{L}-]|['’](?=\p{L})(?!s(?!\p{L})))++"
 # Patterns of the entity types, in order of precedence.
 PATTERNS = {
-    "secret": rf"\b(?i:{'|'.join(SECRET_LABELS)})\b[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?(?=[^\s\"']*\d)[^\s\"']{{6,}}|\bAKIA[0-9A-Z]{{16}}\b|\bgh[opsu]_[A-Za-z0-9]{{36}}\b",
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "person": rf"(?<!\p{{L}})(?:{_TITLES})\.? {_NAME_PART}(?: {_NAME_PART})*",
+    "secret": rf"\b(?i:{'|'.join(SECRET_LABELS)})\b[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?(?=[^\s\"']*\d)[^\s\"']{{6,}}"
+    # A password needs no digit, unless it is a word about passwords.
+    r"|\b(?i:password|passwd|pwd)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?!(?i:required|protected|incorrect|invalid|optional|missing|forgotten|expired|changed)\b)[^\s\"']{6,}"
+    rf"|\bAKIA[0-9A-Z]{{16}}\b|\bgh[opsu]_[A-Za-z0-9]{{36}}\b",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,126}\.[A-Za-z]{2,}",
+    "person": rf"(?<!\p{{L}})(?:{_TITLES})\.? {_NAME_PART}(?: {_NAME_PART})*+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,3})?\b",
+    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\d+])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2,3}(?:[ -]\d{1,4})?|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)|(?<![\d+])\+\d{8,15}(?!\d)"
+    # Three groups of digits are a number if they start with a prefix, a zero or a bracket, or have the lengths 3, 3 and 4.
+    "phone": r"(?<![\d+.,])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])|\(\d{2,4}\)[ .-]?|0\d{1,3}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)"
+    r"|(?<![\d+.,])\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)|(?<![\d+])\+\d{8,15}(?!\d)"
     # Groups of two digits, and numbers that are undivided after the area code.
     r"|(?<![\d+.,])(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d|0\d)(?:[ .-]\d{2}){4}(?!\d)"
     r"|(?<![\d+.,])(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?[1-9]\d{1,4}|\(?0\d{2,4}\)?)[ /-]{1,3}\d{5,9}(?!\d)",
 }
 _ANY = "|".join(PATTERNS.values())
-# Every entity holds a digit or an at sign or starts with a title.
-_HINT = rf"[@0-9]|(?:{_TITLES})\.? \p{{Lu}}"
+# Every entity holds a digit or an at sign, or starts with a title or the label of a password.
+_HINT = rf"[@0-9]|(?i:password|passwd|pwd)|(?:{_TITLES})\.? \p{{Lu}}"
 # Consonants and vowels of invented words, then the endings of given names and of surnames: female, male and others.
 _LATIN = ("bcdfghklmnprstvz", "aeio", ("na", "ro", "len"), ("", "", ""))
 _CYRILLIC = ("бвгдзклмнпрстфхц", "аеио", ("на", "р", "ль"), ("ва", "в", "ко"))
@@ -107,12 +114,28 @@ def _number_surrogate(key: str, entity: Column, kept: int, changed: int) -> Colu
     return let(F.regexp_replace(entity, r"\D", ""), build)
 
 
+# Address ranges (first octet pair, number of such pairs) that stand for private networks and hosts themselves.
+_OWN_NETWORKS = [(10 << 8, 256), ((172 << 8) + 16, 16), ((192 << 8) + 168, 1), (127 << 8, 256)]
+
+
 def _ip_surrogate(key: str, entity: Column) -> Column:
+    """Addresses are permuted within the private network they belong to, and the others among themselves."""
+
+    def own_network(high: Column, choose: Callable[[int, int], object], otherwise: object) -> Column:
+        found = F.when(F.lit(False), F.lit(otherwise))
+        for start, size in _OWN_NETWORKS:
+            found = found.when(high.between(start, start + size - 1), F.lit(choose(start, size)))
+        return found.otherwise(F.lit(otherwise))
+
     def build(part: Column) -> Column:
         pair = lambda i: part[i].cast("long") * 256 + part[i + 1].cast("long")
-        mixed = _mix(key, F.lit(1 << 16), F.lit(1 << 16), pair(0), pair(2))
+        start, size = own_network(pair(0), lambda start, _: start, 0), own_network(pair(0), lambda _, size: size, 1 << 16)
+        mix = lambda high, low: _mix(key, F.lit(1 << 16), size, high, low)
+        # An outside address that lands in a private network is permuted on until it is out again.
+        again = lambda m, _: F.when((size == 1 << 16) & own_network(m["high"], lambda *_: True, False), mix(m["high"], m["low"])).otherwise(m)
+        mixed = F.aggregate(F.sequence(F.lit(1), F.lit(8)), mix(pair(0) - start, pair(2)), again)
         octets = lambda n: (F.floor(n / 256).cast("string"), (n % 256).cast("string"))
-        return let(mixed, lambda m: F.concat_ws(".", *octets(m["high"]), *octets(m["low"])))
+        return let(mixed, lambda m: F.concat_ws(".", *octets(m["high"] + start), *octets(m["low"])))
 
     return let(F.split(entity, r"\."), build)
 
@@ -170,11 +193,20 @@ def _secret_surrogate(key: str, entity: Column) -> Column:
     return let(F.substring(entity, F.length(label) + 1, F.length(entity)), build)
 
 
+def _is_iban(entity: Column) -> Column:
+    """Whether the check digits are right: with letters as numbers and its start at the end, the rest by 97 is 1."""
+    text = F.replace(entity, F.lit(" "))
+    turned = F.concat(F.substring(text, F.lit(5), F.length(text)), F.substring(text, F.lit(1), F.lit(4)))
+    add = lambda rest, char: F.when(char <= "9", rest * 10 + char.try_cast("int")).otherwise(rest * 100 + F.ascii(char) - 55) % 97
+    return F.aggregate(F.split(turned, ""), F.lit(0), add) == 1
+
+
 def entity_type(entity: Column) -> Column:
-    """The first type whose pattern the whole entity fits."""
+    """The first type whose pattern the whole entity fits, with right check digits; null if there is none."""
+    checks = {"iban": _is_iban(entity), "card": F.call_function("luhn_check", F.regexp_replace(entity, r"[ -]", ""))}
     kind = F.when(entity.isNull(), None)
     for name, pattern in PATTERNS.items():
-        kind = kind.when(entity.rlike(f"^(?:{pattern})$"), name)
+        kind = kind.when(entity.rlike(f"^(?:{pattern})$") & checks.get(name, F.lit(True)), name)
     return kind
 
 
@@ -201,7 +233,7 @@ def _surrogate(key: str, entity: Column, syllables: int) -> Column:
 
 
 def find_entities(text: Column) -> Column:
-    """All entities of a text in order; none for a null text."""
+    """All that looks like an entity in a text, in order; none for a null text. Some may lack right check digits."""
     return F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
@@ -268,7 +300,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", out
         joined = let(surrogates, lambda new: _weave(_replace_mentions(between, found, new), new))
         return F.when(F.size(found) > 0, joined).otherwise(text)
 
-    result: Callable[[Column], Column] = lambda found: F.struct(rebuild(found).alias("text"), F.transform(found, entity_type).alias("types"))
+    result: Callable[[Column], Column] = lambda found: F.struct(rebuild(found).alias("text"), F.array_compact(F.transform(found, entity_type)).alias("types"))
     return (
         docs.withColumn("__found", let(find_entities(text), result))
         .withColumn(text_col, F.col("__found.text"))

@@ -7,6 +7,7 @@ operators' results and derive digests of long ones.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ ADDRESS_RULES = [
     (url_filter.ALLOW, "org/fr/"),
 ]
 
-# Surrogates of personal data depend on this key; whoever publishes texts sets a secret one.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "default")
+# Surrogates of personal data depend on this secret. Without one, they can't be told again in a later session.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
