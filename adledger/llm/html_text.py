@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import islice
 
 import pyarrow as pa
@@ -94,20 +95,37 @@ def _named_words(names: str) -> set[str]:
     return words
 
 
-def _open(tag: str, attributes: str, parent: _Element | None) -> _Element:
+@dataclass
+class _Start:
+    """What a start tag tells of its element, wherever it stands."""
+
+    name: str  # tag and classes
+    hidden: bool
+    comments: bool
+    furniture: bool
+    boilerplate: bool
+
+
+@lru_cache(maxsize=1 << 14)
+def _read_start(tag: str, attributes: str) -> _Start:
     found = {name.lower(): value.strip("\"'").lower() for name, value in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
     is_page = tag in ("html", "body")
     words = set() if is_page else _named_words(f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}")
-    comments = bool(parent and parent.comments) or bool(words & _COMMENT_WORDS)
-    in_article = bool(parent and parent.in_article) or (tag == "article" and not comments)
     hidden = "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
-    furniture = (tag == "header" or bool(words & _HEADER_WORDS)) and not in_article
     # An article element is no boilerplate for its class alone, unless readers wrote it.
-    doubtful = tag in _SELDOM_TEXT or furniture or bool(words & (_COMMENT_WORDS if tag in ("article", "main") else _BOILERPLATE_WORDS))
-    # Inside a line, a name is all there is to go by.
-    hidden |= bool(parent and parent.hidden) or tag in _NEVER_TEXT or (doubtful and tag not in _BLOCKS and "-" not in tag)
+    boilerplate = tag in _SELDOM_TEXT or bool(words & (_COMMENT_WORDS if tag in ("article", "main") else _BOILERPLATE_WORDS))
     classes = "".join(sorted(f".{name}" for name in set(re.sub(r"\d+", "", found.get("class", "")).split())))
-    return _Element(tag, f"{parent.path if parent else ''}/{tag}{classes}", parent, hidden, doubtful, comments, in_article, parent.depth + 1 if parent else 0)
+    return _Start(f"/{tag}{classes}", hidden or tag in _NEVER_TEXT, bool(words & _COMMENT_WORDS), tag == "header" or bool(words & _HEADER_WORDS), boilerplate)
+
+
+def _open(tag: str, attributes: str, parent: _Element | None) -> _Element:
+    start = _read_start(tag, attributes)
+    comments = start.comments or bool(parent and parent.comments)
+    in_article = bool(parent and parent.in_article) or (tag == "article" and not comments)
+    doubtful = start.boilerplate or (start.furniture and not in_article)
+    # Inside a line, a name is all there is to go by.
+    hidden = start.hidden or bool(parent and parent.hidden) or (doubtful and tag not in _BLOCKS and "-" not in tag)
+    return _Element(tag, f"{parent.path if parent else ''}{start.name}", parent, hidden, doubtful, comments, in_article, parent.depth + 1 if parent else 0)
 
 
 def _markup(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
