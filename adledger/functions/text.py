@@ -23,7 +23,7 @@ _WS = "[\\s\\x1c-\\x1f]"
 _TRIM_RE = f"(?U)^{_WS}+|{_WS}+$"
 _WS_RUN_RE = f"(?U){_WS}+"
 _ALL_WS_RE = f"(?U){_WS}"
-_VISIBLE_RE = "(?U)[^\\s\\x1c-\\x1f]"
+VISIBLE_RE = "(?U)[^\\s\\x1c-\\x1f]"
 
 # A date written as 4, 1-2 and 1-2 digits separated by '.', '-' or '/', with optional
 # white space after a separator. Only the first occurrence in a cell is considered.
@@ -48,7 +48,7 @@ def has_visible_cell(cells) -> Column:
     One regex find over the joined cells instead of a trim per cell in a lambda: the
     expression is compiled with the rest of the stage, which matters when it filters a scan.
     """
-    return F.array_join(col_(cells), "").rlike(_VISIBLE_RE)
+    return F.array_join(col_(cells), "").rlike(VISIBLE_RE)
 
 
 def control_text(c) -> Column:

@@ -245,7 +245,8 @@ def rectangularize_grids(spark, base):
 
 
 def high_water_marks(spark, base):
-    return _job(spark, base).marks
+    job = _job(spark, base)
+    return inc.high_water_marks(job.history, job.tab_roles, job.tab_count)
 
 
 def history_key_duplicates(spark, base):

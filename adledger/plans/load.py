@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import KEY_SEPARATOR, control_text, month_label, norm_report, parse_report_date, remove_vat_cell, week_label, year_label
 from ..operators import incremental as inc
-from ..operators.placement import history_occupancy, place_batches
+from ..operators.placement import place_batches
 from ..operators.reports import DAILY, load_report_config
 from ..operators.routing import book_policy, file_requests, resolve_destinations
+from ..operators.row_index import date_marks, index_rows
 from ..operators.schema import ZERO_WIDTH, header_catalog, normalize_headers, resolve_layouts, target_roles
 from ..session import broadcast_within, materialize
 from ..sources.landing import Landing
@@ -245,9 +246,17 @@ class LoadJob:
         roles = target_roles(self.tabs.select("headers"), self.vocab)
         return self.tabs.join(roles, "headers").select("target_id", "headers", "role_pos_all", "date_pos")
 
+    @cached_property
+    def row_index(self) -> DataFrame:
+        """Index of all stored rows, from one pass over them (checkpointed)."""
+        dates = broadcast_within(self.tab_roles.select("target_id", "date_pos"), self.tab_count)
+        dated = self.history.join(dates, "target_id").withColumn("report_date", inc.report_date_of(F.col("cells"), F.col("date_pos")))
+        return materialize(index_rows(dated))
+
     @cached_property
     def marks(self) -> DataFrame:
-        return inc.high_water_marks(self.history, self.tab_roles, self.tab_count)
+        """Latest stored date of every tab, NULL without one."""
+        return self.tabs.select("target_id").join(date_marks(self.row_index), "target_id", "left")
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -323,18 +332,8 @@ class LoadJob:
 
     def placed(self, appended: DataFrame) -> DataFrame:
         """Appended rows with their new sheet row number."""
-        batches = appended.groupBy("dest", "path", "file_seq").agg(
-            F.count(F.lit(1)).alias("n"), F.count("report_date").alias("k"), F.max("report_date").alias("max_date")
-        )
-        first_files = self.accepted.groupBy("dest", "target_id").agg(
-            F.min_by(F.struct("start_col", "width", "date_pos"), "file_seq").alias("w")
-        ).select("dest", "target_id", "w.start_col", "w.width", "w.date_pos")
-        windows = first_files.filter(F.col("target_id").isNotNull()).join(
-            self.tab_roles.select("target_id", F.col("date_pos").alias("stored_date_pos")), "target_id"
-        ).select("dest", "target_id", "start_col", "width", F.col("stored_date_pos").alias("date_pos"))
-        occ = history_occupancy(self.history, windows, self.marks, self.tab_count)
-        marks = first_files.join(self.marks, "target_id", "left").select("dest", "mark")
-        starts = place_batches(batches, occ, marks)
+        targets = self.accepted.select("dest", "target_id").distinct()
+        starts = place_batches(appended, targets, self.row_index, self.marks, self.file_count)
         return appended.join(starts, ["dest", "path"]).withColumn("new_row_no", (F.col("start_row") + F.col("seq") - 1).cast("bigint"))
 
     def window_cells(self, appended: DataFrame) -> DataFrame:
