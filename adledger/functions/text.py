@@ -162,6 +162,11 @@ def parse_report_date(c) -> Column:
     return F.when((y != "") & (y != "0000"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def seoul_time(instant) -> Column:
+    """Wall-clock time in Seoul, by which files and runs are dated, of an instant such as a file's time."""
+    return F.convert_timezone(None, F.lit("Asia/Seoul"), col_(instant))
+
+
 def year_label(d) -> Column:
     return F.when(col_(d).isNotNull(), F.year(col_(d)).cast("string")).otherwise(F.lit(""))
 

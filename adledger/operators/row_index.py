@@ -26,11 +26,11 @@ def is_filled(filled, start_col, width) -> Column:
     return F.contains(F.substring(filled, start_col, F.greatest(width, F.lit(0))), F.lit("1"))
 
 
-def index_rows(rows: DataFrame) -> DataFrame:
-    """Index of ``rows``: target_id, row_no, cells, report_date."""
+def index_rows(rows: DataFrame, *also: str) -> DataFrame:
+    """Index of ``rows``: target_id, row_no, cells, report_date, and any columns ``also`` to tell apart."""
     bit = F.expr(f"shiftleft(1L, cast(row_no % {ROWS_PER_ENTRY} as int))")
     entry = F.floor(F.col("row_no") / ROWS_PER_ENTRY).alias("entry")
-    return rows.groupBy("target_id", "report_date", filled_columns("cells").alias("filled"), entry).agg(F.bit_or(bit).alias("rows"))
+    return rows.groupBy(*also, "target_id", "report_date", filled_columns("cells").alias("filled"), entry).agg(F.bit_or(bit).alias("rows"))
 
 
 def date_marks(index: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from ..operators import restatement
 from ..operators import routing as rt
 from ..operators import schema as sch
 from ..session import broadcast_within
-from ..sinks.store import HistoryStore, append_only_write, scratch_store_path
+from ..sinks.store import HistoryStore, append_only_write, scratch_store_path, window_of_stored
 from ..sources import history as hist
 from ..sources import landing as land
 from ..sources.tables import Tables
@@ -472,23 +472,20 @@ def dry_run_report_files(spark, base):
     return job.outcomes(job.verdicts, dry_run=True)
 
 
+def _load(t: Tables, store: HistoryStore, batch_id: str) -> runplan.Load:
+    return runplan.Load(t, store, [batch_id], clock(t))
+
+
 def load_report_files(spark, base):
-    job = _job(spark, base)
-    store = HistoryStore(spark, scratch_store_path(spark, "load"))
-    land.write_manifest(job.landing, store.root)
-    return runplan.load_files(job, store, batch_id="load", as_of=clock(job.t))
+    load = _load(_tables(spark, base), HistoryStore(spark, scratch_store_path(spark, "load")), "load")
+    land.write_manifest(load.landing, load.store.root)
+    return load.commit()
 
 
 def append_rows(spark, base):
-    job = _job(spark, base)
     store = HistoryStore(spark, scratch_store_path(spark, "append"))
-    runplan.load_files(job, store, batch_id="append", as_of=clock(job.t))
-    return store.batch("append").select("target_id", "row_no", _window_of_stored().alias("cells"), "report_date", "loaded_on", "batch_id")
-
-
-def _window_of_stored():
-    """The cells of a stored row that its load wrote; stored rows have the full width of their tab."""
-    return F.slice("cells", F.col("start_col"), F.greatest("width", F.lit(0)))
+    _load(_tables(spark, base), store, "append").commit()
+    return store.batch("append").select("target_id", "row_no", window_of_stored().alias("cells"), "report_date", "loaded_on", "batch_id")
 
 
 def load_batch_retry(spark, base):
@@ -496,8 +493,8 @@ def load_batch_retry(spark, base):
     t, batch_id = _tables(spark, base), "retry-1"
     store = HistoryStore(spark, scratch_store_path(spark, "retry"))
     for _ in range(2):
-        runplan.load_files(runplan.job_on_store(t, store, batch_id), store, batch_id=batch_id, as_of=clock(t))
-    added = store.batch(batch_id).select("target_id", "row_no", _window_of_stored().alias("cells"), "batch_id")
+        _load(t, store, batch_id).commit()
+    added = store.batch(batch_id).select("target_id", "row_no", window_of_stored().alias("cells"), "batch_id")
     stored = t.sheet_rows.select(F.col("target_id").cast("bigint").alias("target_id"), "row_no", "cells", F.lit(None).cast("string").alias("batch_id"))
     tabs = t.sheet_tabs.select(F.col("target_id").cast("bigint").alias("target_id"), "book_id", "tab", F.lit(False).alias("is_new")).unionByName(
         store.targets().select("target_id", "book_id", "tab", F.lit(True).alias("is_new"))
@@ -507,6 +504,16 @@ def load_batch_retry(spark, base):
     )
 
 
+def overlapping_loads(spark, base):
+    """Two loads of all files that both read history before either commits, and the outcome of each file in both."""
+    t, store = _tables(spark, base), HistoryStore(spark, scratch_store_path(spark, "overlap"))
+    loads = {name: _load(t, store, name) for name in ("first", "second")}
+    for load in loads.values():
+        load.judge()
+    outcomes = [load.commit().withColumn("batch_id", F.lit(name)) for name, load in loads.items()]
+    return outcomes[0].unionByName(outcomes[1]).drop("target_id").select("batch_id", "*")
+
+
 def classify_outcomes(spark, base):
     job = _job(spark, base)
     return runplan.classify_outcomes(job, report_day(job.landing), dry_run=False)
@@ -524,6 +531,13 @@ def run_all_accounts(spark, base):
     return items.where("kind = 'job'").select(*runplan.OUTCOME_COLUMNS)
 
 
+def catch_up_runs(spark, base, days: DataFrame | None = None):
+    """Run the deliveries of ``days`` (column day), by default of all days that files have landed for."""
+    t = _tables(spark, base)
+    store = HistoryStore(spark, scratch_store_path(spark, "catch-up"))
+    return runplan.catch_up(t, store, report_days(land.Landing(t.landing_files)) if days is None else days, clock(t))
+
+
 def run_selected_accounts(spark, base, ids: DataFrame | None = None, dry_run: bool = False):
     """Run the day's reports of the accounts in ``ids`` (column account_id), by default of those whose last run failed."""
     t = _tables(spark, base)

@@ -26,9 +26,11 @@ from ..operators import incremental as inc
 from ..operators.placement import place_batches
 from ..operators.reports import DAILY, load_report_config
 from ..operators.routing import book_policy, file_requests, resolve_destinations
-from ..operators.row_index import date_marks, index_rows
+from ..operators.row_index import INDEX_SCHEMA, date_marks, index_rows
 from ..operators.schema import ZERO_WIDTH, header_catalog, normalize_headers, resolve_layouts, target_roles
 from ..session import broadcast_within, materialize
+from ..sinks.keys import BEFORE_STORE, known_keys
+from ..sinks.store import HistoryStore
 from ..sources.landing import Landing
 from ..sources.tables import Tables
 
@@ -56,19 +58,17 @@ class LoadJob:
         self,
         tables: Tables,
         files: DataFrame | None = None,
-        history: DataFrame | None = None,
-        extra_tabs: DataFrame | None = None,
+        store: HistoryStore | None = None,
         file_order: DataFrame | None = None,
+        landing: Landing | None = None,
     ):
-        """``history`` (target_id, row_no, cells) replaces the stored rows, and ``extra_tabs``
-        (target_id, book_id, tab, headers) adds destination tabs, when earlier loads have
-        appended to the stored tables (as in streaming ingestion). ``file_order`` (path,
-        file_seq) replaces the order of download."""
+        """With a ``store``, tabs and rows that earlier loads have added to it count like stored ones.
+        ``file_order`` (path, file_seq) replaces the order of download, and ``landing`` both it
+        and ``files``, when they are decoded already."""
         self.t = tables
         self.spark = tables.spark
-        self.landing = Landing(files if files is not None else tables.landing_files, file_order)
-        self._history = history
-        self._extra_tabs = extra_tabs
+        self.landing = landing or Landing(files if files is not None else tables.landing_files, file_order)
+        self.store = store
 
     def in_order(self) -> LoadJob:
         """The job as its files meet the tabs when loaded one after another.
@@ -84,8 +84,8 @@ class LoadJob:
         files = self.jobs.join(first, "dest", "left")
         if files.filter(later).isEmpty():
             return self
-        job = LoadJob(self.t, history=self._history, extra_tabs=self._extra_tabs)
-        job.landing, job.routes = self.landing, self.routes
+        job = LoadJob(self.t, store=self.store, landing=self.landing)
+        job.routes, job.tabs, job.row_index = self.routes, self.tabs, self.row_index
         job.jobs = materialize(files.withColumn("tgt_headers", F.when(later, F.col("_headers")).otherwise(F.col("tgt_headers"))).drop("_seq", "_headers"))
         return job
 
@@ -102,15 +102,14 @@ class LoadJob:
             F.col("tab"),
             F.coalesce("headers", F.array().cast("array<string>")).alias("headers"),
         )
-        if self._extra_tabs is not None:
-            t = t.unionByName(self._extra_tabs.select("target_id", "book_id", "tab", "headers"))
-        return t
+        return t if self.store is None else t.unionByName(self.store.targets().select("target_id", "book_id", "tab", "headers"))
 
     @cached_property
     def history(self) -> DataFrame:
-        """Stored rows of every destination tab: (target_id, row_no, cells)."""
-        h = self._history if self._history is not None else self.t.sheet_rows
-        return h.select(F.col("target_id").cast("bigint").alias("target_id"), F.col("row_no").cast("bigint").alias("row_no"), "cells")
+        """Stored rows of every destination tab, with the ``attempt`` that stored them."""
+        before = F.lit(BEFORE_STORE).alias("attempt")
+        h = self.t.sheet_rows.select(F.col("target_id").cast("bigint").alias("target_id"), F.col("row_no").cast("bigint").alias("row_no"), "cells", before)
+        return h if self.store is None else h.unionByName(self.store.rows().select("target_id", "row_no", "cells", "attempt"))
 
     @cached_property
     def file_count(self) -> int:
@@ -191,8 +190,8 @@ class LoadJob:
     @cached_property
     def incoming(self) -> DataFrame:
         """Decoded rows of accepted files, conformed, keyed and dated (checkpointed)."""
-        f = self.accepted.select(
-            "path", "file_seq", "dest", "target_id", "account_id", "backfill", "mapping", "derive", "label_src",
+        f = self.accepted.withColumn("klist", inc.key_list_id(F.col("role_pos"), F.col("key_roles"))).select(
+            "klist", "path", "file_seq", "dest", "target_id", "account_id", "backfill", "mapping", "derive", "label_src",
             "role_pos", "key_roles", "date_pos", "tgt_headers", "start_col", "width", "tab", "remove_vat", "stamp",
             "has_history",
         )
@@ -239,7 +238,10 @@ class LoadJob:
 
     @cached_property
     def known_keys(self) -> DataFrame:
-        return self.history_keyed.select("target_id", "key")
+        """Keys of the stored rows of routed tabs; a store keeps them for later loads."""
+        if self.store is None:
+            return self.history_keyed.select("target_id", "key")
+        return known_keys(self.store, self.history, self.key_lists, self.file_count)
 
     @cached_property
     def tab_roles(self) -> DataFrame:
@@ -248,10 +250,18 @@ class LoadJob:
 
     @cached_property
     def row_index(self) -> DataFrame:
-        """Index of all stored rows, from one pass over them (checkpointed)."""
-        dates = broadcast_within(self.tab_roles.select("target_id", "date_pos"), self.tab_count)
-        dated = self.history.join(dates, "target_id").withColumn("report_date", inc.report_date_of(F.col("cells"), F.col("date_pos")))
-        return materialize(index_rows(dated))
+        """Index of all stored rows, from one pass over those that a deployment had before its store.
+
+        Batches of the store bring their own index, and the store keeps that of the rows before it.
+        """
+        def build() -> DataFrame:
+            dates = broadcast_within(self.tab_roles.select("target_id", "date_pos"), self.tab_count)
+            dated = self.history.where(F.col("attempt") == BEFORE_STORE).join(dates, "target_id")
+            return index_rows(dated.withColumn("report_date", inc.report_date_of(F.col("cells"), F.col("date_pos"))))
+
+        if self.store is None:
+            return materialize(build())
+        return self.store.kept("index_before", INDEX_SCHEMA, build).unionByName(self.store.index().drop("batch_id", "attempt"))
 
     @cached_property
     def marks(self) -> DataFrame:
@@ -267,7 +277,7 @@ class LoadJob:
     def replayed(self) -> DataFrame:
         """Verdicts of all files loaded one after another in download order (exact)."""
         klist = inc.key_list_id(F.col("role_pos"), F.col("key_roles"))
-        src = self.incoming.withColumn("klist", klist)
+        src = self.incoming
         rows = src.select(
             "path", "row_no", "file_seq", "dest", "target_id", "account_id", "key", "report_date", "backfill",
             (F.col("width") > 0).alias("writes"), inc.tagged_key(F.col("klist"), F.col("key")).alias("tkey"),
@@ -326,7 +336,7 @@ class LoadJob:
         a = a.join(ok_files, "path", "left_semi")
         rows = self.incoming.select(
             "path", "row_no", "dest", "target_id", "file_seq", "cells", "report_date", "start_col", "width", "tab",
-            "remove_vat", "stamp", "tgt_headers", "account_id", "label_date",
+            "remove_vat", "stamp", "tgt_headers", "account_id", "label_date", "key", "klist", "role_pos", "date_pos",
         )
         return inc.order_new_rows(rows.join(a, ["path", "row_no", "dest"]))
 

@@ -12,7 +12,9 @@ from ..operators import monitoring as mon
 from ..operators.accounts import ACCOUNT_COLUMNS, order_accounts, select_accounts, triage_accounts, unknown_account_ids
 from ..operators.reports import REPORT_COLUMNS, expected_deliveries, standardized_pair
 from ..session import materialize
-from ..sinks.store import HistoryStore, append_only_write
+from ..sinks.keys import keep_keys
+from ..sinks.store import HistoryStore, OverlappingLoad, append_only_write
+from ..sources.landing import Landing
 from ..sources.tables import Tables
 from .load import ACTUAL, DRY, FAILED, NO_DATA, LoadJob
 
@@ -71,127 +73,135 @@ def account_snapshot(accounts: DataFrame, run_outcomes: DataFrame, runs: DataFra
     return out.select(*ACCOUNT_COLUMNS)
 
 
-def _new_target_ids(job: LoadJob, appended: DataFrame, store: HistoryStore | None) -> DataFrame:
-    """Ids for destinations registered by this load: after the largest id in use, in order."""
-    new = appended.filter(F.col("target_id").isNull()).select("dest").distinct()
+def _new_tabs(job: LoadJob, appended: DataFrame, store: HistoryStore, batches: list[str]) -> DataFrame:
+    """Tabs that this load registers: dest, new_target_id, book_id, tab, headers, batch_id.
+
+    Ids go on from the largest in use, in order of workbook and tab. A tab that an earlier attempt of
+    these batches registered keeps its id, since later batches may have stored rows under it.
+    """
+    new = appended.filter(F.col("target_id").isNull()).groupBy("dest").agg(F.min_by("batch_id", "file_seq").alias("batch_id"))
     heads = job.accepted.filter(F.col("target_id").isNull() & (F.col("width") > 0) & (F.col("row_count") > 0)).groupBy("dest").agg(
         F.min_by(F.struct("book_id", "tab", "src_headers"), "file_seq").alias("h")
     )
-    new = new.join(heads, "dest").select("dest", "h.book_id", "h.tab", F.col("h.src_headers").alias("headers"))
-    used = job.tabs.select("target_id")
-    if store is not None:
-        used = used.unionByName(store.targets().select("target_id"))
+    new = new.join(heads, "dest").select("dest", "batch_id", "h.book_id", "h.tab", F.col("h.src_headers").alias("headers"))
+    registered = HistoryStore(store.spark, store.root).targets()
+    own = registered.where(F.col("batch_id").isin(*batches)).groupBy("book_id", "tab").agg(F.min("target_id").alias("own_id"))
+    new = materialize(new.join(own, ["book_id", "tab"], "left"))
+    used = job.tabs.select("target_id").unionByName(registered.select("target_id"))
     top = used.agg(F.coalesce(F.max("target_id"), F.lit(0)).alias("_top"))
-    numbered = global_row_number(new, [F.col("book_id").asc(), F.col("tab").asc()], "_n")
-    return numbered.crossJoin(F.broadcast(top)).select("dest", (F.col("_top") + F.col("_n")).alias("new_target_id"), "book_id", "tab", "headers")
+    numbered = global_row_number(new.where(F.col("own_id").isNull()), [F.col("book_id").asc(), F.col("tab").asc()], "_n").crossJoin(F.broadcast(top))
+    columns = ["book_id", "tab", "headers", "batch_id"]
+    return numbered.select("dest", (F.col("_top") + F.col("_n")).alias("new_target_id"), *columns).unionByName(
+        new.where(F.col("own_id").isNotNull()).select("dest", F.col("own_id").alias("new_target_id"), *columns)
+    )
 
 
-def history_rows(job: LoadJob, verdicts: DataFrame, as_of_date, store: HistoryStore | None = None) -> tuple[DataFrame, DataFrame]:
+def history_rows(job: LoadJob, verdicts: DataFrame, as_of_date, store: HistoryStore, batches: list[str], batch_of: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows a load appends and the destination tabs it registers.
 
-    Rows hold the full destination width: window cells (VAT removed where opted in) at their
-    columns, the load date at the stamp column of a stamped row, '' elsewhere.
+    Rows have the full width of their tab, with the cells of the write window (VAT removed where opted
+    in) and '' elsewhere. ``batch_of`` (path, batch_id) names the batch of each file if there are several.
     """
     appended = job.appended(verdicts)
-    placed = job.placed(appended)
-    cells = job.window_cells(placed)
-    stamped = job.stamped(cells, as_of_date)
-    ids = _new_target_ids(job, stamped, store)
-    rows = stamped.join(ids.select("dest", "new_target_id"), "dest", "left")
-
-    def full_cell(i):
-        in_window = (i >= F.col("start_col")) & (i < F.col("start_col") + F.col("width"))
-        letter = inc.column_letter(i)
-        return (
-            F.when(in_window, F.get(F.col("window_cells"), i - F.col("start_col")))
-            .when(F.col("stamp_column").isNotNull() & (letter == F.col("stamp_column")), F.date_format("loaded_on", "yyyy-MM-dd"))
-            .otherwise(F.lit(""))
-        )
-
-    n = F.greatest(F.size("tgt_headers"), F.col("start_col") + F.col("width") - 1)
+    appended = appended.withColumn("batch_id", F.lit(batches[0])) if batch_of is None else appended.join(batch_of, "path")
+    stamped = job.stamped(job.window_cells(job.placed(appended)), as_of_date)
+    tabs = materialize(_new_tabs(job, stamped, store, batches))
+    in_window = lambda i: (i >= F.col("start_col")) & (i < F.col("start_col") + F.col("width"))
+    columns = F.sequence(F.lit(1), F.greatest(F.size("tgt_headers"), F.col("start_col") + F.col("width") - 1))
+    cells = F.transform(columns, lambda i: F.when(in_window(i), F.get("window_cells", i - F.col("start_col"))).otherwise(F.lit("")))
     key_parts = F.map_from_entries(
         F.transform(
             F.split("key", KEY_SEPARATOR),
             lambda p: F.struct(F.regexp_extract(p, "^([^=]*)=", 1).alias("k"), F.regexp_extract(p, "^[^=]*=(.*)$", 1).alias("v")),
         )
     )
-    out = rows.select(
+    rows = stamped.join(tabs.select("dest", "new_target_id"), "dest", "left").withColumn("cells", cells)
+    rows = rows.select(
         F.coalesce("target_id", "new_target_id").alias("target_id"),
         F.col("new_row_no").alias("row_no"),
-        F.transform(F.sequence(F.lit(1), n), full_cell).alias("cells"),
-        F.lit(None).cast("string").alias("key"),
-        F.lit(None).cast("map<string,string>").alias("key_parts"),
+        "cells",
+        "key",
+        F.when(F.col("key") != "", key_parts).alias("key_parts"),
         "report_date",
         "loaded_on",
         "start_col",
         "width",
+        "batch_id",
         "path",
         "dest",
+        inc.report_date_of(F.col("cells"), F.col("date_pos")).alias("stored_date"),
+        "klist",
+        F.forall("role_pos", lambda p: in_window(p["pos"])).alias("whole_key"),
     )
-    keyed = job.incoming.select("path", "row_no", "dest", "key")
-    out = out.drop("key", "key_parts").join(
-        rows.select("path", "dest", F.col("row_no").alias("_src_row"), F.col("new_row_no").alias("row_no")), ["path", "dest", "row_no"]
-    ).join(keyed.withColumnRenamed("row_no", "_src_row"), ["path", "dest", "_src_row"])
-    out = out.withColumn("key_parts", F.when(F.col("key") != "", key_parts))
-    targets = ids.select(F.col("new_target_id").alias("target_id"), "book_id", "tab", "headers")
-    return out, targets
-
-
-def job_on_store(
-    tables: Tables, store: HistoryStore, batch_id: str, files: DataFrame | None = None, file_order: DataFrame | None = None
-) -> LoadJob:
-    """A load of ``batch_id`` that sees the stored tables and what other committed batches added to them."""
-    seen = store.before(batch_id)
-    base = tables.sheet_rows.select(F.col("target_id").cast("bigint").alias("target_id"), F.col("row_no").cast("bigint").alias("row_no"), "cells")
-    return LoadJob(
-        tables,
-        files=files,
-        history=base.unionByName(seen.rows().select("target_id", "row_no", "cells")),
-        extra_tabs=seen.targets().select("target_id", "book_id", "tab", "headers"),
-        file_order=file_order,
-    )
+    return rows, tabs.select(F.col("new_target_id").alias("target_id"), "book_id", "tab", "headers", "batch_id")
 
 
-def load_files(job: LoadJob, store: HistoryStore, batch_id: str, as_of: DataFrame, sequential: bool = False) -> DataFrame:
-    """Run the load: write the accepted rows as one committed batch and return file outcomes.
+class Load:
+    """One load of landed files into a store, safe to run beside others.
 
-    Files are judged against history as it stood before the job, or, with ``sequential``, as
-    if loaded one after another in download order (each file seeing the earlier ones).
+    ``judge`` reads the store and decides what to append; ``commit`` makes it visible at once. If another
+    load has changed the same tabs in between, the files are judged again by what is stored then, so
+    loads that overlap end as if one had followed the other.
     """
-    if sequential:
-        job = job.in_order()
-    verdicts = materialize(job.replayed if sequential else job.verdicts)
-    as_of_date = F.lit(as_of.select(F.to_date("as_of")).first()[0]) if as_of is not None else F.current_date()
-    rows, targets = history_rows(job, verdicts, as_of_date, store.before(batch_id))
-    rows = materialize(rows)
-    store.write_batch(batch_id, rows.select("target_id", "row_no", "cells", "key", "key_parts", "report_date", "loaded_on", "start_col", "width"), targets)
-    outcomes = job.outcomes(verdicts, dry_run=False)
-    new_ids = rows.filter(F.col("dest").startswith("new:")).select("path", F.col("target_id").alias("_new_id")).distinct()
-    return outcomes.join(new_ids, "path", "left").select(
-        "path", F.coalesce("target_id", "_new_id").alias("target_id"), *[c for c in outcomes.columns if c not in ("path", "target_id")]
-    )
 
+    def __init__(
+        self, tables: Tables, store: HistoryStore, batches: list[str], as_of: DataFrame, files: DataFrame | None = None,
+        file_order: DataFrame | None = None, sequential: bool = False, batch_of: DataFrame | None = None,
+    ):
+        """Files are judged against history as it stood before the load or, with ``sequential``, as if
+        loaded one after another. ``as_of`` has the time of the load; rows are stamped with its date."""
+        self.tables, self.store, self.batches, self.batch_of, self.sequential = tables, store, batches, batch_of, sequential
+        self.as_of_date = F.lit(as_of.select(F.to_date("as_of")).first()[0])
+        self.landing = Landing(files if files is not None else tables.landing_files, file_order)
+        self.judged = False
+
+    def judge(self) -> None:
+        seen = self.store.before(*self.batches)
+        job = LoadJob(self.tables, store=seen, landing=self.landing)
+        self.job = job.in_order() if self.sequential else job
+        self.verdicts = materialize(self.job.replayed if self.sequential else self.job.verdicts)
+        rows, tabs = history_rows(self.job, self.verdicts, self.as_of_date, self.store, self.batches, self.batch_of)
+        self.rows, self.new_tabs, self.version, self.judged = materialize(rows), tabs, seen.version, True
+
+    def commit(self) -> DataFrame:
+        """Commit the load and return the outcome of each file."""
+        while True:
+            if not self.judged:
+                self.judge()
+            read = self.job.files.select("target_id").distinct()
+            try:
+                attempt = self.store.write_batches(self.batches, self.rows, self.new_tabs, read, self.version)
+                break
+            except OverlappingLoad:
+                self.judged = False
+        keep_keys(self.store, attempt, self.rows)
+        outcomes = self.job.outcomes(self.verdicts, dry_run=False)
+        new_ids = self.rows.filter(F.col("dest").startswith("new:")).select("path", F.col("target_id").alias("_new_id")).distinct()
+        return outcomes.join(new_ids, "path", "left").select(
+            "path", F.coalesce("target_id", "_new_id").alias("target_id"), *[c for c in outcomes.columns if c not in ("path", "target_id")]
+        )
 
-def jobs_of_day(job: LoadJob, day: DataFrame) -> DataFrame:
-    """Expected deliveries of the day numbered in run order (account priority, report row)."""
-    d = expected_deliveries(job.t.accounts, job.reports, day)
+
+def jobs_of_days(job: LoadJob, days: DataFrame) -> DataFrame:
+    """Expected deliveries of each day, numbered by day and then in run order (account priority, report row)."""
+    d = expected_deliveries(job.t.accounts, job.reports, days)
     pr = order_accounts(job.t.accounts).select(F.col("sheet_row").alias("account_row"), "priority")
-    d = d.join(pr, "account_row", "left")
-    return global_row_number(d, [F.col("priority").asc_nulls_last(), F.col("account_row").asc(), F.col("report_row").asc()], "seq")
+    d = d.join(pr, "account_row", "left").withColumn("account_id", control_text("account_id"))
+    return global_row_number(d, [F.col("day"), F.col("priority").asc_nulls_last(), F.col("account_row").asc(), F.col("report_row").asc()], "seq")
 
 
-def files_of_day(job: LoadJob, day: DataFrame) -> DataFrame:
-    """Landed files downloaded the day after ``day``, with account and standardized report."""
+def files_of_days(job: LoadJob, days: DataFrame) -> DataFrame:
+    """Landed files downloaded the day after one of ``days``, with that day, account and standardized report."""
     std, _ = standardized_pair(control_text("report_name"), F.lit(""))
-    s = job.landing.scan.crossJoin(F.broadcast(day.select(F.col("day").alias("_day"))))
-    s = s.filter(F.to_date("downloaded_at") == F.date_add("_day", 1))
-    return s.select("path", control_text("account_id").alias("account_id"), std.alias("report_name"), "downloaded_at")
+    s = job.landing.scan.withColumn("day", F.date_sub(F.to_date("downloaded_at"), 1)).join(F.broadcast(days.select("day")), "day")
+    return s.select("day", "path", control_text("account_id").alias("account_id"), std.alias("report_name"), "downloaded_at")
 
 
-def deliveries_of_day(job: LoadJob, day: DataFrame) -> DataFrame:
-    """The jobs of the day, each with the latest file that landed for it (``path``, NULL without one)."""
-    latest = files_of_day(job, day).groupBy("account_id", "report_name").agg(F.max_by("path", F.struct("downloaded_at", "path")).alias("path"))
-    return jobs_of_day(job, day).join(latest, ["account_id", "report_name"], "left")
+def deliveries_of_days(job: LoadJob, days: DataFrame) -> DataFrame:
+    """The jobs of each day, each with the latest file that landed for it (``path``, NULL without one)."""
+    keys = ["day", "account_id", "report_name"]
+    latest = files_of_days(job, days).groupBy(*keys).agg(F.max_by("path", F.struct("downloaded_at", "path")).alias("path"))
+    return jobs_of_days(job, days).join(latest, keys, "left")
 
 
 def delivery_outcomes(deliveries: DataFrame, file_outcomes: DataFrame, dry_run: bool) -> DataFrame:
@@ -207,9 +217,24 @@ def delivery_outcomes(deliveries: DataFrame, file_outcomes: DataFrame, dry_run:
     return j.select(*deliveries.columns, status.alias("status"), ok.alias("success"), rows.alias("rows_written"), error.alias("error_code"))
 
 
+def written_once(outcomes: DataFrame, order: DataFrame) -> DataFrame:
+    """``outcomes`` where a file that serves several deliveries adds its rows for the first of them only."""
+    again = (F.col("seq") > F.col("file_seq")) & (F.col("status") == ACTUAL)
+    return outcomes.join(order.select("path", "file_seq"), "path", "left").withColumns({
+        "status": F.when(again, F.lit(NO_DATA)).otherwise(F.col("status")),
+        "rows_written": F.when(again, F.lit(0).cast("bigint")).otherwise(F.col("rows_written")),
+    })
+
+
+def files_in_order(deliveries: DataFrame) -> DataFrame:
+    """The files that deliveries claim, in the order of the first delivery of each: path, file_seq, day."""
+    claimed = deliveries.where(F.col("path").isNotNull())
+    return materialize(claimed.groupBy("path").agg(F.min("seq").cast("bigint").alias("file_seq"), F.min("day").alias("day")))
+
+
 def classify_outcomes(job: LoadJob, day: DataFrame, dry_run: bool) -> DataFrame:
     """Status and error code of every delivery job of the day; failure always wins."""
-    found = delivery_outcomes(deliveries_of_day(job, day), job.outcomes(job.verdicts, dry_run=dry_run), dry_run)
+    found = delivery_outcomes(deliveries_of_days(job, day), job.outcomes(job.verdicts, dry_run=dry_run), dry_run)
     return found.select(*OUTCOME_COLUMNS)
 
 
@@ -218,7 +243,7 @@ def reconcile_deliveries(job: LoadJob, day: DataFrame) -> DataFrame:
     exp = expected_deliveries(job.t.accounts, job.reports, day).select(
         control_text("account_id").alias("account_id"), "report_name"
     ).distinct().withColumn("_exp", F.lit(True))
-    landed = files_of_day(job, day).groupBy("account_id", "report_name").agg(F.count(F.lit(1)).alias("files"))
+    landed = files_of_days(job, day).groupBy("account_id", "report_name").agg(F.count(F.lit(1)).alias("files"))
     j = exp.join(landed, ["account_id", "report_name"], "full_outer")
     status = F.when(F.col("_exp").isNotNull() & F.col("files").isNotNull(), F.lit("present")).when(
         F.col("_exp").isNotNull(), F.lit("missing")
@@ -240,28 +265,23 @@ def run_accounts(
     can't run, and ``unknown`` for a requested id without account row. An empty request means all.
     """
     accounts, unknown = tables.accounts, None
-    deliveries = deliveries_of_day(LoadJob(tables), day)
+    deliveries = deliveries_of_days(LoadJob(tables), day)
     if ids is not None:
         chosen = materialize(select_accounts(accounts, ids).select(F.col("sheet_row").alias("account_row")))
         deliveries = deliveries.join(chosen, "account_row", "left_semi")
         accounts = accounts.join(chosen, F.col("sheet_row") == F.col("account_row"), "left_semi")
         unknown = unknown_account_ids(tables.accounts, ids)
     deliveries = materialize(deliveries)
-    order = materialize(deliveries.where(F.col("path").isNotNull()).groupBy("path").agg(F.min("seq").cast("bigint").alias("file_seq")))
+    order = files_in_order(deliveries)
     files = tables.landing_files.join(order, "path", "left_semi")
     run = clock.select(F.concat(F.date_format("as_of", "yyyyMMdd_HHmmss"), F.lit("_all" if ids is None else "_selected")).alias("run_id"), F.col("as_of").alias("run_at"))
     batch = run.first()
-    job = job_on_store(tables, store, batch["run_id"], files, order)
     if dry_run:
+        job = LoadJob(tables, files, store.before(batch["run_id"]), order)
         outcomes = delivery_outcomes(deliveries, job.outcomes(job.verdicts, dry_run=True), dry_run)
     else:
-        loaded = load_files(job, store, batch["run_id"], clock, sequential=True)
-        outcomes = delivery_outcomes(deliveries, loaded, dry_run).join(order, "path", "left")
-        again = (F.col("seq") > F.col("file_seq")) & (F.col("status") == ACTUAL)
-        outcomes = outcomes.withColumns({
-            "status": F.when(again, F.lit(NO_DATA)).otherwise(F.col("status")),
-            "rows_written": F.when(again, F.lit(0).cast("bigint")).otherwise(F.col("rows_written")),
-        })
+        loaded = Load(tables, store, [batch["run_id"]], clock, files, order, sequential=True).commit()
+        outcomes = written_once(delivery_outcomes(deliveries, loaded, dry_run), order)
     outcomes = materialize(outcomes.select("report_row", *OUTCOME_COLUMNS))
     rejected = mon.rejected_accounts(accounts)
     if unknown is not None:
@@ -285,7 +305,16 @@ def _record_run(
 ) -> None:
     """Write the logs of a run and the account sheet after it; rows outside ``accounts`` stay as they are."""
     batch = run.first()
-    records = outcomes.crossJoin(F.broadcast(run)).select(
+    records = run_records(outcomes.crossJoin(F.broadcast(run)))
+    append_only_write(mon.log_items(records, rejected, F.lit(batch["run_id"]), F.lit(batch["run_at"])), f"{store.root}/logs", ["log"])
+    others = tables.accounts.join(accounts.select("sheet_row"), "sheet_row", "left_anti").select(*ACCOUNT_COLUMNS)
+    snapshot = account_snapshot(accounts, records, run.select("run_id"), clock).unionByName(others)
+    snapshot.write.mode("append").parquet(f"{store.root}/accounts/run_id={batch['run_id']}")
+
+
+def run_records(outcomes: DataFrame) -> DataFrame:
+    """Delivery outcomes, with run_id and run_at, in the form of recorded run outcomes."""
+    return outcomes.select(
         F.col("seq").alias("outcome_id"),
         "run_id",
         "run_at",
@@ -304,7 +333,29 @@ def _record_run(
         "error_code",
         F.col("error_code").alias("error_message"),
     )
-    append_only_write(mon.log_items(records, rejected, F.lit(batch["run_id"]), F.lit(batch["run_at"])), f"{store.root}/logs", ["log"])
-    others = tables.accounts.join(accounts.select("sheet_row"), "sheet_row", "left_anti").select(*ACCOUNT_COLUMNS)
-    snapshot = account_snapshot(accounts, records, run.select("run_id"), clock).unionByName(others)
-    snapshot.write.mode("append").parquet(f"{store.root}/accounts/run_id={batch['run_id']}")
+
+
+def catch_up(tables: Tables, store: HistoryStore, days: DataFrame, clock: DataFrame) -> DataFrame:
+    """Run the deliveries of several missed days, each day reading what earlier days stored.
+
+    All days are judged in one plan, as if their files were loaded one after another, and committed
+    together, each day as a batch of its own. Repeating days replaces their batches; running a range in
+    several parts gives the same rows. Each day gets its entries in the download and error logs. One row
+    per day and delivery is returned, with or without a file.
+    """
+    days = materialize(days.select("day").distinct())
+    batch = F.concat(F.lit("day-"), F.col("day").cast("string")).alias("batch_id")
+    names = [row[0] for row in days.select(batch).orderBy("batch_id").collect()]
+    deliveries = materialize(deliveries_of_days(LoadJob(tables), days))
+    order = files_in_order(deliveries)
+    files = tables.landing_files.join(order, "path", "left_semi")
+    load = Load(tables, store, names, clock, files, order.select("path", "file_seq"), sequential=True, batch_of=order.select("path", batch))
+    outcomes = materialize(written_once(delivery_outcomes(deliveries, load.commit(), dry_run=False), order))
+    runs = days.crossJoin(F.broadcast(clock)).select(
+        "day", F.concat(F.date_format("day", "yyyyMMdd"), F.lit("_catchup")).alias("run_id"), F.col("as_of").alias("run_at")
+    )
+    rejected = mon.rejected_accounts(tables.accounts).crossJoin(F.broadcast(runs.withColumnsRenamed({"run_id": "_rid", "run_at": "_rat"})))
+    logs = mon.log_items(run_records(outcomes.join(F.broadcast(runs), "day")), rejected, F.col("_rid"), F.col("_rat"))
+    append_only_write(logs, f"{store.root}/logs", ["log"])
+    return outcomes.select("day", "account_row", "report_row", "account_id", "report_name", "path", "status", "rows_written", "error_code")
+

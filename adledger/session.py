@@ -95,3 +95,20 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
+
+
+# Most values of a column that are named one by one in the filter of a scan.
+NAMED_VALUES = 10_000
+
+
+def among(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` occurs in ``wanted``.
+
+    Few values become a filter of the scan, which then skips files and row groups without them.
+    """
+    from pyspark.sql import functions as F
+
+    found = wanted.select(column).distinct().limit(NAMED_VALUES + 1).collect()
+    if len(found) > NAMED_VALUES:
+        return df.join(wanted.select(column).distinct(), column, "left_semi")
+    return df.where(F.col(column).isin([row[0] for row in found]))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.sequence import global_row_number
-from ..functions.text import ws_trim
+from ..functions.text import seoul_time, ws_trim
 from ..session import materialize, ship_package
 from .decoders import decode_file
 
@@ -31,7 +31,7 @@ STEM_RE = "^([^_]+)_(.+)_([0-9]{8}_[0-9]{6})$"
 def read_landing_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """A landing folder as a binary-file listing with the landing table's column names."""
     df = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(path)
-    return df.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    return df.select("path", seoul_time("modificationTime").alias("modification_time"), "length", "content")
 
 
 def scan_report_files(files: DataFrame) -> DataFrame:

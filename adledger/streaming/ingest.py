@@ -16,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.run import job_on_store, load_files
-from ..sinks.store import HistoryStore
-from ..sources.tables import LANDING_FILES, Tables
+from ..functions.text import seoul_time
+from ..plans.run import Load
+from ..sinks.store import HistoryStore, window_of_stored
+from ..sources.landing import Landing
+from ..sources.tables import Tables
 
 
 def micro_batch_loader(tables: Tables, store: HistoryStore, outcomes_path: str):
@@ -27,9 +29,8 @@ def micro_batch_loader(tables: Tables, store: HistoryStore, outcomes_path: str):
     def load(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("path", "modification_time", "length", "content")
         name = f"stream-{batch_id:012d}"
-        job = job_on_store(tables, store, name, files)
         clock = files.agg(F.max("modification_time").alias("as_of"))
-        outcomes = load_files(job, store, batch_id=name, as_of=clock, sequential=True)
+        outcomes = Load(tables, store, [name], clock, files, sequential=True).commit()
         outcomes.withColumn("micro_batch", F.lit(batch_id)).write.mode("append").parquet(f"{outcomes_path}/micro_batch={batch_id}")
 
     return load
@@ -56,25 +57,19 @@ def ingest_stream(
         .start()
     )
     query.awaitTermination()
-    return store.rows().select("target_id", "row_no", "cells", "report_date", "batch_id")
+    return store.rows().select("target_id", "row_no", window_of_stored().alias("cells"), "report_date", "batch_id")
 
 
-def landing_table_stream(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
-    """The landing table's Parquet data as a stream of new files.
+def stage_arrivals(files: DataFrame, folder: str, parts: int = 1) -> None:
+    """Write a landing listing as ``parts`` files, one after another in the order of download.
 
-    The table is either a folder of Parquet files or a single Parquet file; a single file is
-    watched through its parent folder with a file-name filter.
+    A stream over ``folder`` takes older files first, so it meets the listing in this order.
     """
-    import os
-
-    path = f"{base.rstrip('/')}/{LANDING_FILES}.parquet"
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+    order = Landing(files).file_seq
+    ordered = files.join(order, "path")
+    part = F.floor((F.col("file_seq") - 1) * parts / order.count())
+    for number in range(parts):
+        ordered.where(part == number).drop("file_seq").coalesce(1).write.mode("append").parquet(folder)
 
 
 def landing_folder_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -83,10 +78,17 @@ def landing_folder_stream(spark: SparkSession, folder: str, files_per_batch: int
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     df = reader.load(folder)
-    return df.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    return df.select("path", seoul_time("modificationTime").alias("modification_time"), "length", "content")
 
 
-def ingest_table_as_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """Stream the landing table of ``base`` into a fresh store under ``root``."""
-    tables = Tables(spark, base)
-    return ingest_stream(spark, tables, landing_table_stream(spark, base), f"{root}/store", f"{root}/checkpoint")
+def ingest_table_as_stream(spark: SparkSession, base: str, root: str, parts: int = 1) -> DataFrame:
+    """Stream the landing table of ``base`` in ``parts`` micro-batches into a store under ``root``.
+
+    Calling it again with the same ``root`` loads only what has not been loaded.
+    """
+    tables, arrivals = Tables(spark, base), f"{root}/arrivals"
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(arrivals)
+    if not hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path):
+        stage_arrivals(tables.landing_files, arrivals, parts)
+    stream = spark.readStream.schema(tables.landing_files.schema).option("maxFilesPerTrigger", 1).parquet(arrivals)
+    return ingest_stream(spark, tables, stream, f"{root}/store", f"{root}/checkpoint")

@@ -21,7 +21,7 @@ def _folder(data_dir):
 
 
 def _load(tables, store, batch_id):
-    run.load_files(run.job_on_store(tables, store, batch_id), store, batch_id=batch_id, as_of=catalog.clock(tables))
+    run.Load(tables, store, [batch_id], catalog.clock(tables)).commit()
     return sorted((r.target_id, r.row_no, tuple(r.cells), r.batch_id) for r in store.rows().collect())
 
 
