@@ -211,15 +211,15 @@ def scan_report_files(spark, base):
 
 
 def read_report_csv(spark, base):
-    return land.read_report_csv(land.Landing(_tables(spark, base).landing_files))
+    return land.read_report_csv(_tables(spark, base).landing_files)
 
 
 def read_report_xlsx(spark, base):
-    return land.read_report_xlsx(land.Landing(_tables(spark, base).landing_files))
+    return land.read_report_xlsx(_tables(spark, base).landing_files)
 
 
 def read_report_zip(spark, base):
-    return land.read_report_zip(land.Landing(_tables(spark, base).landing_files))
+    return land.read_report_zip(_tables(spark, base).landing_files)
 
 
 def file_manifest(spark, base):
@@ -313,16 +313,10 @@ def conform_rows(spark, base):
     return _job(spark, base).incoming.select("path", "row_no", "target_id", "cells")
 
 
-def _writable_files(job: LoadJob) -> DataFrame:
-    out = job.outcomes(job.verdicts, dry_run=True)
-    return out.filter(F.col("error_code") != sch.ZERO_WIDTH).select("path")
-
-
 def project_write_window(spark, base):
     job = _job(spark, base)
-    rows = job.incoming.join(_writable_files(job), "path", "left_semi")
-    window = F.slice("cells", F.col("start_col"), F.greatest(F.col("width"), F.lit(0)))
-    return rows.select("path", "row_no", "target_id", "start_col", "width", F.when(F.col("width") > 0, window).otherwise(F.array().cast("array<string>")).alias("cells"))
+    rows = job.incoming.where(F.col("width") > 0)  # a file with rows but no column to write them to is rejected
+    return rows.select("path", "row_no", "target_id", "start_col", "width", F.slice("cells", F.col("start_col"), F.col("width")).alias("cells"))
 
 
 def add_calendar_labels(spark, base):
@@ -541,14 +535,13 @@ def catch_up_runs(spark, base, days: DataFrame | None = None):
 def run_selected_accounts(spark, base, ids: DataFrame | None = None, dry_run: bool = False):
     """Run the day's reports of the accounts in ``ids`` (column account_id), by default of those whose last run failed."""
     t = _tables(spark, base)
-    columns = ["kind", "account_row", "report_row", "account_id", "report_name", "path", "status", "rows_written", "error_code"]
-    nothing_failed = False
     if ids is None:
         ids = acc.retry_worklist(t.accounts, t.error_hints).where("account_id != ''").select("account_id").distinct()
-        nothing_failed = ids.isEmpty()
+        if ids.isEmpty():  # an empty request would mean all accounts
+            return spark.createDataFrame([], runplan.ITEM_SCHEMA)
     store = HistoryStore(spark, scratch_store_path(spark, "selected"))
-    items = runplan.run_accounts(t, store, report_day(land.Landing(t.landing_files)), clock(t), ids, dry_run or nothing_failed)
-    return items.where(F.lit(not nothing_failed)).select(*columns)
+    items = runplan.run_accounts(t, store, report_day(land.Landing(t.landing_files)), clock(t), ids, dry_run)
+    return items.select(*(field.split(" ")[0] for field in runplan.ITEM_SCHEMA.split(", ")))
 
 
 def ingest_stream(spark, base):

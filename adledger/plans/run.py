@@ -21,6 +21,10 @@ from .load import ACTUAL, DRY, FAILED, NO_DATA, LoadJob
 PENDING = "PENDING"
 DOWNLOAD_FAILED = "DOWNLOAD_FAILED"
 ACTION_PREFIX = "조치필요: "
+ITEM_SCHEMA = (
+    "kind string, account_row bigint, report_row bigint, account_id string, report_name string, path string, status string, "
+    "rows_written bigint, error_code string"
+)
 OUTCOME_COLUMNS = ["seq", "account_row", "account_id", "report_name", "tab", "path", "status", "success", "rows_written", "error_code"]
 
 

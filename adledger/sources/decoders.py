@@ -7,12 +7,16 @@ They use only the standard library, so executors need nothing beyond Python.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import posixpath
 import re
 import zipfile
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 from xml.etree import ElementTree
 
 EMPTY = "EMPTY_REPORT_FILE"
@@ -24,57 +28,74 @@ CSV_ENCODINGS = ("utf-8-sig", "euc-kr", "cp949")
 
 @dataclass
 class Decoded:
-    """The decoded layout of one file: title, header and kept data rows, or an error."""
+    """The layout of one file, title, header and number of kept data rows, or an error.
+
+    The file is read once to learn this and again, record by record, for ``records``, so that no more
+    than a few of its rows are held at a time.
+    """
 
     error_type: str | None = None
     title: list[str] = field(default_factory=list)
     header: list[str] = field(default_factory=list)
-    rows: list[list[str]] = field(default_factory=list)
+    row_count: int = 0
+    records: Callable[[], Iterator[list[str]]] = lambda: iter(())
     member: str | None = None
 
+    @property
+    def rows(self) -> list[list[str]]:
+        return list(self.records())
 
-def _shape(records: list[list[str]], width: int | None = None, strict_long: bool = True) -> Decoded:
-    """Apply the title/header/data layout to a list of records."""
-    if len(records) < 2:
-        return Decoded(error_type=EMPTY)
-    title, header = records[0], records[1]
-    w = len(header) if width is None else width
-    rows = []
-    for rec in records[2:]:
-        if len(rec) > w:
-            if strict_long or any(c != "" for c in rec[w:]):
-                continue
-            rec = rec[:w]
-        if len(rec) < w:
-            rec = rec + [""] * (w - len(rec))
-        if all(c == "" for c in rec):
+
+def _kept(records: Iterator[list[str]], width: int, strict_long: bool) -> Iterator[list[str]]:
+    """Data records of a header's width: short ones filled up, long and all-blank ones left out.
+
+    Without ``strict_long``, a record is long only if it has text beyond the header.
+    """
+    for record in records:
+        if len(record) > width and (strict_long or any(record[width:])):
             continue
-        rows.append(rec)
-    return Decoded(title=title, header=header if width is None else header[:w], rows=rows)
+        record = record[:width] + [""] * (width - len(record))
+        if any(record):
+            yield record
+
+
+def _describe(read: Callable[[], Iterator[list[str]]], strict_long: bool) -> Decoded:
+    """The layout of a file whose records ``read`` goes through from the start."""
+    records = read()
+    title, header = next(records, None), next(records, None)
+    if header is None:
+        return Decoded(error_type=EMPTY)
+    count = sum(1 for _ in _kept(records, len(header), strict_long))
+    return Decoded(None, title, header, count, lambda: _kept(islice(read(), 2, None), len(header), strict_long))
 
 
 # Cells of exports may be longer than the reader's default limit of 131,072 characters.
 csv.field_size_limit(2**31 - 1)
+_CHUNK = 1 << 20
+
+
+def _is_encoded(data: bytes, encoding: str) -> bool:
+    decoder = codecs.getincrementaldecoder(encoding)()
+    try:
+        for start in range(0, len(data), _CHUNK):
+            decoder.decode(data[start : start + _CHUNK])
+        decoder.decode(b"", final=True)
+        return True
+    except UnicodeDecodeError:
+        return False
 
 
 def decode_csv(data: bytes) -> Decoded:
     """RFC 4180 records of a CSV in UTF-8 (BOM dropped), EUC-KR or CP949."""
     if len(data) == 0:
         return Decoded(error_type=EMPTY)
-    text = None
-    for enc in CSV_ENCODINGS:
-        try:
-            text = data.decode(enc)
-            break
-        except UnicodeDecodeError:
-            continue
-    if text is None:
+    encoding = next((encoding for encoding in CSV_ENCODINGS if _is_encoded(data, encoding)), None)
+    if encoding is None:
         return Decoded(error_type=PARSE_ERROR)
     try:
-        records = list(csv.reader(io.StringIO(text, newline=""), strict=True))
+        return _describe(lambda: csv.reader(io.TextIOWrapper(io.BytesIO(data), encoding, newline=""), strict=True), strict_long=True)
     except csv.Error:
         return Decoded(error_type=PARSE_ERROR)
-    return _shape(records)
 
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
@@ -123,58 +144,84 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     return posixpath.normpath(posixpath.join("xl", target))
 
 
-def _sheet_records(data: bytes) -> list[list[str]]:
-    """Rows of the first worksheet of an XLSX workbook, cells as stored text, gaps as ''."""
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in zf.namelist():
-            sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
-        sheet = ElementTree.fromstring(zf.read(_first_sheet_path(zf)))
-    by_row: dict[int, dict[int, str]] = {}
-    next_row = 1
-    for row in sheet.iterfind("m:sheetData/m:row", _NS):
-        r = int(row.get("r") or next_row)
-        next_row = r + 1
-        cells = by_row.setdefault(r, {})
-        next_col = 1
-        for c in row.findall("m:c", _NS):
-            ref = c.get("r")
-            m = _CELL_REF.match(ref) if ref else None
-            col = _column_index(m.group(1)) if m else next_col
-            next_col = col + 1
-            kind = c.get("t")
-            if kind == "inlineStr":
-                node = c.find("m:is", _NS)
-                value = _text_of(node) if node is not None else ""
-            else:
-                v = c.find("m:v", _NS)
-                value = v.text or "" if v is not None else ""
-                if kind == "s" and value != "":
-                    value = shared[int(value)]
-            cells[col] = value
-    if not by_row:
-        return []
-    last = max(by_row)
-    records = []
-    for r in range(1, last + 1):
-        cells = by_row.get(r, {})
-        width = max((c for c, v in cells.items() if v != ""), default=0)
-        records.append([cells.get(c, "") for c in range(1, width + 1)])
-    return records
+def _elements(file, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements named ``tag`` of an XML file one by one; each is gone when the next is asked for."""
+    around: list[ElementTree.Element] = []
+    for event, element in ElementTree.iterparse(file, ("start", "end")):
+        if event == "start":
+            around.append(element)
+            continue
+        around.pop()
+        if element.tag == f"{{{_NS['m']}}}{tag}":
+            yield element
+            around[-1].clear()
+
+
+class _Strings:
+    """The shared strings of a workbook, end to end in one buffer."""
+
+    def __init__(self) -> None:
+        self.text, self.ends = bytearray(), array("Q", [0])
+
+    def append(self, value: str) -> None:
+        self.text += value.encode("utf-8", "surrogatepass")
+        self.ends.append(len(self.text))
+
+    def __getitem__(self, place: int) -> str:
+        if not 0 <= place < len(self.ends) - 1:
+            raise IndexError(place)
+        return self.text[self.ends[place] : self.ends[place + 1]].decode("utf-8", "surrogatepass")
+
+
+def _sheet_cells(row: ElementTree.Element, shared: _Strings) -> list[str]:
+    """Stored text of a row's cells up to the last one with text, gaps as ''."""
+    cells: list[str] = []
+    next_col = 1
+    for c in row.findall("m:c", _NS):
+        m = _CELL_REF.match(c.get("r") or "")
+        col = _column_index(m.group(1)) if m else next_col
+        next_col = col + 1
+        if c.get("t") == "inlineStr":
+            node = c.find("m:is", _NS)
+            value = _text_of(node) if node is not None else ""
+        else:
+            v = c.find("m:v", _NS)
+            value = v.text or "" if v is not None else ""
+            if c.get("t") == "s" and value != "":
+                value = shared[int(value)]
+        if value:
+            cells += [""] * (col - len(cells))
+            cells[col - 1] = value
+    return cells
+
+
+def _sheet_records(data: bytes, shared: _Strings) -> Iterator[list[str]]:
+    """Rows of the first worksheet. Of missing rows, only those before the data count, as blank records."""
+    with zipfile.ZipFile(io.BytesIO(data)) as zf, zf.open(_first_sheet_path(zf)) as sheet:
+        next_row = 1
+        for row in _elements(sheet, "row"):
+            number = int(row.get("r") or next_row)
+            if number < next_row:
+                raise ValueError(f"row {number} comes after row {next_row - 1}")
+            yield from ([] for _ in range(next_row, min(number, 3)))
+            yield _sheet_cells(row, shared)
+            next_row = number + 1
 
 
 def decode_xlsx(data: bytes) -> Decoded:
     """First worksheet: row 1 title, row 2 header (width = its last non-empty cell), data."""
     if len(data) == 0:
         return Decoded(error_type=EMPTY)
+    shared = _Strings()
     try:
-        records = _sheet_records(data)
+        with zipfile.ZipFile(io.BytesIO(data)) as zf:
+            if "xl/sharedStrings.xml" in zf.namelist():
+                with zf.open("xl/sharedStrings.xml") as strings:
+                    for item in _elements(strings, "si"):
+                        shared.append(_text_of(item))
+        return _describe(lambda: _sheet_records(data, shared), strict_long=False)
     except Exception:
         return Decoded(error_type=PARSE_ERROR)
-    if len(records) < 2:
-        return Decoded(error_type=EMPTY)
-    return _shape(records, width=len(records[1]), strict_long=False)
 
 
 def decode_zip(data: bytes) -> Decoded:

@@ -8,6 +8,9 @@ single ``mapInPandas`` stage on the executors; its output is checkpointed once,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,35 +61,27 @@ def scan_report_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _decode_batches(batches):
-    """mapInPandas body: one 'file' row per input file and one 'row' row per kept record."""
-    for pdf in batches:
-        out = {k: [] for k in ("path", "kind", "error_type", "title", "headers", "member", "row_count", "row_no", "cells")}
-
-        def emit(path, kind, error_type=None, title=None, headers=None, member=None, row_count=None, row_no=None, cells=None):
-            out["path"].append(path)
-            out["kind"].append(kind)
-            out["error_type"].append(error_type)
-            out["title"].append(title)
-            out["headers"].append(headers)
-            out["member"].append(member)
-            out["row_count"].append(row_count)
-            out["row_no"].append(row_no)
-            out["cells"].append(cells)
-
-        for path, content in zip(pdf["path"], pdf["content"]):
-            d = decode_file(path, content)
-            if d.error_type is not None:
-                emit(path, "file", error_type=d.error_type, member=d.member)
-                continue
-            emit(path, "file", title=d.title, headers=d.header, member=d.member, row_count=len(d.rows))
-            for i, rec in enumerate(d.rows, start=1):
-                emit(path, "row", row_no=i, cells=rec)
-            if len(out["path"]) >= 50_000:
-                yield pd.DataFrame(out)
-                out = {k: [] for k in out}
-        if out["path"]:
-            yield pd.DataFrame(out)
+ROWS_AT_ONCE = 20_000
+_FIELDS = [field.split(" ")[0] for field in DECODED_SCHEMA.split(", ")]
+
+
+def _decoded_records(path: str, content: bytes) -> Iterator[dict]:
+    """One 'file' record with the layout of a file, then a 'row' record for each data row that is kept."""
+    d = decode_file(path, content)
+    if d.error_type is not None:
+        yield {"path": path, "kind": "file", "error_type": d.error_type, "member": d.member}
+        return
+    yield {"path": path, "kind": "file", "title": d.title, "headers": d.header, "member": d.member, "row_count": d.row_count}
+    for number, cells in enumerate(d.records(), start=1):
+        yield {"path": path, "kind": "row", "row_no": number, "cells": cells}
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """mapInPandas body: the records of all files, a bounded number at a time."""
+    for files in batches:
+        records = (record for path, content in zip(files["path"], files["content"]) for record in _decoded_records(path, content))
+        while part := list(islice(records, ROWS_AT_ONCE)):
+            yield pd.DataFrame({name: [record.get(name) for record in part] for name in _FIELDS})
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -171,23 +166,23 @@ class Landing:
             self._seq = global_row_number(s, [F.col("downloaded_at").asc_nulls_last(), F.col("path").asc()], "file_seq").select("path", "file_seq")
         return self._seq
 
-    def rows_of(self, ext: str) -> DataFrame:
-        """Decoded data rows of the files whose lower-cased extension is ``ext``."""
-        paths = self.scan.filter(F.col("ext") == ext).select("path")
-        return self.rows.join(paths, "path", "left_semi")
+
+def of_format(files: DataFrame, ext: str) -> Landing:
+    """The files with one extension, in any case; no others are decoded."""
+    return Landing(files.where(F.lower("path").endswith(f".{ext}")))
 
 
-def read_report_csv(landing: Landing) -> DataFrame:
-    return landing.rows_of("csv")
+def read_report_csv(files: DataFrame) -> DataFrame:
+    return of_format(files, "csv").rows
 
 
-def read_report_xlsx(landing: Landing) -> DataFrame:
-    return landing.rows_of("xlsx")
+def read_report_xlsx(files: DataFrame) -> DataFrame:
+    return of_format(files, "xlsx").rows
 
 
-def read_report_zip(landing: Landing) -> DataFrame:
-    members = landing.manifest.select("path", "member")
-    return landing.rows_of("zip").join(members, "path").select("path", "member", "row_no", "cells")
+def read_report_zip(files: DataFrame) -> DataFrame:
+    landing = of_format(files, "zip")
+    return landing.rows.join(landing.manifest.select("path", "member"), "path").select("path", "member", "row_no", "cells")
 
 
 def file_manifest(landing: Landing) -> DataFrame:

@@ -4,7 +4,9 @@ All file contents here are made up for the tests, including the deliberately bro
 """
 
 import io
+import tracemalloc
 import zipfile
+from collections import deque
 
 from adledger.sources.decoders import EMPTY, PARSE_ERROR, decode_file
 
@@ -111,3 +113,29 @@ def test_long_csv_cell_keeps_its_file():
 
     cell = "x" * 200_000
     assert decode_csv(f"title,1\r\na,b\r\n{cell},2\r\n".encode()).rows[0][0] == cell
+
+
+def test_large_sheet_is_read_row_by_row():
+    rows = [[TITLE], ["일별", "캠페인", "수입"], *([f"2026.05.{i % 28 + 1:02d}.", f"캠페인 {i}", str(i)] for i in range(30_000))]
+    data = _xlsx(rows)
+    tracemalloc.start()
+    try:
+        decoded = decode_file("a.xlsx", data)
+        last = deque(decoded.records(), maxlen=1)[0]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert decoded.row_count == 30_000 and last == rows[-1]
+    assert peak < 4 << 20  # the sheet's cells take over 10 MB as text objects
+
+
+def test_missing_rows_of_a_sheet():
+    with_gap = _xlsx([[TITLE], ["일별", "캠페인"], ["2026.05.20.", "A"]])
+    source = zipfile.ZipFile(io.BytesIO(with_gap))
+    moved = io.BytesIO()
+    with zipfile.ZipFile(moved, "w") as out:
+        for name in source.namelist():
+            text = source.read(name)
+            out.writestr(name, text.replace(b'r="3"', b'r="900000"').replace(b"A3", b"A900000").replace(b"B3", b"B900000"))
+    decoded = decode_file("a.xlsx", moved.getvalue())
+    assert decoded.rows == [["2026.05.20.", "A"]] and decoded.header == ["일별", "캠페인"]
