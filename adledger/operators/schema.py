@@ -25,7 +25,7 @@ DERIVED_HEADERS = ["Year", "Month", "Week"]
 LABEL_DATE_SOURCES = ["일별", "주별", "날짜", "기간"]
 DATE_ROLES = ["date", "period"]
 
-HEADER_MISMATCH = "HEADER_MISMATCH"
+HEADER_MISMATCH = "REPORT_WRITE_FAILED"
 NO_KEY_COLUMNS = "NO_KEY_COLUMNS"
 ZERO_WIDTH = "ZERO_WIDTH"
 

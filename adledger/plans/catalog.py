@@ -374,10 +374,21 @@ def classify_rows(spark, base):
 
 def plan_backfill(spark, base):
     job = _job(spark, base)
-    roles = broadcast_within(job.tab_roles.select("target_id", "date_pos"), job.tab_count)
-    dates = job.history.join(roles, "target_id").select("target_id", inc.report_date_of(F.col("cells"), F.col("date_pos")).alias("report_date"))
+    steps = backfill.period_steps(job.t.sheet_tabs)
     policy = rt.resolve_target_policy(job.t.sheet_tabs, job.t.accounts, job.t.sheet_policy)
-    return backfill.plan_backfill(dates, job.verdicts, backfill.period_steps(job.t.sheet_tabs), policy)
+    return backfill.plan_backfill(backfill.missing_periods(job.row_index, steps), job.verdicts, steps, policy)
+
+
+def fill_missing_periods(spark, base):
+    """Load the delivered rows of days or weeks that stored history lacks, as a batch of their own."""
+    t = _tables(spark, base)
+    steps = backfill.period_steps(t.sheet_tabs)
+    fills = lambda job: backfill.rows_that_fill(job.verdicts, backfill.missing_periods(job.row_index, steps), steps)
+    load = runplan.Load(t, HistoryStore(spark, scratch_store_path(spark, "fill")), ["fill"], clock(t), choose=fills)
+    load.commit()
+    return backfill.with_periods(load.rows, steps).select(
+        "target_id", "key", "period_start", "report_date", "path", F.col("source_row").alias("row_no"), window_of_stored().alias("cells")
+    )
 
 
 def restated_figures(spark, base):

@@ -178,9 +178,12 @@ class LoadJob:
 
     @cached_property
     def files(self) -> DataFrame:
-        """Per routed file: job fields plus its resolved layout (checkpointed; one row per file)."""
+        """Per routed file: job fields plus its resolved layout (checkpointed; one row per file).
+
+        A file without data rows is never rejected for its headers.
+        """
         lay = self.layouts.drop("layout_id")
-        return materialize(self.jobs.join(lay, LAYOUT_COLUMNS))
+        return materialize(self.jobs.join(lay, LAYOUT_COLUMNS).withColumn("reject", F.when(F.col("row_count") > 0, F.col("reject"))))
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -294,17 +297,14 @@ class LoadJob:
         return inc.verdict_counts(verdicts, ["path"])
 
     def outcomes(self, verdicts: DataFrame, dry_run: bool) -> DataFrame:
-        """One outcome per landing file: status, error code and verdict counts."""
+        """One outcome per landing file: status, error code (NULL unless it failed) and verdict counts (0 if it failed)."""
         man = self.landing.manifest.select("path", "ok", "error_type", "no_data")
         routes = self.routes.select("path", "reason")
         files = self.files.select("path", "target_id", "reject", "width")
         stats = self.file_stats(verdicts)
         j = man.join(routes, "path", "left").join(files, "path", "left").join(stats, "path", "left")
 
-        def c(name):
-            return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
-
-        appends = c("append")
+        appends = F.coalesce("append", F.lit(0))
         zero_width = F.col("reject").isNull() & (F.col("width") == 0) & (appends > 0)
         error = (
             F.when(~F.col("ok"), F.col("error_type"))
@@ -317,16 +317,15 @@ class LoadJob:
             .when(F.col("no_data") | (appends == 0), F.lit(NO_DATA))
             .otherwise(F.lit(DRY if dry_run else ACTUAL))
         )
+        counts = {
+            "candidates": "candidates", "rows_written": "append", "duplicate_rows": "duplicate", "stale_rows": "stale", "queued_duplicate_rows": "queued_duplicate",
+        }
         return j.select(
             "path",
             "target_id",
             status.alias("status"),
-            F.coalesce(error, F.lit("")).alias("error_code"),
-            c("candidates").alias("candidates"),
-            F.when(error.isNotNull(), F.lit(0).cast("bigint")).otherwise(appends).alias("rows_written"),
-            c("duplicate").alias("duplicate_rows"),
-            c("stale").alias("stale_rows"),
-            c("queued_duplicate").alias("queued_duplicate_rows"),
+            error.alias("error_code"),
+            *(F.when(error.isNull(), F.coalesce(verdict, F.lit(0))).otherwise(0).cast("bigint").alias(name) for name, verdict in counts.items()),
         )
 
     def appended(self, verdicts: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,6 +135,7 @@ def history_rows(job: LoadJob, verdicts: DataFrame, as_of_date, store: HistorySt
         "batch_id",
         "path",
         "dest",
+        F.col("row_no").alias("source_row"),
         inc.report_date_of(F.col("cells"), F.col("date_pos")).alias("stored_date"),
         "klist",
         F.forall("role_pos", lambda p: in_window(p["pos"])).alias("whole_key"),
@@ -151,9 +154,12 @@ class Load:
     def __init__(
         self, tables: Tables, store: HistoryStore, batches: list[str], as_of: DataFrame, files: DataFrame | None = None,
         file_order: DataFrame | None = None, sequential: bool = False, batch_of: DataFrame | None = None,
+        choose: Callable[[LoadJob], DataFrame] | None = None,
     ):
         """Files are judged against history as it stood before the load or, with ``sequential``, as if
-        loaded one after another. ``as_of`` has the time of the load; rows are stamped with its date."""
+        loaded one after another; ``choose`` gives other verdicts. ``as_of`` has the time of the load; rows
+        are stamped with its date."""
+        self.choose = choose or (lambda job: job.replayed if sequential else job.verdicts)
         self.tables, self.store, self.batches, self.batch_of, self.sequential = tables, store, batches, batch_of, sequential
         self.as_of_date = F.lit(as_of.select(F.to_date("as_of")).first()[0])
         self.landing = Landing(files if files is not None else tables.landing_files, file_order)
@@ -163,7 +169,7 @@ class Load:
         seen = self.store.before(*self.batches)
         job = LoadJob(self.tables, store=seen, landing=self.landing)
         self.job = job.in_order() if self.sequential else job
-        self.verdicts = materialize(self.job.replayed if self.sequential else self.job.verdicts)
+        self.verdicts = materialize(self.choose(self.job))
         rows, tabs = history_rows(self.job, self.verdicts, self.as_of_date, self.store, self.batches, self.batch_of)
         self.rows, self.new_tabs, self.version, self.judged = materialize(rows), tabs, seen.version, True
 
@@ -334,8 +340,8 @@ def run_records(outcomes: DataFrame) -> DataFrame:
         "rows_written",
         F.coalesce("path", F.lit("")).alias("file_path"),
         F.lit(False).alias("file_deleted"),
-        "error_code",
-        F.col("error_code").alias("error_message"),
+        F.coalesce("error_code", F.lit("")).alias("error_code"),
+        F.coalesce("error_code", F.lit("")).alias("error_message"),
     )
 
 

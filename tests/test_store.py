@@ -113,3 +113,5 @@ def test_missing_days_and_files_that_could_fill_them(spark, data_dir):
     assert [(str(r.period_start), r.available_rows, r.files, r.backfill) for r in found] == [
         ("2026-05-19", 0, [], False), ("2026-05-20", 2, [f"/landing/{name}"], False)
     ]
+    filled = catalog.fill_missing_periods(spark, base).orderBy("key").collect()
+    assert [(str(r.period_start), r.row_no, r.cells[1]) for r in filled] == [("2026-05-20", 1, "A"), ("2026-05-20", 2, "B")]
