@@ -109,9 +109,10 @@ def history_rows(job: LoadJob, verdicts: DataFrame, as_of_date, store: HistorySt
     in) and '' elsewhere. ``batch_of`` (path, batch_id) names the batch of each file if there are several.
     """
     appended = job.appended(verdicts)
-    appended = appended.withColumn("batch_id", F.lit(batches[0])) if batch_of is None else appended.join(batch_of, "path")
+    # Placement, new tabs and the rows themselves all read these.
+    appended = materialize(appended.withColumn("batch_id", F.lit(batches[0])) if batch_of is None else appended.join(batch_of, "path"))
     stamped = job.stamped(job.window_cells(job.placed(appended)), as_of_date)
-    tabs = materialize(_new_tabs(job, stamped, store, batches))
+    tabs = materialize(_new_tabs(job, appended, store, batches))
     in_window = lambda i: (i >= F.col("start_col")) & (i < F.col("start_col") + F.col("width"))
     columns = F.sequence(F.lit(1), F.greatest(F.size("tgt_headers"), F.col("start_col") + F.col("width") - 1))
     cells = F.transform(columns, lambda i: F.when(in_window(i), F.get("window_cells", i - F.col("start_col"))).otherwise(F.lit("")))
