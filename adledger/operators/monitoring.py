@@ -240,6 +240,40 @@ def log_items(run_outcomes: DataFrame, rejected: DataFrame, run_id: Column, run_
     return jobs.unionByName(rej)
 
 
+def verify_recorded_loads(run_outcomes: DataFrame, scan: DataFrame, verdicts: DataFrame, file_outcomes: DataFrame) -> DataFrame:
+    """What became of each logged report: one row per account, standard report name and day of the run.
+
+    ``scan``: the landed files by name. ``verdicts``: their rows judged against stored history.
+    ``file_outcomes``: whether each file can be loaded. ``finding`` is ``deleted`` or ``no_file`` without a
+    file of that day, ``unusable`` if none can be loaded, ``rows_missing`` if delivered keys are not in
+    their tab, else ``complete``. Dry runs, blank accounts and runs without a day are left out.
+    """
+    name = lambda tab: standardized_pair(control_text("report_name"), tab)[0].alias("report_name")
+    keys = ["account_id", "report_name", "run_day"]
+    run_id = F.coalesce("run_id", F.lit(""))
+    day = F.when(run_id.rlike("^[0-9]{8}"), F.try_to_date(F.substring(run_id, 1, 8), "yyyyMMdd"))
+    logged = distinct_outcomes(run_outcomes).where(~run_id.endswith("_dryrun")).select(
+        control_text("account_id").alias("account_id"), name(control_text("tab")), day.alias("run_day"), "success", "file_deleted"
+    )
+    logged = logged.where((F.col("account_id") != "") & F.col("run_day").isNotNull()).groupBy(*keys).agg(
+        F.coalesce(F.bool_or("success"), F.lit(False)).alias("logged_ok"), F.coalesce(F.bool_or("file_deleted"), F.lit(False)).alias("deleted")
+    )
+    landed = scan.select("path", control_text("account_id").alias("account_id"), name(F.lit("")), F.to_date("downloaded_at").alias("run_day"))
+    usable = file_outcomes.select("path", (F.col("status") != "FAILED").alias("usable"))
+    files = landed.join(usable, "path", "left").groupBy(*keys).agg(F.count(F.lit(1)).alias("files"), F.max("usable").alias("usable"))
+    delivered = verdicts.select("path", "dest", "key", "verdict").join(landed, "path").select(*keys, "dest", "key", (F.col("verdict") != "duplicate").alias("missing")).distinct()
+    delivered = delivered.groupBy(*keys).agg(F.count(F.lit(1)).alias("delivered_keys"), F.count_if("missing").alias("missing_keys"))
+    found = logged.join(files, keys, "left").join(delivered, keys, "left")
+    count = lambda column: F.coalesce(column, F.lit(0)).cast("bigint")
+    finding = (
+        F.when(F.col("files").isNull(), F.when(F.col("deleted"), "deleted").otherwise("no_file"))
+        .when(~F.col("usable"), "unusable")
+        .when(F.col("missing_keys") > 0, "rows_missing")
+        .otherwise("complete")
+    )
+    return found.select(*keys, "logged_ok", *(count(name).alias(name) for name in ("files", "delivered_keys", "missing_keys")), finding.alias("finding"))
+
+
 # The download log's standard header, in sheet order.
 DOWNLOAD_LOG_HEADERS = [
     "run_id", "실행일시", "고객사명", "네이버광고계정명", "네이버광고계정ID", "보고서구분", "네이버보고서명",

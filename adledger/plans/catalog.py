@@ -20,6 +20,7 @@ from ..operators import accounts as acc
 from ..operators import backfill
 from ..operators import incremental as inc
 from ..operators import monitoring as mon
+from ..operators import performance
 from ..operators import reports as rep
 from ..operators import restatement
 from ..operators import routing as rt
@@ -264,6 +265,17 @@ def weekly_performance(spark, base):
     return hist.weekly_performance(t.sheet_tabs, t.sheet_rows, t.header_vocab)
 
 
+def wasted_keywords(spark, base):
+    t = _tables(spark, base)
+    return performance.wasted_keywords(hist.typed_rows_of(rep.WEEKLY, t.sheet_tabs, t.sheet_rows, t.header_vocab))
+
+
+def reconcile_conversions(spark, base):
+    t = _tables(spark, base)
+    sides = (hist.typed_rows_of(report, t.sheet_tabs, t.sheet_rows, t.header_vocab) for report in (rep.DAILY, rep.CONVERSION))
+    return performance.reconcile_conversions(*sides)
+
+
 # ---- routing and schema matching ------------------------------------------------------------
 
 def resolve_destinations(spark, base):
@@ -524,6 +536,11 @@ def classify_outcomes(spark, base):
     return runplan.classify_outcomes(job, report_day(job.landing), dry_run=False)
 
 
+def verify_recorded_loads(spark, base):
+    job = _job(spark, base)
+    return mon.verify_recorded_loads(job.t.run_outcomes, job.landing.scan, job.verdicts, job.outcomes(job.verdicts, dry_run=True))
+
+
 def reconcile_deliveries(spark, base):
     job = _job(spark, base)
     return runplan.reconcile_deliveries(job, report_day(job.landing))

@@ -128,6 +128,15 @@ def typed_report_rows(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataF
         "target_id", "row_no", "report_date", *DIMENSION_ROLES, "impressions", "clicks", "cost", "conversions", "revenue"
     )
 
+
+def typed_rows_of(report: str, sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Typed rows of the tabs that hold one standard report, with the ``book_id`` of their workbook."""
+    _, tab = standardized_pair(F.lit(""), control_text("tab"))
+    tabs = sheet_tabs.where(tab == report)
+    books = tabs.select(F.col("target_id").cast("bigint").alias("target_id"), "book_id")
+    return typed_report_rows(tabs, sheet_rows, vocab).join(broadcast_within(books, sheet_tabs.count()), "target_id")
+
+
 def weekly_performance(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataFrame) -> DataFrame:
     """Daily-performance figures per workbook, week (its Monday) and campaign type.
 
