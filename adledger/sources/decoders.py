@@ -46,7 +46,7 @@ class Decoded:
         return list(self.records())
 
 
-def _kept(records: Iterator[list[str]], width: int, strict_long: bool) -> Iterator[list[str]]:
+def kept_records(records: Iterator[list[str]], width: int, strict_long: bool) -> Iterator[list[str]]:
     """Data records of a header's width: short ones filled up, long and all-blank ones left out.
 
     Without ``strict_long``, a record is long only if it has text beyond the header.
@@ -65,8 +65,8 @@ def _describe(read: Callable[[], Iterator[list[str]]], strict_long: bool) -> Dec
     title, header = next(records, None), next(records, None)
     if header is None:
         return Decoded(error_type=EMPTY)
-    count = sum(1 for _ in _kept(records, len(header), strict_long))
-    return Decoded(None, title, header, count, lambda: _kept(islice(read(), 2, None), len(header), strict_long))
+    count = sum(1 for _ in kept_records(records, len(header), strict_long))
+    return Decoded(None, title, header, count, lambda: kept_records(islice(read(), 2, None), len(header), strict_long))
 
 
 # Cells of exports may be longer than the reader's default limit of 131,072 characters.
@@ -85,11 +85,16 @@ def _is_encoded(data: bytes, encoding: str) -> bool:
         return False
 
 
+def csv_encoding(data: bytes) -> str | None:
+    """The first encoding that all of ``data`` fits."""
+    return next((encoding for encoding in CSV_ENCODINGS if _is_encoded(data, encoding)), None)
+
+
 def decode_csv(data: bytes) -> Decoded:
     """RFC 4180 records of a CSV in UTF-8 (BOM dropped), EUC-KR or CP949."""
     if len(data) == 0:
         return Decoded(error_type=EMPTY)
-    encoding = next((encoding for encoding in CSV_ENCODINGS if _is_encoded(data, encoding)), None)
+    encoding = csv_encoding(data)
     if encoding is None:
         return Decoded(error_type=PARSE_ERROR)
     try:

@@ -19,6 +19,7 @@ from ..functions.sequence import global_row_number
 from ..functions.text import seoul_time, ws_trim
 from ..session import materialize, ship_package
 from .decoders import decode_file
+from .ranges import RANGE_BYTES, ROWS_AT_ONCE, decode_by_ranges
 
 DECODED_SCHEMA = (
     "path string, kind string, error_type string, title array<string>, headers array<string>, "
@@ -61,7 +62,8 @@ def scan_report_files(files: DataFrame) -> DataFrame:
     )
 
 
-ROWS_AT_ONCE = 20_000
+# CSV files from this size on are decoded by ranges.
+LARGE_BYTES = 2 * RANGE_BYTES
 _FIELDS = [field.split(" ")[0] for field in DECODED_SCHEMA.split(", ")]
 
 
@@ -88,14 +90,20 @@ def decode_files(files: DataFrame) -> DataFrame:
     """Decode every file on the executors; the result is checkpointed and reused.
 
     Small listings are spread over the default parallelism first, so that one task does not
-    decode every file; large listings already arrive split by the scan.
+    decode every file; large listings already arrive split by the scan. Large CSV files are cut into
+    ranges that are decoded in parallel.
     """
     ship_package(files.sparkSession)
     src = files.select("path", "content")
     parallelism = files.sparkSession.sparkContext.defaultParallelism
     if src.rdd.getNumPartitions() < parallelism:
         src = src.repartition(parallelism, "path")
-    return materialize(src.mapInPandas(_decode_batches, DECODED_SCHEMA))
+    length = F.col("length") if "length" in files.columns else F.octet_length("content")
+    large = files.where(F.lower("path").endswith(".csv") & (length > LARGE_BYTES))
+    if large.isEmpty():
+        return materialize(src.mapInPandas(_decode_batches, DECODED_SCHEMA))
+    small = src.join(large.select("path"), "path", "left_anti").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return materialize(small.unionByName(decode_by_ranges(large), allowMissingColumns=True))
 
 
 def manifest_from(decoded: DataFrame) -> DataFrame:
