@@ -274,7 +274,7 @@ class LoadJob:
     @cached_property
     def verdicts(self) -> DataFrame:
         rows = self.incoming.select("path", "row_no", "file_seq", "dest", "target_id", "account_id", "key", "report_date", "backfill")
-        return inc.classify(rows, self.known_keys, self.marks)
+        return inc.classify(rows, self.known_keys, broadcast_within(self.marks, self.tab_count))
 
     @cached_property
     def replayed(self) -> DataFrame:
@@ -290,7 +290,7 @@ class LoadJob:
             "path", "row_no", "dest", "file_seq", "cells", "start_col", "width", "date_pos", "role_pos", "klist", "key"
         )
         forms = inc.stored_forms(writing, lists)
-        return inc.replay(rows, self.known_keys, self.marks, forms).drop("tkey")
+        return inc.replay(rows, self.known_keys, broadcast_within(self.marks, self.tab_count), forms).drop("tkey")
 
     # ---- per-file results ------------------------------------------------------------------
     def file_stats(self, verdicts: DataFrame) -> DataFrame:
