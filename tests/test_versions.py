@@ -125,7 +125,9 @@ def test_stream_in_any_split_equals_the_backlog(spark, three_days, parts):
 
 
 def test_overlapping_loads_end_as_one_after_the_other(spark, three_days):
-    found = catalog.overlapping_loads(spark, three_days).collect()
+    outcomes = catalog.overlapping_loads(spark, three_days)
+    assert len(set(outcomes.columns)) == len(outcomes.columns)
+    found = outcomes.collect()
     rows = lambda name: [r for r in found if r.batch_id == name]
     alone = {r.path: r.rows_written for r in catalog.load_report_files(spark, three_days).collect()}
     assert {r.path: r.rows_written for r in rows("first")} == alone and sum(alone.values()) > 0
