@@ -61,6 +61,17 @@ def test_repeated_batch_keeps_its_place(spark):
     assert _marks(store) == {scanned.target_id: (scanned.mark - DAY).days}
 
 
+def test_files_do_not_grow_in_number_with_the_tabs(spark):
+    store = HistoryStore(spark, scratch_store_path(spark, "test"))
+    rows = spark.range(1, 201).selectExpr(
+        "id as target_id", "2L as row_no", "array('a') as cells", "string(null) as key", "map('', '') as key_parts", "date(null) as report_date",
+        "date(null) as loaded_on", "1 as start_col", "1 as width", "'a' as batch_id", "date(null) as stored_date",
+    )
+    store.write_batches(["a"], rows, spark.createDataFrame([], TABS), rows.select("target_id"), 0)
+    assert store.rows().select("target_id").distinct().count() == 200
+    assert len(store.rows().inputFiles()) < 50
+
+
 def test_stored_rows_are_keyed_once(spark):
     store = HistoryStore(spark, scratch_store_path(spark, "test"))
     _write(store, "a", 1, 0, version=0)
