@@ -8,9 +8,10 @@ contexts have, and the weights go on learning with every bit of a text. Inside a
 has its share of the training tokens. Words that training lacks are spelled besides, by how often the
 distinct training words have each byte.
 
-Counts and tables cover all training texts; only the few weights to start from are fitted on a sample
-of about ``WEIGHT_TEXTS`` texts. What every task holds is bounded: ``VOCABULARY`` frequent words and
-tables of ``SLOTS`` entries for each context. Counts of other words are joined.
+Counts, tables and the weights to start from are learned from all training texts. What every task holds
+is bounded: ``VOCABULARY`` frequent words and tables of ``SLOTS`` entries for each context. Counts of
+other words are joined. For the weights, tasks count how often each combination of rounded predictions
+comes with a set bit, so no texts are gathered.
 """
 
 from __future__ import annotations
@@ -35,10 +36,12 @@ OWN_CODES = 1536
 SUFFIXES = 128
 SLOT_BITS = 17
 SLOTS = 1 << SLOT_BITS
-WEIGHT_TEXTS = 400
 END = b""
 _CONTEXTS = 3
 _GATES = 9
+# Predictions are rounded to these steps in the logistic domain where the weights to start from are fitted.
+_LEVELS = 32
+_STEP = 0.75
 _HASH = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _RATE = 0.02
 _LANE = 512  # bits over which weights adapt before they start anew
@@ -124,12 +127,10 @@ class Model:
         self.weights = np.full((_CONTEXTS, _GATES), 1 / _CONTEXTS, np.float32)
         self.byte_bits = np.full(257, np.log2(257))
 
-    def count_of(self, word: bytes) -> int:
-        return round(10 ** self.log_count[self.place[word]]) - 1 if word in self.place else 0
-
     def learn_tables(self, slots: np.ndarray, unset: np.ndarray, is_set: np.ndarray) -> None:
         self.stretched[slots] = np.log((is_set + 0.4) / (unset + 0.4))
         self.evidence[slots] = np.digitize(unset + is_set, [3, 30])
+        self.levels = np.clip(np.rint(self.stretched / _STEP) + _LEVELS // 2, 0, _LEVELS - 1).astype(np.int32)
 
     def learn_bytes(self, counts: np.ndarray) -> None:
         """Bits of each byte of a spelled word, and last those of its end."""
@@ -183,19 +184,24 @@ class Model:
     def _gates(self, slots: np.ndarray) -> np.ndarray:
         return self.evidence.take(slots[2]) * 3 + self.evidence.take(slots[1])
 
-    def fit_weights(self, coded: list[_Coded]) -> None:
-        """Start weights for each gate by logistic regression of the bits on the predictions."""
-        if not coded:
-            return
-        slots, bits = np.concatenate([one.slots for one in coded], axis=1), np.concatenate([one.bits for one in coded])
-        inputs, gates = self.stretched[slots].astype(float), self._gates(slots)
+    def cases(self, coded: _Coded) -> np.ndarray:
+        """A number for each bit that stands for its gate, its rounded predictions and its value."""
+        case = self._gates(coded.slots).astype(np.int32)
+        for slots in coded.slots:
+            case = case * _LEVELS + self.levels.take(slots)
+        return 2 * case + coded.bits
+
+    def learn_weights(self, cases: np.ndarray, counts: np.ndarray) -> None:
+        """Start weights for each gate by logistic regression of the bits on the predictions, given how often each case occurs."""
+        gates, *levels, bits = np.unravel_index(cases, (_GATES, *[_LEVELS] * _CONTEXTS, 2))
+        inputs = (np.stack(levels) - _LEVELS // 2) * _STEP
         for gate in range(_GATES):
-            x, y = inputs[:, gates == gate], bits[gates == gate]
+            x, y, n = inputs[:, gates == gate], bits[gates == gate], counts[gates == gate]
             weights = self.weights[:, gate].astype(float)
             for _ in range(6):
                 chance = 1 / (1 + np.exp(-np.clip(weights @ x, -12, 12)))
-                curve = (x * (chance * (1 - chance))) @ x.T + np.eye(_CONTEXTS)
-                weights += np.linalg.solve(curve, x @ (y - chance) - (weights - 1 / _CONTEXTS))
+                curve = (x * (n * chance * (1 - chance))) @ x.T + np.eye(_CONTEXTS)
+                weights += np.linalg.solve(curve, x @ (n * (y - chance)) - (weights - 1 / _CONTEXTS))
             self.weights[:, gate] = weights
 
     def mix(self, coded: _Coded) -> np.ndarray:
@@ -275,9 +281,18 @@ def fit(docs: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     tables = texts.mapInArrow(count_bits, "slot bigint, unset bigint, is_set bigint").groupBy("slot")
     tables = tables.agg(F.sum("unset").alias("unset"), F.sum("is_set").alias("is_set")).toArrow()
     model.learn_tables(*(tables[name].to_numpy() for name in ("slot", "unset", "is_set")))
-    n_texts = model.count_of(END)
-    sample = texts.sample(min(1.0, WEIGHT_TEXTS / max(1, n_texts)), seed=1).limit(2 * WEIGHT_TEXTS).toArrow()
-    model.fit_weights(list(_texts(sample.to_batches(), model)))
+    with_tables = context.broadcast(model)
+
+    def count_cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(2 * _GATES * _LEVELS**_CONTEXTS, np.int64)
+        for coded in _texts(batches, with_tables.value):
+            found = np.bincount(with_tables.value.cases(coded))
+            seen[: len(found)] += found
+        case = np.flatnonzero(seen)
+        yield pa.record_batch({"case": pa.array(case), "n": pa.array(seen[case])})
+
+    cases = texts.mapInArrow(count_cases, "case bigint, n bigint").groupBy("case").agg(F.sum("n").alias("n")).orderBy("case").toArrow()
+    model.learn_weights(cases["case"].to_numpy(), cases["n"].to_numpy())
     return model, counts
 
 

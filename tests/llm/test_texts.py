@@ -189,6 +189,13 @@ def test_likelihood_counts_and_improves_on_single_words(spark):
     assert all(result[i][3] > 0.5 * result[i][2] for i in range(5))
 
 
+def test_likelihood_weights_come_from_all_texts(spark):
+    draw = random.Random(7)
+    train = [(i, " ".join(f"w{draw.randrange(30)}" for _ in range(12))) for i in range(1500)]
+    fitted = [likelihood.fit(spark.createDataFrame(texts, DOCS))[0].weights for texts in (train, train[::-1])]
+    assert abs(fitted[0] - fitted[1]).max() < 1e-5  # in whatever order they are read
+
+
 def test_likelihood_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], DOCS)
     model, counts = likelihood.fit(docs.limit(0))
