@@ -40,3 +40,11 @@ def test_large_files_of_a_listing(spark, monkeypatch):
     table = spark.createDataFrame([(path, data and bytearray(data)) for path, data in files.items()], "path string, content binary")
     rows = decode_files(table).where("kind = 'row'").select("path", "row_no", "cells").collect()
     assert sorted(map(tuple, rows)) == [("/a/1.CSV", 1, ["long\ncell"]), ("/a/1.CSV", 2, ["2"]), ("/a/2.csv", 1, ["3"])]
+
+
+def test_a_task_decodes_a_bounded_number_of_bytes(spark, monkeypatch):
+    monkeypatch.setattr(landing, "TASK_BYTES", 20)
+    table = spark.createDataFrame([(f"/a/{i}.csv", bytearray(b"t\nh\n%d\n" % i)) for i in range(100)], "path string, content binary")
+    decoded = decode_files(table.repartition(spark.sparkContext.defaultParallelism))
+    assert decoded.rdd.getNumPartitions() >= 30
+    assert decoded.where("kind = 'row'").count() == 100
