@@ -6,6 +6,8 @@ import pytest
 from deployment import DAILY, MINIMAL_HEADER, account, build, csv_file
 from pyspark.sql import functions as F
 
+from adledger.functions.text import KEY_SEPARATOR
+from adledger.operators.incremental import days_of_keys
 from adledger.operators.row_index import date_marks
 from adledger.plans import catalog, run
 from adledger.sinks.keys import BEFORE_STORE, known_keys
@@ -84,6 +86,19 @@ def test_stored_rows_are_keyed_once(spark):
     assert sorted(r.key for r in known_keys(store, rows.withColumn("cells", F.array(F.lit("?"))), lists, 10).collect()) == expected
 
 
+def test_only_rows_of_the_dates_of_a_load_are_keyed(spark):
+    store = HistoryStore(spark, scratch_store_path(spark, "test"))
+    cells = ["2026.05.01.", "2026. 5. 2.", "２０２６-05-03", "2026-05-04"]
+    rows = spark.createDataFrame([(1, [cell], BEFORE_STORE) for cell in cells], "target_id bigint, cells array<string>, attempt string")
+    lists = spark.createDataFrame([(1, [(1, "date")], ["date"])], "target_id bigint, role_pos array<struct<pos:int,role:string>>, key_roles array<string>")
+    days = lambda *dates: days_of_keys(spark.createDataFrame([(f"campaign=A{KEY_SEPARATOR}date={date}",) for date in dates], "key string"))
+    found = lambda *dates: {r.key[-2:] for r in known_keys(store, rows, lists, 10, days(*dates)).collect()}
+    # A date in full-width digits is only known once the cell is normalized, so that row is always keyed.
+    assert found("2026-05-02") == {"02", "03"}
+    assert found("2026-05-04", "2026-05-02") == {"02", "03", "04"}
+    assert found("2026-05-04") == {"02", "03", "04"}
+
+
 @pytest.fixture(scope="module")
 def three_days(data_dir):
     """Deliveries of three days to a stored tab and to one that does not exist yet, with rows that come again."""
