@@ -61,10 +61,14 @@ def ingest_stream(
 
 
 def stage_arrivals(files: DataFrame, folder: str, parts: int = 1) -> None:
-    """Write a landing listing as ``parts`` files, one after another in the order of download.
+    """Write a landing listing in ``parts``, one after another in the order of download.
 
-    A stream over ``folder`` takes older files first, so it meets the listing in this order.
+    A stream over ``folder`` takes older files first, so it meets the listing in this order. Each part
+    is one file, except that a listing in one part is written by all tasks at once.
     """
+    if parts == 1:
+        files.write.mode("append").parquet(folder)
+        return
     order = Landing(files).file_seq
     ordered = files.join(order, "path")
     part = F.floor((F.col("file_seq") - 1) * parts / order.count())
@@ -90,5 +94,7 @@ def ingest_table_as_stream(spark: SparkSession, base: str, root: str, parts: int
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(arrivals)
     if not hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path):
         stage_arrivals(tables.landing_files, arrivals, parts)
-    stream = spark.readStream.schema(tables.landing_files.schema).option("maxFilesPerTrigger", 1).parquet(arrivals)
-    return ingest_stream(spark, tables, stream, f"{root}/store", f"{root}/checkpoint")
+    reader = spark.readStream.schema(tables.landing_files.schema)
+    if parts > 1:
+        reader = reader.option("maxFilesPerTrigger", 1)
+    return ingest_stream(spark, tables, reader.parquet(arrivals), f"{root}/store", f"{root}/checkpoint")

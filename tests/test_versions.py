@@ -13,7 +13,7 @@ from adledger.plans import catalog, run
 from adledger.sinks.keys import BEFORE_STORE, known_keys
 from adledger.sinks.store import HistoryStore, OverlappingLoad, scratch_store_path
 from adledger.sources.tables import Tables
-from adledger.streaming.ingest import ingest_table_as_stream
+from adledger.streaming.ingest import ingest_table_as_stream, stage_arrivals
 
 ROWS = (
     "target_id bigint, row_no bigint, cells array<string>, key string, key_parts map<string,string>, report_date date, "
@@ -99,6 +99,13 @@ def test_only_rows_of_the_dates_of_a_load_are_keyed(spark):
     assert found("2026-05-04") == {"02", "03", "04"}
 
 
+def test_a_listing_in_one_part_is_staged_by_all_tasks(spark, three_days):
+    folder = scratch_store_path(spark, "arrivals")
+    stage_arrivals(Tables(spark, three_days).landing_files.repartition(4), folder)
+    staged = spark.read.parquet(folder)
+    assert staged.count() == 5 and len(staged.inputFiles()) > 1
+
+
 @pytest.fixture(scope="module")
 def three_days(data_dir):
     """Deliveries of three days to a stored tab and to one that does not exist yet, with rows that come again."""
