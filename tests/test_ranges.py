@@ -2,7 +2,9 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from deployment import DAILY, MINIMAL_HEADER, csv_file
 
 from adledger.sources.decoders import decode_csv
 from adledger.sources.landing import decode_files
@@ -48,3 +50,15 @@ def test_a_task_decodes_a_bounded_number_of_bytes(spark, monkeypatch):
     decoded = decode_files(table.repartition(spark.sparkContext.defaultParallelism))
     assert decoded.rdd.getNumPartitions() >= 30
     assert decoded.where("kind = 'row'").count() == 100
+
+
+def test_decoded_records_are_handed_over_in_small_parts():
+    rows = [["2026.05.20.", str(n), "1"] for n in range(5000)]
+    files = pa.record_batch({"path": ["a.csv", "b.txt"], "content": [csv_file(DAILY, "1", MINIMAL_HEADER, rows), b"?"]})
+    parts = list(landing._decode_batches(iter([files])))
+    records = [record for part in parts for record in part.to_pylist()]
+    assert max(part.num_rows for part in parts) <= 2000
+    assert [record["cells"] for record in records if record["kind"] == "row"] == rows
+    assert [(r["path"], r["error_type"], r["headers"], r["row_count"]) for r in records if r["kind"] == "file"] == [
+        ("a.csv", None, MINIMAL_HEADER, 5000), ("b.txt", "FILE_PARSE_ERROR", None, None)
+    ]
