@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from ..functions.text import FRACTION_RE, control_text, has_visible_cell, norm_r
 from ..operators import incremental as inc
 from ..operators.reports import DAILY, standardized_pair
 from ..operators.schema import target_roles
-from ..session import broadcast_within
+from ..session import broadcast_within, constant_rows
 
 # Measure columns of the typed view and the header spellings (compared by report norm) that
 # carry them, including the aliases destination tabs use.
@@ -22,6 +24,8 @@ MEASURE_HEADERS = {
         "총 전환매출액(원)", "전환매출액(원)", "전환매출액", "총 전환매출액", "구매완료 전환매출액(원)", "구매완료 전환매출액",
     ],
 }
+# Keys that one task counts.
+KEYS_OF_A_TASK = 500_000
 DIMENSION_ROLES = ["campaign_type", "campaign", "ad_group", "media", "keyword", "conversion_type"]
 
 
@@ -84,8 +88,10 @@ def _own_keys(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataFrame, by
 
 def history_key_duplicates(sheet_tabs: DataFrame, sheet_rows: DataFrame, vocab: DataFrame) -> DataFrame:
     """Business keys stored more than once in a tab, with their first and last row."""
-    r = _own_keys(sheet_tabs, sheet_rows.filter(has_visible_cell("cells")), vocab)
-    g = r.groupBy("target_id", "key").agg(
+    r = _own_keys(sheet_tabs, sheet_rows.filter(has_visible_cell("cells")), vocab).select("target_id", "key", "row_no")
+    # Nearly every key is stored once, so a task holds as many keys as rows: their number is kept within bounds.
+    tasks = max(int(r.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(sheet_rows.count() / KEYS_OF_A_TASK))
+    g = r.repartition(tasks, "target_id", "key").groupBy("target_id", "key").agg(
         F.count(F.lit(1)).cast("bigint").alias("copies"),
         F.min("row_no").cast("bigint").alias("first_row_no"),
         F.max("row_no").cast("bigint").alias("last_row_no"),
@@ -98,8 +104,8 @@ def measure_positions(sheet_tabs: DataFrame) -> DataFrame:
     t = _tabs(sheet_tabs).select("headers").distinct()
     ex = t.select("headers", F.posexplode("headers").alias("idx", "header")).withColumn("norm", norm_report("header"))
     spark = sheet_tabs.sparkSession
-    names = spark.createDataFrame(
-        [(m, h) for m, hs in MEASURE_HEADERS.items() for h in hs], "measure string, h string"
+    names = constant_rows(
+        spark, [(m, h) for m, hs in MEASURE_HEADERS.items() for h in hs], "measure string, h string"
     ).select("measure", norm_report("h").alias("norm")).distinct()
     j = ex.join(F.broadcast(names), "norm")
     g = j.groupBy("headers").pivot("measure", list(MEASURE_HEADERS)).agg(F.min(F.col("idx") + 1))
