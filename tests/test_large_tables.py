@@ -4,8 +4,10 @@ import pytest
 from deployment import DAILY, MINIMAL_HEADER, account, build, csv_file
 
 from adledger.plans import catalog
+from adledger.plans.load import LoadJob
 from adledger.session import constant_rows
 from adledger.sources import history
+from adledger.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +24,19 @@ def two_tabs(data_dir):
     )
 
 
+def test_stored_rows_are_keyed_for_the_dates_of_their_own_tab(spark, two_tabs):
+    job = LoadJob(Tables(spark, two_tabs))
+    assert sorted((r.target_id, r.cells[0]) for r in job.history_keyed.collect()) == [(1, "2026.05.21."), (2, "2026.05.22.")]
+    assert sorted((r.target_id, r.row_no, r.verdict) for r in job.verdicts.collect()) == [(t, n, v) for t in (1, 2) for n, v in ((1, "duplicate"), (2, "append"))]
+
+
+def test_latest_dates_need_no_row_index(spark, two_tabs):
+    job = LoadJob(Tables(spark, two_tabs))
+    marks = lambda job: sorted((r.target_id, str(r.mark)) for r in job.marks.collect())
+    assert marks(job) == marks(LoadJob(Tables(spark, two_tabs), indexed=True)) == [(1, "2026-05-22"), (2, "2026-05-22")]
+    assert "row_index" not in vars(job)
+
+
 def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, two_tabs, monkeypatch):
     monkeypatch.setattr(history, "KEYS_OF_A_TASK", 0.5)
     found = catalog.history_key_duplicates(spark, two_tabs)
