@@ -47,3 +47,11 @@ def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, two_tabs, mon
 def test_constant_rows(spark):
     found = constant_rows(spark, [("a", 1), (None, 2)], "name string, n bigint")
     assert [tuple(row) for row in found.collect()] == [("a", 1), (None, 2)] and found.dtypes == [("name", "string"), ("n", "bigint")]
+
+
+def test_stored_rows_are_normalized_once(spark, two_tabs):
+    job = LoadJob(Tables(spark, two_tabs))
+    incoming = job.incoming.select("target_id", "key")
+    matched = job.known_keys.join(incoming, ["target_id", "key"], "left_semi")
+    assert matched._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(row.target_id for row in matched.collect()) == [1, 2]
