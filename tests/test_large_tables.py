@@ -55,3 +55,16 @@ def test_stored_rows_are_normalized_once(spark, two_tabs):
     matched = job.known_keys.join(incoming, ["target_id", "key"], "left_semi")
     assert matched._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     assert sorted(row.target_id for row in matched.collect()) == [1, 2]
+
+
+def test_history_is_not_shuffled_for_many_tabs(spark, two_tabs):
+    job = LoadJob(Tables(spark, two_tabs))
+    job.tab_count = job.file_count = 500_000
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert sorted((r.target_id, r.cells[0]) for r in job.history_keyed.collect()) == [(1, "2026.05.21."), (2, "2026.05.22.")]
+        assert "BroadcastHashJoin [target_id" in job.history_keyed._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.target_id, r.row_no, r.verdict) for r in job.verdicts.collect()) == [(t, n, v) for t in (1, 2) for n, v in ((1, "duplicate"), (2, "append"))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
